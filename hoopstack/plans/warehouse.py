@@ -422,7 +422,7 @@ FROM matched GROUP BY code, lg
 
 PLAYERS_SQL = "SELECT player_id AS PlayerId, player AS PlayerName, hof AS MadeHallOfFame FROM player_careers"
 
-AWARD_SHARES_SQL = "WITH " + MATCHED_TEAMS_SQL + """
+AWARD_SHARES_BODY = """
 SELECT a.award AS Award, a.player_id AS PlayerId, a.season AS Season, l.TeamId,
        TRY_CAST(trunc(a.pts_won) AS SMALLINT) AS PointsWon,
        TRY_CAST(trunc(a.pts_max) AS SMALLINT) AS MaxPointsPossible,
@@ -435,7 +435,7 @@ def _float(col: str) -> str:
     return f"TRY_CAST(NULLIF(r.{col}, 'NA') AS FLOAT)"
 
 
-ADVANCED_STATS_SQL = "WITH " + MATCHED_TEAMS_SQL + """
+ADVANCED_STATS_BODY = """
 SELECT r.player_id AS PlayerId, r.season AS Season, l.TeamId,
 """ + ",\n".join(
     f"       {_float(raw)} AS {out}" if raw not in ("ows", "dws", "ws") else f"       r.{raw} AS {out}"
@@ -452,7 +452,7 @@ def _rate(col: str) -> str:
             f"sign(r.{col}) * ((200 * abs(r.{col}) + r.g) // (2 * r.g)) / 100.0 END")
 
 
-PLAY_BY_PLAY_STATS_SQL = "WITH " + MATCHED_TEAMS_SQL + """
+PLAY_BY_PLAY_STATS_BODY = """
 SELECT r.player_id AS PlayerId, r.season AS Season, l.TeamId,
 """ + ",\n".join(
     f"       {_float(raw)} AS {out}" if kind == MEASURE else f"       {_rate(raw)} AS {out}"
@@ -465,7 +465,7 @@ WHERE r.tm <> 'TOT'
 _DOUBLE_PER_GAME = {"pts_per_game", "fg_per_game", "fga_per_game", "x2p_per_game", "x2pa_per_game",
                     "ft_per_game", "fta_per_game", "trb_per_game", "ast_per_game", "pf_per_game"}
 
-PLAYER_SEASON_STATS_SQL = "WITH " + MATCHED_TEAMS_SQL + """
+PLAYER_SEASON_STATS_BODY = """
 SELECT r.player_id AS PlayerId, r.season AS Season, l.TeamId,
        TRY_CAST(r.g AS SMALLINT) AS GamesPlayed,
        CASE WHEN regexp_full_match(trim(r.gs), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.gs) AS SMALLINT) END AS GamesStarted,
@@ -476,3 +476,11 @@ SELECT r.player_id AS PlayerId, r.season AS Season, l.TeamId,
 FROM player_per_game r JOIN lookup l ON r.tm = l.TeamNameShort AND r.season = l.Season
 WHERE r.tm <> 'TOT'
 """
+
+AWARD_SHARES_SQL = "WITH " + MATCHED_TEAMS_SQL + AWARD_SHARES_BODY
+
+ADVANCED_STATS_SQL = "WITH " + MATCHED_TEAMS_SQL + ADVANCED_STATS_BODY
+
+PLAY_BY_PLAY_STATS_SQL = "WITH " + MATCHED_TEAMS_SQL + PLAY_BY_PLAY_STATS_BODY
+
+PLAYER_SEASON_STATS_SQL = "WITH " + MATCHED_TEAMS_SQL + PLAYER_SEASON_STATS_BODY
