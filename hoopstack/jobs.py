@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopstack.plans import award_dataset as ad
+from hoopstack.plans import model as md
 from hoopstack.plans import warehouse as wh
 from hoopstack.sources.raw import RawTables
+from hoopstack.sources.workspace import scratch_path
 
 
 def _team_tables(spark: SparkSession, source_dir: str) -> wh.TeamTables:
@@ -100,3 +102,79 @@ def build_award_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 def award_dataset_target_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Award dataset with votes limited to the label award before the join."""
     return award_dataset_frames(spark, source_dir, target_award_only=True)
+
+
+# --------------------------------------------------------------------------
+# Learning
+
+
+def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each award-dataset row tagged 'train' or 'test' (season 2022 held out)."""
+    return md.holdout_split(award_dataset_frames(spark, source_dir)).select(
+        "PlayerId", "Season", "TeamId", "Award", "split")
+
+
+def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model-ready rows: keys, label and the eleven features in fixed order."""
+    return md.feature_vectors(award_dataset_frames(spark, source_dir))
+
+
+def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the forest on all seasons but 2022 and report its error on 2022."""
+    return md.train_and_evaluate(award_dataset_frames(spark, source_dir)).metrics
+
+
+def train_past_seasons_only(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As train_and_evaluate, training on seasons before 2022 only."""
+    return md.train_and_evaluate(award_dataset_frames(spark, source_dir), past_only=True).metrics
+
+
+def score_holdout_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forest's predicted share for each held-out row."""
+    result = md.train_and_evaluate(award_dataset_frames(spark, source_dir))
+    return result.predictions.select("PlayerId", "Season", "TeamId", "Award", "label", "score")
+
+
+def baseline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the constant mean-share predictor on the held-out season."""
+    return md.baseline_metrics(award_dataset_frames(spark, source_dir))
+
+
+def forest_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relative importance of each feature in the fitted forest."""
+    result = md.train_and_evaluate(award_dataset_frames(spark, source_dir))
+    return md.feature_importance(spark, result.model)
+
+
+def rolling_season_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season 2016-2025: fit on earlier seasons, score that season."""
+    metrics, _ = md.rolling_backtest(award_dataset_frames(spark, source_dir))
+    return metrics
+
+
+def predict_award_winners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per backtested season, the model's top stint against the actual top vote-getter."""
+    _, scored = md.rolling_backtest(award_dataset_frames(spark, source_dir))
+    return md.winner_hits(scored)
+
+
+def rank_predicted_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten stints of season 2025 by predicted share."""
+    return md.rank_candidates(award_dataset_frames(spark, source_dir))
+
+
+def save_and_reload_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the fitted forest, load it back and compare scores."""
+    result = md.train_and_evaluate(award_dataset_frames(spark, source_dir))
+    return md.save_and_reload(result, scratch_path(spark, "model"))
+
+
+def tune_forest_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forest settings chosen by season-grouped cross-validation, then evaluated."""
+    return md.tune_forest(award_dataset_frames(spark, source_dir))
+
+
+def export_training_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and test rows written as folders of headered CSV parts."""
+    base = scratch_path(spark, "splits")
+    return md.export_splits(award_dataset_frames(spark, source_dir), f"{base}/train", f"{base}/test")
