@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import model as md
+from hoopstack.plans import quality as qc
+from hoopstack.plans import reports as rp
 from hoopstack.plans import warehouse as wh
-from hoopstack.sources.raw import RawTables
+from hoopstack.sources.catalog import fresh_database, overwrite_table
+from hoopstack.sources.raw import PEOPLE_RECORDS, RAW_TABLES, RawTables
 from hoopstack.sources.workspace import scratch_path
 
 
@@ -178,3 +181,187 @@ def export_training_splits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and test rows written as folders of headered CSV parts."""
     base = scratch_path(spark, "splits")
     return md.export_splits(award_dataset_frames(spark, source_dir), f"{base}/train", f"{base}/test")
+
+
+# --------------------------------------------------------------------------
+# Reports
+
+
+def award_winners_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each season's award winners, award names normalized."""
+    return rp.award_winners_by_season(RawTables(spark, source_dir).award_shares)
+
+
+def top_vote_getters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five largest vote shares per season and award."""
+    return rp.top_vote_getters(RawTables(spark, source_dir).award_shares)
+
+
+def award_share_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's award-voting record."""
+    return rp.award_share_history(RawTables(spark, source_dir).award_shares)
+
+
+def player_career_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career span, stints, teams and games per player."""
+    return rp.player_career_totals(RawTables(spark, source_dir).player_per_game)
+
+
+def season_league_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games-weighted scoring and minutes per season and league."""
+    return rp.season_league_averages(RawTables(spark, source_dir).player_per_game)
+
+
+def team_roster_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players and stint rows per team season."""
+    return rp.team_roster_sizes(build_player_season_stats(spark, source_dir))
+
+
+def season_over_season_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in efficiency rating from each player's previous season."""
+    return rp.season_over_season_change(RawTables(spark, source_dir).player_advanced)
+
+
+def rookie_class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and games of each season's rookie class."""
+    return rp.rookie_class_summary(RawTables(spark, source_dir).player_per_game)
+
+
+def hall_of_fame_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career win shares and length, Hall of Fame against the rest."""
+    raw = RawTables(spark, source_dir)
+    return rp.hall_of_fame_comparison(raw.player_careers, raw.player_advanced)
+
+
+def team_over_under_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team seasons ranked by wins above predicted wins."""
+    return rp.team_over_under_performance(build_team_season_stats(spark, source_dir))
+
+
+def team_win_share_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team wins against the sum of player win shares."""
+    raw = RawTables(spark, source_dir)
+    team = _team_tables(spark, source_dir)
+    return rp.team_win_share_consistency(
+        team.team_season_stats, wh.build_advanced_stats(raw.player_advanced, team.lookup))
+
+
+def approx_distinct_players_per_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct players per season and league."""
+    return rp.approx_distinct_players(RawTables(spark, source_dir).player_per_game)
+
+
+def approx_stat_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of efficiency and win shares per season."""
+    return rp.approx_stat_quantiles(RawTables(spark, source_dir).player_advanced)
+
+
+def stratified_sample_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible one-in-ten sample of every season's per-game rows."""
+    return rp.stratified_sample_by_season(RawTables(spark, source_dir).player_per_game)
+
+
+def player_rank_in_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players ranked within each season by whole-season win shares."""
+    return rp.player_rank_in_season(RawTables(spark, source_dir).player_advanced)
+
+
+def three_point_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-point share of field-goal attempts per season and league."""
+    return rp.three_point_trend(RawTables(spark, source_dir).player_per_game)
+
+
+def position_mix_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes-weighted position mix per season."""
+    return rp.position_mix_by_season(RawTables(spark, source_dir).player_play_by_play)
+
+
+def player_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered teams of each player."""
+    return rp.player_team_history(RawTables(spark, source_dir).player_per_game)
+
+
+def games_rollup_by_league_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stints and games by league and season with subtotals."""
+    return rp.games_rollup_by_league_season(RawTables(spark, source_dir).player_per_game)
+
+
+def eligible_stints_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award-dataset rows, stints and labelled rows per season."""
+    return rp.eligible_stints_by_season(award_dataset_frames(spark, source_dir))
+
+
+def franchise_code_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasons and names behind each team key."""
+    team = _team_tables(spark, source_dir)
+    return rp.franchise_code_history(team.team_season_stats, team.teams)
+
+
+# --------------------------------------------------------------------------
+# Data checks
+
+
+def _raw_tables(spark: SparkSession, source_dir: str, names=RAW_TABLES) -> dict:
+    raw = RawTables(spark, source_dir)
+    return {name: raw[name] for name in names}
+
+
+def validate_raw_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column profile of the seven raw tables, stored as a table before a build."""
+    profile = qc.profile_columns(_raw_tables(spark, source_dir))
+    name = f"{fresh_database(spark)}.raw_input_profile"
+    overwrite_table(profile, name)
+    return spark.table(name)
+
+
+def raw_duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeats and distinct first-column values per raw table."""
+    return qc.duplicate_counts(_raw_tables(spark, source_dir, RAW_TABLES + (PEOPLE_RECORDS,)))
+
+
+def quarantine_unmatched_stints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-game rows the stint table would lose, stored as a quarantine table."""
+    raw = RawTables(spark, source_dir)
+    quarantine = qc.unmatched_stints(raw.player_per_game, _team_tables(spark, source_dir).lookup)
+    name = f"{fresh_database(spark)}.unmatched_stints"
+    overwrite_table(quarantine, name)
+    return spark.table(name)
+
+
+def duplicate_stint_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stint keys that occur more than once, and whether the copies agree."""
+    return qc.duplicate_stints(build_player_season_stats(spark, source_dir))
+
+
+def team_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team keys shared by several team names."""
+    return qc.team_id_collisions(build_teams(spark, source_dir))
+
+
+def code_season_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code and season pairs with several lookup rows."""
+    return qc.code_season_conflicts(team_season_lookup(spark, source_dir))
+
+
+def traded_totals_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Multi-team summary games against the sum of team rows."""
+    return qc.traded_totals_check(RawTables(spark, source_dir).player_per_game)
+
+
+def orphan_award_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award rows that never reach the award table, and why."""
+    raw = RawTables(spark, source_dir)
+    return qc.orphan_award_rows(raw.award_shares, _team_tables(spark, source_dir).lookup)
+
+
+def position_share_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Play-by-play rows whose position shares do not add up to about 100."""
+    return qc.position_share_check(RawTables(spark, source_dir).player_play_by_play)
+
+
+def team_record_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team seasons where a player played more games than the team."""
+    raw = RawTables(spark, source_dir)
+    team = _team_tables(spark, source_dir)
+    return qc.team_record_check(
+        wh.build_player_season_stats(raw.player_per_game, team.lookup), team.team_season_stats)
