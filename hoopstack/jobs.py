@@ -14,8 +14,11 @@ from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import model as md
 from hoopstack.plans import quality as qc
 from hoopstack.plans import reports as rp
+from hoopstack.plans import store as st
 from hoopstack.plans import warehouse as wh
 from hoopstack.sources.catalog import fresh_database, overwrite_table
+from hoopstack.sources.catalog import list_tables as list_database_tables
+from hoopstack.sources.files import parse_person_records, preview
 from hoopstack.sources.raw import PEOPLE_RECORDS, RAW_TABLES, RawTables
 from hoopstack.sources.workspace import scratch_path
 
@@ -365,3 +368,35 @@ def team_record_check(spark: SparkSession, source_dir: str) -> DataFrame:
     team = _team_tables(spark, source_dir)
     return qc.team_record_check(
         wh.build_player_season_stats(raw.player_per_game, team.lookup), team.team_season_stats)
+
+
+# --------------------------------------------------------------------------
+# Stored tables and files
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all seven warehouse tables in a fresh database; row count per table."""
+    _, counts = st.build_warehouse(RawTables(spark, source_dir))
+    return counts
+
+
+def list_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tables of a fresh database after a warehouse build."""
+    database, _ = st.build_warehouse(RawTables(spark, source_dir))
+    return list_database_tables(spark, database)
+
+
+def award_dataset_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The award dataset stated as SQL over the stored warehouse tables."""
+    database, _ = st.build_warehouse(RawTables(spark, source_dir))
+    return st.award_dataset_from_tables(spark, database)
+
+
+def json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person records parsed into name and age, malformed ones flagged."""
+    return parse_person_records(RawTables(spark, source_dir).people_records)
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A preview of twenty player career rows, in no set order."""
+    return preview(RawTables(spark, source_dir).player_careers, 20)
