@@ -19,8 +19,10 @@ from hoopstack.plans import warehouse as wh
 from hoopstack.sources.catalog import fresh_database, overwrite_table
 from hoopstack.sources.catalog import list_tables as list_database_tables
 from hoopstack.sources.files import parse_person_records, preview
-from hoopstack.sources.raw import PEOPLE_RECORDS, RAW_TABLES, RawTables
+from hoopstack.sources.raw import (AWARD_SHARES, PEOPLE_RECORDS, PLAYER_PER_GAME, RAW_TABLES,
+                                   STREAM_SCHEMAS, RawTables, stream_path)
 from hoopstack.sources.workspace import scratch_path
+from hoopstack.streaming import jobs as sj
 
 
 def _team_tables(spark: SparkSession, source_dir: str) -> wh.TeamTables:
@@ -400,3 +402,61 @@ def json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """A preview of twenty player career rows, in no set order."""
     return preview(RawTables(spark, source_dir).player_careers, 20)
+
+
+# --------------------------------------------------------------------------
+# Streams
+
+
+def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return sj.read_stream(spark, stream_path(source_dir, name), STREAM_SCHEMAS[name])
+
+
+def stream_player_season_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stint rows built continuously from arriving per-game rows."""
+    lookup = _team_tables(spark, source_dir).lookup
+    stream = sj.stint_stats_stream(_stream(spark, source_dir, PLAYER_PER_GAME), lookup)
+    table = f"{fresh_database(spark)}.{wh.PLAYER_SEASON_STATS}"
+    return sj.append_to_table(stream, table, sj.StreamPaths.fresh(spark, "stint-stream"))
+
+
+def stream_award_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award votes with the team key, attached as they arrive."""
+    lookup = _team_tables(spark, source_dir).lookup
+    stream = sj.award_shares_stream(_stream(spark, source_dir, AWARD_SHARES), lookup)
+    table = f"{fresh_database(spark)}.{wh.AWARD_SHARE}"
+    return sj.append_to_table(stream, table, sj.StreamPaths.fresh(spark, "award-stream"))
+
+
+def stream_award_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labelled award dataset maintained as per-game rows arrive."""
+    raw = RawTables(spark, source_dir)
+    team = _team_tables(spark, source_dir)
+    stream = sj.award_dataset_stream(
+        _stream(spark, source_dir, PLAYER_PER_GAME), team,
+        wh.build_advanced_stats(raw.player_advanced, team.lookup),
+        wh.build_play_by_play_stats(raw.player_play_by_play, team.lookup),
+        wh.build_award_shares(raw.award_shares, team.lookup),
+    )
+    table = f"{fresh_database(spark)}.award_dataset"
+    return sj.append_to_table(stream, table, sj.StreamPaths.fresh(spark, "dataset-stream"))
+
+
+def running_season_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running rows and games per season as per-game rows stream in."""
+    return sj.running_season_counts(_stream(spark, source_dir, PLAYER_PER_GAME),
+                                    sj.StreamPaths.fresh(spark, "season-counts"))
+
+
+def upsert_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current per-game row per stint id, merged from arriving batches."""
+    store = sj.upsert_stream(_stream(spark, source_dir, PLAYER_PER_GAME),
+                             sj.StreamPaths.fresh(spark, "upsert"))
+    return store.select("seas_id", "season", "player_id", "tm", "g", "gs", "pts_per_game")
+
+
+def stream_people_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arriving JSON person records parsed; malformed ones set aside."""
+    records, _ = sj.people_records_stream(_stream(spark, source_dir, PEOPLE_RECORDS),
+                                          sj.StreamPaths.fresh(spark, "people"))
+    return records

@@ -79,3 +79,39 @@ class RawTables:
     @property
     def people_records(self) -> DataFrame:
         return self[PEOPLE_RECORDS]
+
+
+# Declared layouts of the tables that are also read as streams; a stream
+# never infers its schema.
+PLAYER_PER_GAME_SCHEMA = (
+    "seas_id bigint, season int, player_id bigint, player string, birth_year bigint, pos string, "
+    "age double, experience int, lg string, tm string, g bigint, gs string, mp_per_game string, "
+    "fg_per_game double, fga_per_game double, fg_percent string, x3p_per_game string, "
+    "x3pa_per_game string, x3p_percent string, x2p_per_game double, x2pa_per_game double, "
+    "x2p_percent string, e_fg_percent string, ft_per_game double, fta_per_game double, "
+    "ft_percent string, orb_per_game string, drb_per_game string, trb_per_game double, "
+    "ast_per_game double, stl_per_game string, blk_per_game string, tov_per_game string, "
+    "pf_per_game double, pts_per_game double"
+)
+
+AWARD_SHARES_SCHEMA = (
+    "season int, award string, player string, age double, tm string, first double, pts_won double, "
+    "pts_max double, share double, winner boolean, seas_id bigint, player_id bigint"
+)
+
+PEOPLE_RECORDS_SCHEMA = "record_id bigint, payload string"
+
+STREAM_SCHEMAS = {
+    PLAYER_PER_GAME: PLAYER_PER_GAME_SCHEMA,
+    AWARD_SHARES: AWARD_SHARES_SCHEMA,
+    PEOPLE_RECORDS: PEOPLE_RECORDS_SCHEMA,
+}
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A path pattern a file stream can watch for table ``name`` in ``folder``.
+
+    File streams watch folders or glob patterns, never a single file, so
+    the table file is matched by a pattern.
+    """
+    return f"{raw_path(folder, name)}*"
