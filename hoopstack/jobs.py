@@ -14,6 +14,7 @@ from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import model as md
 from hoopstack.plans import quality as qc
 from hoopstack.plans import reports as rp
+from hoopstack.plans import similarity as sim
 from hoopstack.plans import store as st
 from hoopstack.plans import warehouse as wh
 from hoopstack.sources.catalog import fresh_database, overwrite_table
@@ -460,3 +461,17 @@ def stream_people_records(spark: SparkSession, source_dir: str) -> DataFrame:
     records, _ = sj.people_records_stream(_stream(spark, source_dir, PEOPLE_RECORDS),
                                           sj.StreamPaths.fresh(spark, "people"))
     return records
+
+
+# --------------------------------------------------------------------------
+# Similar stints
+
+
+def nearest_stints_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most similar other stints of the same season, exactly."""
+    return sim.nearest_stints(award_dataset_frames(spark, source_dir))
+
+
+def approx_nearest_stints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five similar stints of the same season, from projection candidates."""
+    return sim.approx_nearest_stints(award_dataset_frames(spark, source_dir))
