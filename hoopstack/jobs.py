@@ -14,6 +14,7 @@ from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import model as md
 from hoopstack.plans import quality as qc
 from hoopstack.plans import reports as rp
+from hoopstack.plans import roles
 from hoopstack.plans import similarity as sim
 from hoopstack.plans import store as st
 from hoopstack.plans import warehouse as wh
@@ -475,3 +476,9 @@ def nearest_stints_exact(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_nearest_stints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five similar stints of the same season, from projection candidates."""
     return sim.approx_nearest_stints(award_dataset_frames(spark, source_dir))
+
+
+def kmeans_player_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stints grouped into playing roles by position shares and usage."""
+    raw = RawTables(spark, source_dir)
+    return roles.player_roles(raw.player_play_by_play, raw.player_advanced)
