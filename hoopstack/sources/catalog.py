@@ -70,6 +70,9 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT,
         spark.sql(f"DROP TABLE IF EXISTS {quote(retired)}")
     else:
         spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
+    if partition_by:
+        # A rename moves the folder; register its partitions again.
+        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
 
 
 def overwrite_keep_schema(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
