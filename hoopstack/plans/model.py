@@ -388,3 +388,76 @@ def tune_forest(dataset: DataFrame, holdout: int = HOLDOUT_SEASON, folds: int =
         ))
     return spark.createDataFrame(out, "num_trees int, max_depth int, cv_rmse double, selected boolean, "
                                       "n_test bigint, test_mae double, test_rmse double, test_r2 double")
+
+
+# --------------------------------------------------------------------------
+# Model-ready types
+
+
+def coerce_for_learning(df: DataFrame, keep=("PlayerId", "Season")) -> DataFrame:
+    """Booleans and strings stay; every other column becomes a 32-bit float.
+
+    Columns in ``keep`` (the keys) keep their types, so large ids are never
+    rounded by a float.
+    """
+    from pyspark.sql.types import BooleanType, StringType
+
+    return df.select([
+        F.col(f.name) if f.name in keep or isinstance(f.dataType, (BooleanType, StringType))
+        else F.col(f.name).cast("float").alias(f.name)
+        for f in df.schema
+    ])
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+
+
+def _over_dataset(select: str) -> str:
+    from hoopstack.plans.award_dataset import AWARD_DATASET_SQL
+
+    return f"WITH dataset AS ({AWARD_DATASET_SQL}) {select}"
+
+
+HOLDOUT_SPLIT_SQL = _over_dataset(f"""
+SELECT PlayerId, Season, TeamId, Award,
+       CASE WHEN Season = {HOLDOUT_SEASON} THEN 'test' ELSE 'train' END AS split
+FROM dataset WHERE Season IS NOT NULL
+""")
+
+FEATURE_VECTORS_SQL = _over_dataset("""
+SELECT PlayerId, Season, TeamId, Award, CAST(Share AS FLOAT) AS label,
+       [""" + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS FLOAT)) THEN 0.0 "
+    f"ELSE CAST(CAST({c} AS FLOAT) AS DOUBLE) END" for c in FEATURES) + """] AS features
+FROM dataset
+""")
+
+BASELINE_METRICS_SQL = _over_dataset(f"""
+, mean AS (SELECT avg(CAST(Share AS DOUBLE)) AS m FROM dataset WHERE Season <> {HOLDOUT_SEASON}),
+test AS (SELECT CAST(Share AS DOUBLE) AS y, m FROM dataset, mean WHERE Season = {HOLDOUT_SEASON})
+SELECT count(y) AS n_test, (SELECT m FROM mean) AS baseline_score, avg(abs(y - m)) AS mae,
+       avg((y - m) * (y - m)) AS mse, sqrt(avg((y - m) * (y - m))) AS rmse,
+       1 - avg((y - m) * (y - m)) / NULLIF(var_pop(y), 0) AS r2
+FROM test
+""")
+
+EXPORT_COUNTS_SQL = _over_dataset(f"""
+SELECT split, count(*) AS row_count FROM (
+    SELECT CASE WHEN Season = {HOLDOUT_SEASON} THEN 'test' ELSE 'train' END AS split
+    FROM dataset WHERE Season IS NOT NULL) GROUP BY split
+""")
+
+
+def _training_csv_sql() -> str:
+    from hoopstack.plans.award_dataset import DATASET_COLUMNS
+
+    keep = {"PlayerId", "Season", "TeamId", "League", "Award", "WonAward"}
+    cols = ", ".join(c if c in keep else f"CAST({c} AS FLOAT) AS {c}" for c in DATASET_COLUMNS)
+    return _over_dataset(f"""
+SELECT CASE WHEN Season = {HOLDOUT_SEASON} THEN 'test' ELSE 'train' END AS split, {cols}
+FROM dataset WHERE Season IS NOT NULL
+""")
+
+
+READ_TRAINING_CSV_SQL = _training_csv_sql()

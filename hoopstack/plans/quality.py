@@ -243,3 +243,53 @@ t AS (SELECT TeamId, Season, max(GamesPlayed) AS team_games FROM team_seasons GR
 SELECT TeamId, Season, team_games, max_player_games FROM t JOIN p USING (TeamId, Season)
 WHERE max_player_games > team_games
 """)
+
+
+def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """Reference SQL of :func:`profile_columns` for one table, given
+    (column, kind) pairs where kind is 'string', 'numeric' or 'boolean'."""
+    parts = []
+    for name, kind in columns:
+        na = f"count(*) FILTER (WHERE {name} = 'NA')" if kind == "string" else "0"
+        if kind == "string":
+            num = (f"count(*) FILTER (WHERE regexp_full_match({name}, "
+                   f"'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'))")
+        elif kind == "numeric":
+            num = f"count({name})"
+        else:
+            num = "0"
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {name} IS NULL) AS null_count, "
+                     f"CAST({na} AS BIGINT) AS na_count, CAST({num} AS BIGINT) AS numeric_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def duplicate_counts_sql(table: str, first_column: str) -> str:
+    """Reference SQL of :func:`duplicate_counts` for one table."""
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows, "
+            f"count(DISTINCT {first_column}) AS distinct_first FROM {table}")
+
+
+def _kind(dtype: str) -> str:
+    if dtype == "string":
+        return "string"
+    if dtype == "boolean":
+        return "boolean"
+    return "numeric"
+
+
+def raw_profile_sql(tables) -> str:
+    """Reference SQL of the column profile of the named raw tables."""
+    from hoopstack.sources.raw import declared_columns
+
+    return "\nUNION ALL\n".join(
+        profile_sql(t, [(c, _kind(d)) for c, d in declared_columns(t)]) for t in tables)
+
+
+def raw_duplicate_counts_sql(tables) -> str:
+    """Reference SQL of the duplicate counts of the named raw tables."""
+    from hoopstack.sources.raw import declared_columns
+
+    return "\nUNION ALL\n".join(duplicate_counts_sql(t, declared_columns(t)[0][0]) for t in tables)

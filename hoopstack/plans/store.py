@@ -148,3 +148,28 @@ def replace_seasons(batch: DataFrame, table: str) -> DataFrame:
             batch=staged,
         )
     return spark.table(table)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+
+
+def _stored_counts_sql() -> str:
+    bodies = {
+        wh.TEAMS: "SELECT * FROM teams",
+        wh.TEAM_SEASON_STATS: "SELECT * FROM team_seasons",
+        wh.PLAYERS: wh.PLAYERS_SQL,
+        wh.AWARD_SHARE: wh.AWARD_SHARES_BODY,
+        wh.ADVANCED_STATS: wh.ADVANCED_STATS_BODY,
+        wh.PLAYER_SEASON_STATS: wh.PLAYER_SEASON_STATS_BODY,
+        wh.PLAY_BY_PLAY_STATS: wh.PLAY_BY_PLAY_STATS_BODY,
+    }
+    parts = [f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({body})) AS row_count"
+             for name, body in bodies.items()]
+    return "WITH " + wh.MATCHED_TEAMS_SQL + "\n" + "\nUNION ALL\n".join(parts)
+
+
+STORED_COUNTS_SQL = _stored_counts_sql()
+
+LIST_TABLES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{name}', false)" for name in wh.WAREHOUSE_TABLES) + ") AS t(table_name, is_temporary)"

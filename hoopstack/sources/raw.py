@@ -101,6 +101,50 @@ AWARD_SHARES_SCHEMA = (
 
 PEOPLE_RECORDS_SCHEMA = "record_id bigint, payload string"
 
+TEAM_SUMMARIES_SCHEMA = (
+    "season int, lg string, team string, abbreviation string, playoffs boolean, age string, w string, "
+    "l string, pw string, pl string, mov string, sos string, srs string, o_rtg string, d_rtg string, "
+    "n_rtg string, pace string, f_tr string, x3p_ar string, ts_percent string, e_fg_percent string, "
+    "tov_percent string, orb_percent string, ft_fga string, opp_e_fg_percent string, "
+    "opp_tov_percent string, opp_ft_fga string"
+)
+
+TEAM_ABBREVS_SCHEMA = "season int, lg string, team string, playoffs boolean, abbreviation string"
+
+PLAYER_CAREERS_SCHEMA = "player_id bigint, player string, hof boolean"
+
+_STINT_LEAD = (
+    "seas_id bigint, season int, player_id bigint, player string, birth_year bigint, pos string, "
+    "age double, experience int, lg string, tm string, g bigint, mp double, "
+)
+
+PLAYER_ADVANCED_SCHEMA = _STINT_LEAD + (
+    "per string, ts_percent string, x3p_ar string, f_tr string, orb_percent string, "
+    "drb_percent string, trb_percent string, ast_percent string, stl_percent string, "
+    "blk_percent string, tov_percent string, usg_percent string, ows double, dws double, ws double, "
+    "ws_48 string, obpm string, dbpm string, bpm string, vorp string"
+)
+
+PLAYER_PLAY_BY_PLAY_SCHEMA = _STINT_LEAD + (
+    "pg_percent string, sg_percent string, sf_percent string, pf_percent string, c_percent string, "
+    "on_court_plus_minus_per_100_poss string, net_plus_minus_per_100_poss string, "
+    "bad_pass_turnover bigint, lost_ball_turnover bigint, shooting_foul_committed bigint, "
+    "offensive_foul_committed bigint, shooting_foul_drawn bigint, offensive_foul_drawn bigint, "
+    "points_generated_by_assists bigint, and1 bigint, fga_blocked bigint"
+)
+
+# Declared layout of every raw table, in column order.
+RAW_SCHEMAS = {
+    TEAM_SUMMARIES: TEAM_SUMMARIES_SCHEMA,
+    TEAM_ABBREVS: TEAM_ABBREVS_SCHEMA,
+    PLAYER_CAREERS: PLAYER_CAREERS_SCHEMA,
+    AWARD_SHARES: AWARD_SHARES_SCHEMA,
+    PLAYER_ADVANCED: PLAYER_ADVANCED_SCHEMA,
+    PLAYER_PLAY_BY_PLAY: PLAYER_PLAY_BY_PLAY_SCHEMA,
+    PLAYER_PER_GAME: PLAYER_PER_GAME_SCHEMA,
+    PEOPLE_RECORDS: PEOPLE_RECORDS_SCHEMA,
+}
+
 STREAM_SCHEMAS = {
     PLAYER_PER_GAME: PLAYER_PER_GAME_SCHEMA,
     AWARD_SHARES: AWARD_SHARES_SCHEMA,
@@ -108,6 +152,11 @@ STREAM_SCHEMAS = {
 }
 
 
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a raw table's declared layout."""
+    return [tuple(part.strip().split(" ", 1)) for part in RAW_SCHEMAS[name].split(",")]
+
+
 def stream_path(folder: str, name: str) -> str:
     """A path pattern a file stream can watch for table ``name`` in ``folder``.
 
