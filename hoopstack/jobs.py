@@ -19,6 +19,7 @@ from hoopstack.plans import similarity as sim
 from hoopstack.plans import store as st
 from hoopstack.plans import warehouse as wh
 from hoopstack.sources.catalog import fresh_database, overwrite_table
+from hoopstack.sources.catalog import drop_tables as drop_database_tables
 from hoopstack.sources.catalog import list_tables as list_database_tables
 from hoopstack.sources.files import parse_person_records, preview
 from hoopstack.sources.raw import (AWARD_SHARES, PEOPLE_RECORDS, PLAYER_PER_GAME, RAW_TABLES,
@@ -482,3 +483,10 @@ def kmeans_player_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stints grouped into playing roles by position shares and usage."""
     raw = RawTables(spark, source_dir)
     return roles.player_roles(raw.player_play_by_play, raw.player_advanced)
+
+
+def drop_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse in a fresh database, drop its seven tables, and list what is left."""
+    database, _ = st.build_warehouse(RawTables(spark, source_dir))
+    drop_database_tables(spark, [f"{database}.{name}" for name in wh.WAREHOUSE_TABLES])
+    return list_database_tables(spark, database)

@@ -7,8 +7,11 @@ feature with no spread is only centred).
 Candidates, never all pairs: for each of a few fixed random directions the
 points of a season are sorted by their projection, and each point takes the
 ``width`` points on either side as candidates. Any point with another point
-in its season therefore gets a candidate, and close points tend to be close
-in at least one projection. The approximate search stops there.
+in its season therefore gets a candidate. Sorted neighbours along a line
+miss many true neighbours in eleven dimensions, so the candidate graph is
+then refined by NN-descent (Dong, Charikar and Li, 2011): a neighbour's
+neighbours become candidates, and each point keeps its best few. The
+approximate search stops there.
 
 The exact search then proves its answer. Let ``r`` be a point's fifth
 smallest candidate distance. A true neighbour lies within ``r``, so its
@@ -95,12 +98,63 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
                     F.col("n_team").alias("neighbor_team_id"), "distance"))
 
 
-def approx_nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 8, width: int = 6) -> DataFrame:
-    """Up to ``k`` near stints of the same season per stint, from projection candidates."""
-    return _top(_candidates(materialize(stint_points(dataset)), directions(projections), width), k)
+def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
+    """Each point's ``k`` closest candidate pairs."""
+    order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
+    return (pairs.withColumn("_rank", F.row_number().over(order))
+            .filter(F.col("_rank") <= k).drop("_rank"))
+
+
+def _refine(points: DataFrame, pairs: DataFrame, k: int, rounds: int) -> DataFrame:
+    """Neighbour-of-neighbour refinement of a candidate graph (NN-descent).
+
+    Each round keeps every point's ``k`` best candidates, follows them one
+    more hop (a neighbour's neighbours become candidates, at most ``k * k``
+    per point) and measures the new pairs. Joins are on the point key, so
+    every step is a shuffle of bounded per-point lists, never all pairs.
+    """
+    z_other = points.select(F.col("PlayerId").alias("n_player"), "Season",
+                            F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"))
+    z_self = points.select(*KEY, "z")
+    best = _keep_best(pairs, k)
+    for _ in range(rounds):
+        edges = best.select(*KEY, "n_player", "n_team")
+        onward = edges.select(F.col("PlayerId").alias("_via_player"), F.col("Season").alias("_via_season"),
+                              F.col("TeamId").alias("_via_team"),
+                              F.col("n_player").alias("_to_player"), F.col("n_team").alias("_to_team"))
+        hops = (edges.join(onward, (edges["n_player"] == onward["_via_player"])
+                           & (edges["Season"] == onward["_via_season"])
+                           & (edges["n_team"] == onward["_via_team"]))
+                .select(edges["PlayerId"], edges["Season"], edges["TeamId"],
+                        F.col("_to_player").alias("n_player"), F.col("_to_team").alias("n_team"))
+                .filter(~((F.col("n_player") == F.col("PlayerId")) & (F.col("n_team") == F.col("TeamId")))))
+        fresh = (hops.join(best.select(*KEY, "n_player", "n_team"), [*KEY, "n_player", "n_team"], "left_anti")
+                 .distinct()
+                 .join(z_self, KEY).join(z_other, ["n_player", "Season", "n_team"])
+                 .select(*KEY, "n_player", "n_team", _distance(F.col("z"), F.col("n_z")).alias("distance")))
+        # Two rounds make a short lineage: keep each round in memory (Spark
+        # recomputes a lost block from its lineage) rather than writing it.
+        previous = best
+        best = _keep_best(best.unionByName(fresh), k).persist()
+        best.count()
+        previous.unpersist()
+    return best
+
+
+def approx_nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 5,
+                          explore: int = 10, rounds: int = 2) -> DataFrame:
+    """Up to ``k`` near stints of the same season per stint.
+
+    Candidates from sorted projections seed a neighbour graph of ``explore``
+    candidates per point, refined for ``rounds`` rounds of NN-descent.
+    """
+    points = materialize(stint_points(dataset))
+    seeds = _candidates(points, directions(projections), width)
+    return _top(_refine(points, seeds, explore, rounds), k)
 
 
-def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 6) -> DataFrame:
+def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 5,
+                   explore: int = 10, rounds: int = 1) -> DataFrame:
     """The exact ``k`` nearest other stints of the same season per stint.
 
     Ties are broken by neighbour player id, then team key.
@@ -109,7 +163,7 @@ def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width:
     # them instead of recomputing the award dataset.
     points = materialize(stint_points(dataset))
     dirs = directions(projections)
-    candidates = materialize(_candidates(points, dirs, width))
+    candidates = _refine(points, _candidates(points, dirs, width), explore, rounds)
     order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
     radius = (candidates.withColumn("_r", F.row_number().over(order))
               .filter(F.col("_r") == k).select(*KEY, F.col("distance").alias("radius")))
