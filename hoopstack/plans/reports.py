@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hoopstack.functions import normalize_award, parse_decimal
 from hoopstack.operators.cleaning import MULTI_TEAM
 from hoopstack.operators.joins import bounded_broadcast
+from hoopstack.operators.ranking import descending_ranks
 from hoopstack.operators.stints import collapse_copies, whole_season_rows
 from hoopstack.plans.model import HOLDOUT_SEASON
 
@@ -135,18 +136,22 @@ def hall_of_fame_comparison(player_careers: DataFrame, player_advanced: DataFram
 
 
 def player_rank_in_season(player_advanced: DataFrame) -> DataFrame:
-    """Players ranked within each season by the win shares of their whole-season row."""
+    """Players ranked within each season by the win shares of their whole-season row.
+
+    Ranks are computed over value ranges of each season (see
+    :mod:`hoopstack.operators.ranking`), so one large season is spread over
+    many tasks.
+    """
     stints = collapse_copies(player_advanced, {"ws": F.max("ws")})
-    whole = whole_season_rows(stints, ["ws"]).filter(F.col("ws").isNotNull())
+    whole = whole_season_rows(stints, ["ws"]).filter(F.col("ws").isNotNull()).select(
+        "player_id", "season", "ws")
     positive = whole.groupBy("season").agg(
         F.sum(F.when(F.col("ws") > 0, F.col("ws"))).alias("_positive"))
-    order = Window.partitionBy("season").orderBy(F.col("ws").desc())
+    ranked = descending_ranks(whole, "season", "ws")
     return (
-        whole.join(bounded_broadcast(positive), "season", "left")
+        ranked.join(bounded_broadcast(positive), "season", "left")
         .select(
-            "player_id", "season", "ws",
-            F.rank().over(order).alias("rank"),
-            F.dense_rank().over(order).alias("dense_rank"),
+            "player_id", "season", "ws", "rank", "dense_rank",
             F.try_divide(F.col("ws"), F.when(F.col("_positive") != 0, F.col("_positive")))
             .alias("share_of_season"),
         )
