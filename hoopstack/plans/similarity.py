@@ -72,14 +72,36 @@ def stint_points(dataset: DataFrame) -> DataFrame:
     return pts.join(bounded_broadcast(stats), "Season").select(*KEY, z.alias("z"))
 
 
-def _candidates(points: DataFrame, dirs: list[list[float]], width: int) -> DataFrame:
+# A season with more points than this is cut into value ranges of each
+# projection, and each range is sorted in its own task.
+RANGE_POINTS = 200_000
+_FINE_RANGES = 64
+
+
+def _sort_ranges(projected: DataFrame, range_points: int) -> DataFrame:
+    """``projected`` with ``_range``: a value range of ``_s`` within the season,
+    about ``range_points`` points each (one range for smaller seasons)."""
+    fractions = [i / _FINE_RANGES for i in range(1, _FINE_RANGES)]
+    cuts = projected.groupBy("Season").agg(
+        F.least(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(range_points)), F.lit(1)),
+                F.lit(_FINE_RANGES)).alias("_ranges"),
+        F.percentile_approx("_s", fractions, 1000).alias("_cuts"))
+    fine = F.size(F.filter("_cuts", lambda c: c < F.col("_s")))
+    return (projected.join(bounded_broadcast(cuts), "Season")
+            .withColumn("_range", F.floor(fine * F.col("_ranges") / F.lit(_FINE_RANGES)))
+            .drop("_cuts", "_ranges"))
+
+
+def _candidates(points: DataFrame, dirs: list[list[float]], width: int,
+                range_points: int = RANGE_POINTS) -> DataFrame:
     """Pairs (point, other point of its season) that are close along a direction."""
     nb = F.struct(F.col("PlayerId").alias("n_player"), F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"))
     pairs = []
     for u in dirs:
-        order = Window.partitionBy("Season").orderBy("_s", "PlayerId", "TeamId").rowsBetween(-width, width)
+        order = (Window.partitionBy("Season", "_range").orderBy("_s", "PlayerId", "TeamId")
+                 .rowsBetween(-width, width))
         pairs.append(
-            points.withColumn("_s", _dot(F.col("z"), u))
+            _sort_ranges(points.withColumn("_s", _dot(F.col("z"), u)), range_points)
             .withColumn("_nb", F.collect_list(nb).over(order))
             .select(*KEY, "z", F.explode("_nb").alias("_n"))
             .select(*KEY, "z", "_n.*")
@@ -142,19 +164,19 @@ def _refine(points: DataFrame, pairs: DataFrame, k: int, rounds: int) -> DataFra
 
 
 def approx_nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 5,
-                          explore: int = 10, rounds: int = 2) -> DataFrame:
+                          explore: int = 10, rounds: int = 2, range_points: int = RANGE_POINTS) -> DataFrame:
     """Up to ``k`` near stints of the same season per stint.
 
     Candidates from sorted projections seed a neighbour graph of ``explore``
     candidates per point, refined for ``rounds`` rounds of NN-descent.
     """
     points = materialize(stint_points(dataset))
-    seeds = _candidates(points, directions(projections), width)
+    seeds = _candidates(points, directions(projections), width, range_points)
     return _top(_refine(points, seeds, explore, rounds), k)
 
 
 def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 5,
-                   explore: int = 10, rounds: int = 1) -> DataFrame:
+                   explore: int = 10, rounds: int = 1, range_points: int = RANGE_POINTS) -> DataFrame:
     """The exact ``k`` nearest other stints of the same season per stint.
 
     Ties are broken by neighbour player id, then team key.
@@ -163,13 +185,15 @@ def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width:
     # them instead of recomputing the award dataset.
     points = materialize(stint_points(dataset))
     dirs = directions(projections)
-    candidates = _refine(points, _candidates(points, dirs, width), explore, rounds)
+    candidates = _refine(points, _candidates(points, dirs, width, range_points), explore, rounds)
     order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
     radius = (candidates.withColumn("_r", F.row_number().over(order))
               .filter(F.col("_r") == k).select(*KEY, F.col("distance").alias("radius")))
     s = _dot(F.col("z"), dirs[0])
     projected = points.withColumn("_s", s)
-    with_radius = projected.join(radius, KEY, "inner")
+    # A point with fewer than k candidates (possible only at the edge of a
+    # sorting range) has no radius and searches its whole season.
+    with_radius = projected.join(radius, KEY, "left")
     # Bucket width per season: the median search radius, so a band covers a
     # few buckets, but never so narrow that a season has more buckets than a
     # quarter of its points. Bucket numbers are clamped to the season's range.
@@ -185,8 +209,10 @@ def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width:
         with_radius.join(bounded_broadcast(season_cut), "Season")
         .join(bounded_broadcast(span), "Season")
         .select(*KEY, "z", "_s", "radius", F.explode(F.sequence(
-            F.greatest(F.floor((F.col("_s") - F.col("radius")) / F.col("_w")), F.col("_lo")),
-            F.least(F.floor((F.col("_s") + F.col("radius")) / F.col("_w")), F.col("_hi")),
+            F.when(F.col("radius").isNull(), F.col("_lo")).otherwise(
+                F.greatest(F.floor((F.col("_s") - F.col("radius")) / F.col("_w")), F.col("_lo"))),
+            F.when(F.col("radius").isNull(), F.col("_hi")).otherwise(
+                F.least(F.floor((F.col("_s") + F.col("radius")) / F.col("_w")), F.col("_hi"))),
         )).alias("_b"))
     )
     others = bucketed.select("Season", "_b", F.col("PlayerId").alias("n_player"),
@@ -195,9 +221,9 @@ def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width:
     found = (
         probes.join(others, ["Season", "_b"])
         .filter(~((F.col("n_player") == F.col("PlayerId")) & F.col("n_team").eqNullSafe(F.col("TeamId"))))
-        .filter(F.abs(F.col("n_s") - F.col("_s")) <= F.col("radius"))
+        .filter(F.coalesce(F.abs(F.col("n_s") - F.col("_s")) <= F.col("radius"), F.lit(True)))
         .withColumn("distance", _distance(F.col("z"), F.col("n_z")))
-        .filter(F.col("distance") <= F.col("radius"))
+        .filter(F.coalesce(F.col("distance") <= F.col("radius"), F.lit(True)))
         .select(*KEY, "n_player", "n_team", "distance")
     )
     pairs = candidates.unionByName(found).dropDuplicates([*KEY, "n_player", "n_team"])

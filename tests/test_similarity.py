@@ -37,3 +37,15 @@ def test_exact_and_approximate_neighbours(spark, odd_dir):
     for key, want in truth.items():
         if want:
             assert approx.get(key)
+
+
+def test_exact_neighbours_with_small_sorting_ranges(spark, odd_dir):
+    # Tiny sorting ranges force points at range edges to fall back to a full-season search.
+    dataset = jobs.award_dataset_frames(spark, odd_dir)
+    truth = _brute_force(sim.stint_points(dataset).collect())
+    exact = {}
+    for r in sim.nearest_stints(dataset, range_points=3, rounds=0).collect():
+        exact.setdefault((r.PlayerId, r.Season, r.TeamId), []).append((r.neighbor_rank, r.neighbor_player_id,
+                                                                        r.neighbor_team_id))
+    for key, want in truth.items():
+        assert [(p, t) for _, p, t in sorted(exact.get(key, []))] == want, key
