@@ -8,6 +8,8 @@ rerun converges to the same seven tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def _fact_columns(spec: wh.FactSpec) -> list[str]:
     return sorted({"tm", "season", "g"} | {raw for raw, _, _ in spec.columns})
 
 
-def build_warehouse(raw: RawTables, database: str | None = None,
-                    fmt: str = DEFAULT_FORMAT) -> tuple[str, DataFrame]:
+def build_warehouse(raw: RawTables, database: str | None = None, fmt: str = DEFAULT_FORMAT,
+                    parallel_writes: int = 4) -> tuple[str, DataFrame]:
     """Read the seven raw tables by column name and store the seven warehouse tables.
 
     The team lookup is computed once and shared by the four player facts.
@@ -56,8 +58,14 @@ def build_warehouse(raw: RawTables, database: str | None = None,
         wh.PLAY_BY_PLAY_STATS: wh.build_play_by_play_stats(
             raw.player_play_by_play.select(*_fact_columns(wh.PLAY_BY_PLAY_SPEC)), team.lookup),
     }
-    for name, df in tables.items():
-        overwrite_table(df, f"{database}.{name}", fmt)
+    # The seven writes are independent Spark jobs; submitting them together
+    # keeps the cluster busy while small tables finish. Each table is still
+    # swapped in on its own, and the first failure is raised after all
+    # writes have settled.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = [pool.submit(overwrite_table, df, f"{database}.{name}", fmt) for name, df in tables.items()]
+    for future in futures:
+        future.result()
     team.teams.unpersist()
     team.team_seasons.unpersist()
     return database, stored_row_counts(spark, database)
