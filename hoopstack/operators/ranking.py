@@ -17,16 +17,28 @@ from pyspark.sql import functions as F
 from hoopstack.operators.joins import bounded_broadcast
 
 
-def descending_ranks(df: DataFrame, group: str, value: str, ranges: int = 32) -> DataFrame:
+# Rows ranked by one task at most, roughly; larger groups are cut into more
+# value ranges (up to ``_FINE_RANGES``).
+RANGE_ROWS = 1_000_000
+_FINE_RANGES = 64
+
+
+def descending_ranks(df: DataFrame, group: str, value: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """``df`` with ``rank`` and ``dense_rank`` of ``value`` (descending) within ``group``.
 
-    Rows with a NULL ``value`` get NULL ranks.
+    Rows with a NULL ``value`` get NULL ranks. A group of ``n`` rows is cut
+    into about ``n / range_rows`` value ranges.
     """
     present = df.filter(F.col(value).isNotNull())
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = present.groupBy(group).agg(F.percentile_approx(value, fractions, 1000).alias("_cuts"))
-    tagged = present.join(bounded_broadcast(cuts), group).withColumn(
-        "_range", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    fractions = [i / _FINE_RANGES for i in range(1, _FINE_RANGES)]
+    cuts = present.groupBy(group).agg(
+        F.least(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(range_rows)), F.lit(1)),
+                F.lit(_FINE_RANGES)).alias("_ranges"),
+        F.percentile_approx(value, fractions, 1000).alias("_cuts"))
+    fine = F.size(F.filter("_cuts", lambda c: c < F.col(value)))
+    tagged = (present.join(bounded_broadcast(cuts), group)
+              .withColumn("_range", F.floor(fine * F.col("_ranges") / F.lit(_FINE_RANGES)))
+              .drop("_cuts", "_ranges"))
     sizes = tagged.groupBy(group, "_range").agg(
         F.count(F.lit(1)).alias("_rows"), F.countDistinct(value).alias("_values"))
     above = Window.partitionBy(group).orderBy(F.col("_range").desc()).rowsBetween(

@@ -17,7 +17,7 @@ from hoopstack.operators.cleaning import MULTI_TEAM
 from hoopstack.operators.joins import bounded_broadcast
 from hoopstack.operators.ranking import descending_ranks
 from hoopstack.operators.stints import collapse_copies, whole_season_rows
-from hoopstack.plans.model import HOLDOUT_SEASON
+from hoopstack.plans.model import HOLDOUT_SEASON, materialize
 
 
 def team_rows(df: DataFrame) -> DataFrame:
@@ -143,8 +143,9 @@ def player_rank_in_season(player_advanced: DataFrame) -> DataFrame:
     many tasks.
     """
     stints = collapse_copies(player_advanced, {"ws": F.max("ws")})
-    whole = whole_season_rows(stints, ["ws"]).filter(F.col("ws").isNotNull()).select(
-        "player_id", "season", "ws")
+    # Written once: the cut points, range sizes and ranks all read these rows.
+    whole = materialize(whole_season_rows(stints, ["ws"]).filter(F.col("ws").isNotNull()).select(
+        "player_id", "season", "ws"))
     positive = whole.groupBy("season").agg(
         F.sum(F.when(F.col("ws") > 0, F.col("ws"))).alias("_positive"))
     ranked = descending_ranks(whole, "season", "ws")

@@ -18,5 +18,5 @@ def test_ranges_give_the_same_ranks_as_one_window(spark):
             .select("id", F.rank().over(order).alias("rank"), F.dense_rank().over(order).alias("dense_rank"))
             .unionByName(df.filter("v IS NULL").select("id", F.lit(None).cast("int").alias("rank"),
                                                       F.lit(None).cast("int").alias("dense_rank"))))
-    got = descending_ranks(df, "g", "v", ranges=8).select("id", "rank", "dense_rank")
+    got = descending_ranks(df, "g", "v", range_rows=100).select("id", "rank", "dense_rank")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
