@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from hoopstack.sources.files import read_csv_typed, write_csv
 from hoopstack.sources.workspace import work_dir
 
 # The eleven model features, in vector order.
@@ -294,9 +295,9 @@ def export_splits(dataset: DataFrame, train_dir: str, test_dir: str,
     columns = dataset.columns
     rows = materialize(holdout_split(dataset, holdout))
     for split, folder in ((TRAIN, train_dir), (TEST, test_dir)):
-        (rows.filter(F.col("split") == split).select(*columns)
-         .write.mode("errorifexists").option("header", True).csv(folder))
-    counts = [(split, spark.read.option("header", True).csv(folder).count())
+        write_csv(rows.filter(F.col("split") == split).select(*columns), folder)
+    schema = training_csv_schema(columns)
+    counts = [(split, read_csv_typed(spark, folder, schema).count())
               for split, folder in ((TRAIN, train_dir), (TEST, test_dir))]
     return spark.createDataFrame(counts, "split string, row_count bigint")
 
@@ -325,8 +326,7 @@ def read_training_csv(spark: SparkSession, folders: dict, dataset_columns) -> Da
     ``folders`` maps a split name to its folder; the header line is skipped.
     """
     schema = training_csv_schema(dataset_columns)
-    frames = [spark.read.schema(schema).option("header", True).csv(folder)
-              .select(F.lit(split).alias("split"), "*")
+    frames = [read_csv_typed(spark, folder, schema).select(F.lit(split).alias("split"), "*")
               for split, folder in folders.items()]
     out = frames[0]
     for f in frames[1:]:
