@@ -125,7 +125,7 @@ def build_award_dataset(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+# Expected-result SQL (DuckDB dialect over the raw tables), used by the tests.
 
 def _dataset_sql(target_award_only: bool = False) -> str:
     from hoopstack.plans import warehouse as wh

@@ -410,7 +410,7 @@ def coerce_for_learning(df: DataFrame, keep=("PlayerId", "Season")) -> DataFrame
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+# Expected-result SQL (DuckDB dialect over the raw tables), used by the tests.
 
 
 def _over_dataset(select: str) -> str:

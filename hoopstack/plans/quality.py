@@ -175,7 +175,7 @@ def team_record_check(player_season_stats: DataFrame, team_season_stats: DataFra
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+# Expected-result SQL (DuckDB dialect over the raw tables), used by the tests.
 
 
 def _warehouse_sql(select: str) -> str:
@@ -246,7 +246,7 @@ WHERE max_player_games > team_games
 
 
 def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
-    """Reference SQL of :func:`profile_columns` for one table, given
+    """Expected-result SQL of :func:`profile_columns` for one table, given
     (column, kind) pairs where kind is 'string', 'numeric' or 'boolean'."""
     parts = []
     for name, kind in columns:
@@ -265,7 +265,7 @@ def profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
 
 
 def duplicate_counts_sql(table: str, first_column: str) -> str:
-    """Reference SQL of :func:`duplicate_counts` for one table."""
+    """Expected-result SQL of :func:`duplicate_counts` for one table."""
     return (f"SELECT '{table}' AS table_name, count(*) AS rows, "
             f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows, "
             f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows, "
@@ -281,7 +281,7 @@ def _kind(dtype: str) -> str:
 
 
 def raw_profile_sql(tables) -> str:
-    """Reference SQL of the column profile of the named raw tables."""
+    """Expected-result SQL of the column profile of the named raw tables."""
     from hoopstack.sources.raw import declared_columns
 
     return "\nUNION ALL\n".join(
@@ -289,7 +289,7 @@ def raw_profile_sql(tables) -> str:
 
 
 def raw_duplicate_counts_sql(tables) -> str:
-    """Reference SQL of the duplicate counts of the named raw tables."""
+    """Expected-result SQL of the duplicate counts of the named raw tables."""
     from hoopstack.sources.raw import declared_columns
 
     return "\nUNION ALL\n".join(duplicate_counts_sql(t, declared_columns(t)[0][0]) for t in tables)

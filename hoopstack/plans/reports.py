@@ -359,7 +359,7 @@ def eligible_stints_by_season(dataset: DataFrame, holdout: int = HOLDOUT_SEASON)
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+# Expected-result SQL (DuckDB dialect over the raw tables), used by the tests.
 
 
 def _dec(col: str) -> str:
@@ -500,7 +500,7 @@ UNION ALL
 SELECT 0, NULL, NULL, count(DISTINCT seas_id), CAST(sum(coalesce(g, 0)) AS BIGINT) FROM s
 """
 
-# Values per season that the quantiles are drawn from (exact reference data).
+# Values per season that the quantiles are drawn from (exact values for the tests).
 QUANTILE_INPUT_SQL = """
 SELECT season, """ + _dec("per") + """ AS per, ws
 FROM (SELECT DISTINCT * FROM player_advanced WHERE tm <> 'TOT')

@@ -159,7 +159,7 @@ def replace_seasons(batch: DataFrame, table: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the raw tables), used by the tests.
+# Expected-result SQL (DuckDB dialect over the raw tables), used by the tests.
 
 
 def _stored_counts_sql() -> str:

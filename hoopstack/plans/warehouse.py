@@ -371,7 +371,7 @@ def build_team_tables(team_summaries: DataFrame, team_abbrevs: DataFrame) -> Tea
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables as views under their own names),
+# Expected-result SQL (DuckDB dialect, raw tables as views under their own names),
 # used by the tests as an independent statement of each table.
 
 MATCHED_TEAMS_SQL = """

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with rows from a reference query."""
+"""Multiset comparison of a Spark result with rows of an expected-result SQL query."""
 
 import math
 

@@ -26,7 +26,7 @@ def test_query_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 
-def _reference_parse(payload):
+def _plain_parse(payload):
     """Strict JSON reading of one person record, as plain Python."""
     def reject(token):
         raise ValueError(token)
@@ -44,7 +44,7 @@ def _reference_parse(payload):
 
 
 def test_json_scan_matches_plain_python(spark, odd_dir, duck_odd):
-    want = sorted((rid, *_reference_parse(p))
+    want = sorted((rid, *_plain_parse(p))
                   for rid, p in duck_odd.execute("SELECT record_id, payload FROM people_records").fetchall())
     got = sorted(tuple(r) for r in jobs.json_scan(spark, odd_dir).collect())
     assert got == want
