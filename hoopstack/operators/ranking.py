@@ -30,6 +30,16 @@ def descending_ranks(df: DataFrame, group: str, value: str, range_rows: int = RA
     into about ``n / range_rows`` value ranges.
     """
     present = df.filter(F.col(value).isNotNull())
+    largest = present.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= range_rows:
+        # Every group fits in one task: a plain window is exact and cheapest.
+        order = Window.partitionBy(group).orderBy(F.col(value).desc())
+        ranked = (present.withColumn("rank", F.rank().over(order).cast("int"))
+                  .withColumn("dense_rank", F.dense_rank().over(order).cast("int")))
+        missing = (df.filter(F.col(value).isNull())
+                   .withColumn("rank", F.lit(None).cast("int"))
+                   .withColumn("dense_rank", F.lit(None).cast("int")))
+        return ranked.unionByName(missing)
     fractions = [i / _FINE_RANGES for i in range(1, _FINE_RANGES)]
     cuts = present.groupBy(group).agg(
         F.least(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(range_rows)), F.lit(1)),

@@ -96,12 +96,17 @@ def _candidates(points: DataFrame, dirs: list[list[float]], width: int,
                 range_points: int = RANGE_POINTS) -> DataFrame:
     """Pairs (point, other point of its season) that are close along a direction."""
     nb = F.struct(F.col("PlayerId").alias("n_player"), F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"))
+    # One small aggregate decides whether any season needs cutting at all.
+    largest = points.groupBy("Season").count().agg(F.max("count")).first()[0] or 0
     pairs = []
     for u in dirs:
         order = (Window.partitionBy("Season", "_range").orderBy("_s", "PlayerId", "TeamId")
                  .rowsBetween(-width, width))
+        projected = points.withColumn("_s", _dot(F.col("z"), u))
+        ranged = (_sort_ranges(projected, range_points) if largest > range_points
+                  else projected.withColumn("_range", F.lit(0)))
         pairs.append(
-            _sort_ranges(points.withColumn("_s", _dot(F.col("z"), u)), range_points)
+            ranged
             .withColumn("_nb", F.collect_list(nb).over(order))
             .select(*KEY, "z", F.explode("_nb").alias("_n"))
             .select(*KEY, "z", "_n.*")

@@ -20,3 +20,9 @@ def test_ranges_give_the_same_ranks_as_one_window(spark):
                                                       F.lit(None).cast("int").alias("dense_rank"))))
     got = descending_ranks(df, "g", "v", range_rows=100).select("id", "rank", "dense_rank")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_small_groups_use_one_window(spark):
+    df = spark.createDataFrame([(1, 3.0), (1, 3.0), (1, 1.0), (2, None)], "g int, v double")
+    got = sorted((r.g, r.v, r.rank, r.dense_rank) for r in descending_ranks(df, "g", "v").collect())
+    assert got == [(1, 1.0, 3, 2), (1, 3.0, 1, 1), (1, 3.0, 1, 1), (2, None, None, None)]
