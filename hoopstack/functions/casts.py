@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
 
 # Marker for a missing value in the raw statistics files.
 MISSING_TEXT = "NA"
@@ -49,11 +48,3 @@ def parse_decimal(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(c.cast("string").rlike(DECIMAL_TEXT), c.cast("string").try_cast("double"))
-
-
-def parse_measure(c: Column | str, dtype: DataType) -> Column:
-    """A measure as a double, whatever type the raw column has."""
-    c = _col(c)
-    if isinstance(dtype, NumericType):
-        return c.cast("double")
-    return parse_decimal(c)

@@ -35,8 +35,6 @@ from hoopstack.operators.joins import bounded_broadcast
 from hoopstack.plans.model import FEATURES, feature_vectors, materialize
 
 KEY = ["PlayerId", "Season", "TeamId"]
-NEIGHBOR_COLUMNS = ["PlayerId", "Season", "TeamId", "neighbor_rank", "neighbor_player_id",
-                    "neighbor_team_id", "distance"]
 
 
 def directions(count: int, dims: int = len(FEATURES), seed: int = 7) -> list[list[float]]:
