@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,13 @@ def read_json_records(spark: SparkSession, path: str, multi_line: bool = False,
 
 _WHOLE_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+# A JSON string literal, escapes included.
+_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+
+
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
 
 def parse_person(payload: Column) -> Column:
     """A struct of ``name``, ``age`` and ``corrupt`` parsed from JSON text.
@@ -82,7 +90,14 @@ def parse_person(payload: Column) -> Column:
     doc = F.try_parse_json(payload)
     trimmed = F.trim(payload, F.lit("\t\n\r "))
     shaped = trimmed.startswith("{") & trimmed.endswith("}")
-    valid = (doc.isNotNull() & shaped
+    # The parser stops after the first value, so text after it would go
+    # unnoticed: the payload must hold exactly the brackets, colons and
+    # commas of the parsed document (string contents aside).
+    outside_text = F.regexp_replace(payload, _STRING_LITERAL, "")
+    parsed_text = F.regexp_replace(F.to_json(doc), _STRING_LITERAL, "")
+    whole = reduce(lambda a, b: a & b, [
+        _count(outside_text, ch) == _count(parsed_text, ch) for ch in "{}[]:,"])
+    valid = (doc.isNotNull() & shaped & F.coalesce(whole, F.lit(False))
              & F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False)))
     name_type = F.schema_of_variant(F.variant_get(doc, "$.name", "variant"))
     age_type = F.schema_of_variant(F.variant_get(doc, "$.age", "variant"))

@@ -20,6 +20,9 @@ def test_person_records_parse(spark):
         (12, '"just text"'),
         (12, '"just text"'),
         (13, '{"Name":"Ko","AGE":3}'),
+        (14, '{"name":"Lu"}{"name":"Mo"}'),
+        (15, '{"b":{"x":[1,2]},"name":"N{o}:,","age":4}'),
+        (16, '{"name":"Pa\\"}"}'),
     ]
     df = spark.createDataFrame(rows, "record_id bigint, payload string")
     got = sorted(tuple(r) for r in files.parse_person_records(df).collect())
@@ -27,7 +30,8 @@ def test_person_records_parse(spark):
         (1, "Ann", 31, False), (2, "Bo", None, False), (3, "Cy", None, False), (4, "Di", None, False),
         (5, "Edé", 22, False), (6, "Fa", 50, False), (7, None, None, True), (8, None, None, True),
         (9, "Io", None, False), (10, None, 3, False), (11, None, None, True), (12, None, None, True),
-        (12, None, None, True), (13, None, None, False),
+        (12, None, None, True), (13, None, None, False), (14, None, None, True),
+        (15, "N{o}:,", 4, False), (16, 'Pa"}', None, False),
     ])
 
 
