@@ -78,3 +78,22 @@ def test_people_stream_routes_malformed_records(spark, tmp_path):
     records, quarantine = sj.people_records_stream(stream, paths)
     assert sorted(tuple(r) for r in records.collect()) == [(1, "A", 3), (3, "C", None)]
     assert [r.record_id for r in quarantine.collect()] == [2]
+
+
+def test_running_counts_keep_state_across_a_restart(spark, sf_tiny, tmp_path):
+    raw = RawTables(spark, sf_tiny)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    files = _split_into_files(spark, raw.player_per_game, str(staging), 2)
+    paths = sj.StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    pattern = str(landing / "*.parquet")
+    shutil.copy(files[0], landing)
+    sj.running_season_counts(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), paths)
+    shutil.copy(files[1], landing)
+    got = sj.running_season_counts(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), paths)
+    want = raw.player_per_game.groupBy("season").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("g", F.lit(0))).alias("games"))
+    ok, why = same_rows(got.collect(), want.collect())
+    assert ok, why
