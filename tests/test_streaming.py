@@ -97,3 +97,27 @@ def test_running_counts_keep_state_across_a_restart(spark, sf_tiny, tmp_path):
         F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("g", F.lit(0))).alias("games"))
     ok, why = same_rows(got.collect(), want.collect())
     assert ok, why
+
+
+def test_upsert_stream_keeps_one_row_per_key_across_a_restart(spark, sf_tiny, tmp_path):
+    raw = RawTables(spark, sf_tiny)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    files = _split_into_files(spark, raw.player_per_game, str(staging), 3)
+    paths = sj.StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    pattern = str(landing / "*.parquet")
+    shutil.copy(files[0], landing)
+    sj.upsert_stream(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), paths)
+    for f in files[1:]:
+        shutil.copy(f, landing)
+    store = sj.upsert_stream(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), paths)
+    assert store.count() == store.select("seas_id").distinct().count()
+    assert store.count() == raw.player_per_game.select("seas_id").distinct().count()
+    assert sorted(store.columns) == sorted(raw.player_per_game.columns)
+    stored = {r.seas_id: tuple(r) for r in store.select(*raw.player_per_game.columns).collect()}
+    inputs = {}
+    for r in raw.player_per_game.collect():
+        inputs.setdefault(r.seas_id, set()).add(tuple(r))
+    assert all(stored[k] in inputs[k] for k in stored)
