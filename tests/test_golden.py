@@ -163,3 +163,18 @@ def test_code_in_two_leagues_multiplies_facts(raw):
     twos = t["stats"].filter("PlayerId = 2").select("TeamId").collect()
     assert sorted(r.TeamId for r in twos) == ["414241424242", "4E4241424242"]
     assert t["dataset"].filter("PlayerId = 2").count() == 1
+
+
+def test_target_award_only_keeps_one_row_per_stint(raw):
+    t = raw()
+    rows = ad.build_award_dataset(
+        t["stats"], t["advanced"], t["pbp"], t["team_season_stats"], t["teams"], t["awards"],
+        target_award_only=True).collect()
+    got = sorted((r.PlayerId, r.Season, r.Share, r.Award, r.WonAward) for r in rows)
+    assert got == sorted([
+        (1, 2022, 0.875, "nba mvp", True),
+        (2, 2022, 0.0, None, False),
+        (7, 2021, 0.0, None, False),
+        (10, 2022, 0.0, None, False),
+        (12, 2023, 0.5, "nba mvp", False),
+    ])
