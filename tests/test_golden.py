@@ -178,3 +178,28 @@ def test_target_award_only_keeps_one_row_per_stint(raw):
         (10, 2022, 0.0, None, False),
         (12, 2023, 0.5, "nba mvp", False),
     ])
+
+
+def test_past_only_split_leaves_later_seasons_out(raw):
+    rows = md.holdout_split(raw()["dataset"], 2022, past_only=True).collect()
+    split = sorted((r.PlayerId, r.Season, r.split) for r in rows)
+    assert split == [(1, 2022, "test"), (1, 2022, "test"), (2, 2022, "test"), (7, 2021, "train"),
+                     (10, 2022, "test")]
+
+
+def test_unique_team_dimension_names_by_latest_season(spark, raw, sf_tiny):
+    extra = [(2023, "NBA", "Beta Two", "BBB", False, "40", "42", "1.0", "BBB")]
+    teams = raw(extra)["teams"]
+    assert teams.count() == 4
+    # Rebuild the matched summaries the same way to name each key once.
+    tables = {name: read_raw(spark, sf_tiny, name) for name in ("team_summaries", "team_abbrevs")}
+    rows = list(TEAMS) + extra
+    summaries = _rows(spark, tables["team_summaries"], [
+        {"season": s, "lg": lg, "team": t, "abbreviation": a, "playoffs": p, "w": w, "l": l, "n_rtg": n}
+        for s, lg, t, a, p, w, l, n, _ in rows])
+    abbrevs = _rows(spark, tables["team_abbrevs"], [
+        {"season": s, "lg": lg, "team": t, "abbreviation": c, "playoffs": p}
+        for s, lg, t, _, p, _, _, _, c in rows if c is not None])
+    unique = wh.unique_teams(wh.matched_team_summaries(summaries, abbrevs)).collect()
+    assert sorted((r.TeamId, r.TeamName) for r in unique) == [
+        ("414241434343", "Gamma"), ("4E4241414141", "Alpha"), ("4E4241424242", "Beta Two")]
