@@ -241,3 +241,10 @@ def divergence_verdicts(docs: DataFrame, limits: DivergenceLimits = DivergenceLi
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "class_distance", "word_distance",
     )
+
+
+def accepted_documents(docs: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all of their columns."""
+    whole = docs.select(F.struct("*").alias("row"), "text", "lang")
+    measured = stored(measure_texts(whole, "row", "lang"), "text-measures")
+    return judge(measured, language_references(measured), limits).where("kept").select("row.*")
