@@ -9,6 +9,7 @@ first best packing is best-fit decreasing.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +25,7 @@ from hoopstack.llm.storage import share_package, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 50_000
-MAX_WORDS = 300_000
+MAX_WORDS = 200_000
 SEPARATOR = "\x01"
 END_ID = 0
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -50,6 +51,10 @@ class WordTokens:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words many at a time, a separator after each."""
+        for start in range(0, len(words), 5000):
+            self._learn_some(words[start : start + 5000])
+
+    def _learn_some(self, words: list[str]) -> None:
         plain = [word for word in words if SEPARATOR not in word]
         lines = [f" {SEPARATOR} ".join(plain[i : i + 500]) + f" {SEPARATOR}" for i in range(0, len(plain), 500)]
         at = 0
@@ -65,8 +70,8 @@ class WordTokens:
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        for start in range(0, len(texts), 500):
-            split = [self._split(text) for text in texts[start : start + 500]]
+        for start in range(0, len(texts), 100):
+            split = [self._split(text) for text in texts[start : start + 100]]
             new = {word for words in split for word in words}
             if len(self.words) + len(new) > MAX_WORDS:
                 self.words.clear()
@@ -78,6 +83,7 @@ class WordTokens:
 @lru_cache(maxsize=1)
 def _word_tokens(tokenizer: str) -> WordTokens:
     """One per Python worker, so its words serve all tasks that run there."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the worker has one core
     return WordTokens(tokenizer)
 
 

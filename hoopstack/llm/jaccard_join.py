@@ -233,9 +233,10 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, block: int = BL
 
     @F.pandas_udf("text_id binary, grams binary")
     def gram_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for column in batches:
-            words = [split_words(text) for text in column]
-            yield pd.DataFrame({"text_id": [_text_id(x) for x in words], "grams": [ngrams(x).tobytes() for x in words]})
+        for texts in batches:
+            # One text's words at a time; those of a whole batch would take many times its size.
+            rows = [(_text_id(words), ngrams(words).tobytes()) for words in map(split_words, texts)]
+            yield pd.DataFrame(rows, columns=["text_id", "grams"])
 
     wanted = places.select(F.col("first_id").alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(wanted, "doc_id").select(gram_sets("text").alias("own")).select("own.*")

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from hoopstack.llm.storage import share_package
 
 SPACE = "▁"
-MAX_WORDS = 300_000
-MAX_PAIRS = 1_000_000
+MAX_WORDS = 200_000
+MAX_PAIRS = 400_000
 LONGEST_REMEMBERED = 64
 
 

@@ -27,7 +27,7 @@ REACH = 2
 HIDDEN = 32
 MAX_TRAINING_DOCUMENTS = 20_000
 TRAINING_TASKS = 8
-MAX_WORDS = 300_000
+MAX_WORDS = 200_000
 WORDS = re.compile(r"\w+|[^\w\s]+")
 _buckets: dict[str, int] = {}
 
