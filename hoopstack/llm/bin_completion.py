@@ -167,7 +167,8 @@ class _Stock:
         While three of the longest fitting pieces would leave room, the longest
         is taken. Then the best single piece and, for each first piece, its
         longest partner are compared; a filling whose pieces would fit into a
-        single one is dominated by it.
+        single one is dominated by it. If none is full, the longest piece is
+        also tried with every filling of the room beside it.
         """
         taken: list[int] = []
         while (longest := int(self.fits[room])) and longest * 3 <= room:
@@ -185,6 +186,11 @@ class _Stock:
             better = np.flatnonzero((second > 0) & (both > single) & (both <= room))
             for i in better[np.argsort(-both[better], kind="stable")[:keep]].tolist():
                 found.append((room - int(both[i]), (int(first[i]), int(second[i]))))
+        if single and min(found)[0] and self.present[0] <= room - single:
+            self.move((single,), -1)
+            for filling in self.fillings(room - single, keep):
+                found.append((room - single - sum(filling), (single, *filling)))
+            self.move((single,), 1)
         self.move(tuple(taken), 1)
         return [(*taken, *pieces) for _, pieces in sorted(found, key=lambda x: (x[0], len(x[1])))[:keep]]
 
@@ -193,7 +199,7 @@ def complete_bins(lengths: list[int], capacity: int, keep: int = 4, effort: int
     """``lengths`` in as few bins of ``capacity`` as the search finds.
 
     ``keep`` fillings are tried per bin, and the search ends after ``effort``
-    visits per bin of the best-fit packing or when a packing meets the lower
+    visits per bin of the best-fit packing and 1000 more, or when a packing meets the lower
     bound; the best one found is returned, never worse than best-fit decreasing.
     """
     lengths = sorted(lengths, reverse=True)
@@ -203,7 +209,7 @@ def complete_bins(lengths: list[int], capacity: int, keep: int = 4, effort: int
     stock, left = _Stock(lengths, capacity), len(lengths)
     chosen: list[tuple[int, ...]] = []
     options: list[Iterator[tuple[int, ...]]] = []
-    waste, visits = 0, effort * len(best)
+    waste, visits = 0, effort * len(best) + 1000
     while len(best) > bound and visits > 0:
         visits -= 1
         if len(options) == len(chosen):  # a new sequence, around the longest piece left
