@@ -36,9 +36,9 @@ def lenient_float(c: Column | str) -> Column:
 def lenient_short(c: Column | str) -> Column:
     """16-bit integer; NULL when not a number in range.
 
-    Text must be a whole number. Doubles are truncated toward zero.
+    Decimal text and doubles are truncated toward zero.
     """
-    return _col(c).try_cast("smallint")
+    return _col(c).try_cast("double").try_cast("smallint")
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from hoopstack.sources.catalog import list_tables as list_database_tables
 from hoopstack.sources.files import parse_person_records, preview
 from hoopstack.sources.raw import (AWARD_SHARES, PEOPLE_RECORDS, PLAYER_PER_GAME, RAW_TABLES,
                                    STREAM_SCHEMAS, RawTables, stream_path)
-from hoopstack.sources.workspace import scratch_path
+from hoopstack.sources.workspace import scratch_path, work_dir
 from hoopstack.streaming import jobs as sj
 
 
@@ -435,12 +435,16 @@ def stream_award_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labelled award dataset maintained as per-game rows arrive."""
     raw = RawTables(spark, source_dir)
     team = _team_tables(spark, source_dir)
-    stream = sj.award_dataset_stream(
-        _stream(spark, source_dir, PLAYER_PER_GAME), team,
-        wh.build_advanced_stats(raw.player_advanced, team.lookup),
-        wh.build_play_by_play_stats(raw.player_play_by_play, team.lookup),
-        wh.build_award_shares(raw.award_shares, team.lookup),
-    )
+    work_dir(spark)  # names the checkpoint folder
+    # Stored once, so that micro-batches do not build them from raw files again.
+    static = [
+        table.checkpoint() for table in (
+            wh.build_advanced_stats(raw.player_advanced, team.lookup),
+            wh.build_play_by_play_stats(raw.player_play_by_play, team.lookup),
+            wh.build_award_shares(raw.award_shares, team.lookup),
+        )
+    ]
+    stream = sj.award_dataset_stream(_stream(spark, source_dir, PLAYER_PER_GAME), team, *static)
     table = f"{fresh_database(spark)}.award_dataset"
     return sj.append_to_table(stream, table, sj.StreamPaths.fresh(spark, "dataset-stream"))
 

@@ -227,13 +227,17 @@ def position_mix_by_season(player_play_by_play: DataFrame) -> DataFrame:
 def games_rollup_by_league_season(player_per_game: DataFrame) -> DataFrame:
     """Stints and games per league and season, league subtotals and a grand total."""
     stints = team_rows(player_per_game).groupBy("lg", "season", "seas_id").agg(F.max("g").alias("g"))
-    rolled = stints.rollup("lg", "season").agg(
-        F.grouping_id().alias("_gid"),
+    # A stint found in two leagues or seasons still counts once in what covers both.
+    level = F.explode(F.array(
+        F.struct(F.lit(2).alias("level"), F.col("lg"), F.col("season")),
+        F.struct(F.lit(1).alias("level"), F.col("lg"), F.lit(None).cast("int").alias("season")),
+        F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lg"), F.lit(None).cast("int").alias("season")),
+    )).alias("part")
+    once = stints.select(level, "seas_id", "g").groupBy("part", "seas_id").agg(F.max("g").alias("g"))
+    return once.groupBy("part").agg(
         F.countDistinct("seas_id").alias("stints"),
         F.sum(F.coalesce(F.col("g"), F.lit(0))).cast("bigint").alias("games"),
-    )
-    level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
-    return rolled.select(level.cast("int").alias("level"), "lg", "season", "stints", "games")
+    ).select("part.*", "stints", "games")
 
 
 def approx_distinct_players(player_per_game: DataFrame, rsd: float = 0.01,
@@ -495,9 +499,11 @@ WITH s AS (SELECT lg, season, seas_id, max(g) AS g FROM player_per_game WHERE tm
 SELECT 2 AS level, lg, season, count(DISTINCT seas_id) AS stints, CAST(sum(coalesce(g, 0)) AS BIGINT) AS games
 FROM s GROUP BY lg, season
 UNION ALL
-SELECT 1, lg, NULL, count(DISTINCT seas_id), CAST(sum(coalesce(g, 0)) AS BIGINT) FROM s GROUP BY lg
+SELECT 1, lg, NULL, count(DISTINCT seas_id), CAST(sum(coalesce(g, 0)) AS BIGINT)
+FROM (SELECT lg, seas_id, max(g) AS g FROM s GROUP BY ALL) GROUP BY lg
 UNION ALL
-SELECT 0, NULL, NULL, count(DISTINCT seas_id), CAST(sum(coalesce(g, 0)) AS BIGINT) FROM s
+SELECT 0, NULL, NULL, count(DISTINCT seas_id), CAST(sum(coalesce(g, 0)) AS BIGINT)
+FROM (SELECT seas_id, max(g) AS g FROM s GROUP BY ALL)
 """
 
 # Values per season that the quantiles are drawn from (exact values for the tests).

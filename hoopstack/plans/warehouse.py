@@ -356,11 +356,11 @@ class TeamTables:
 
 
 def build_team_tables(team_summaries: DataFrame, team_abbrevs: DataFrame) -> TeamTables:
-    # The team files have a fixed size at every scale, so the team side is
-    # kept in memory for the length of a build and its size checks are cheap.
+    # The team files have a fixed size at every scale, so reading them again is
+    # cheap, and a later build in the same session sees replaced files.
     matched = matched_team_summaries(team_summaries, team_abbrevs)
-    teams = build_teams(matched).persist()
-    team_seasons = team_seasons_with_code(matched, teams).persist()
+    teams = build_teams(matched)
+    team_seasons = team_seasons_with_code(matched, teams)
     return TeamTables(
         matched=matched,
         teams=teams,

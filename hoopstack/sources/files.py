@@ -71,8 +71,9 @@ def read_json_records(spark: SparkSession, path: str, multi_line: bool = False,
 
 _WHOLE_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
-# A JSON string literal, escapes included.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# A JSON string literal, escapes included. The quantifiers are possessive, so
+# matching takes no stack however long the string is.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _count(text: Column, ch: str) -> Column:
@@ -84,7 +85,8 @@ def parse_person(payload: Column) -> Column:
 
     The text must be one JSON object, with blanks allowed around and between
     tokens. ``name`` is kept only when it is a JSON string, ``age`` only
-    when it is a whole number that fits in 64 bits. Parsing goes through
+    when it is a whole number that fits in 64 bits. An object that repeats a
+    field name has no single value for it and is corrupt. Parsing goes through
     Spark's VARIANT type, entirely in the JVM.
     """
     doc = F.try_parse_json(payload)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,7 +41,7 @@ class StreamPaths:
         return cls(output=f"{base}/output", checkpoint=f"{base}/checkpoint")
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """A parquet file stream with a declared schema."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))
@@ -138,7 +139,10 @@ def upsert_by_key(batch: DataFrame, target: str, key: str = "seas_id", buckets:
     arriving = spark.read.parquet(staged_path)
     try:
         stored = spark.read.parquet(target)
-    except Exception:
+    except AnalysisException as error:
+        # Only a missing store is a new one; after any other error its rows must stay.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is not None:
         touched = arriving.select("_bucket").distinct()

@@ -66,3 +66,12 @@ def test_csv_round_trip_and_inference(spark, tmp_path):
         (1, 3000000000, "Smith, Jr.", 'say "hi"'), (2, 5, "Ann  ", "x")]
     types = files.inferred_column_types(spark, {"t": path}).collect()
     assert [(r.column_name, r.position, r.inferred_type) for r in types][:2] == [("a", 1, "int"), ("b", 2, "bigint")]
+
+
+def test_person_with_very_long_strings_and_repeated_fields(spark):
+    # Made-up records: one with a huge name, one that names its age twice.
+    long_name = "x" * 100_000
+    rows = [(1, json.dumps({"name": long_name, "age": 3})), (2, '{"name": "A", "age": 1, "age": 2}')]
+    df = files.parse_person_records(spark.createDataFrame(rows, "record_id long, payload string"))
+    got = {row["record_id"]: (row["name"], row["age"], row["corrupt"]) for row in df.collect()}
+    assert got == {1: (long_name, 3, False), 2: (None, None, True)}

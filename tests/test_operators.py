@@ -11,7 +11,7 @@ def test_rounded_ratio_is_half_up_and_null_safe(spark):
 
 def test_lenient_short_and_sum(spark):
     df = spark.createDataFrame([("41",), ("NA",), ("40000",), ("12.7",), (None,)], "t string")
-    assert [r[0] for r in df.select(lenient_short("t")).collect()] == [41, None, None, None, None]
+    assert [r[0] for r in df.select(lenient_short("t")).collect()] == [41, None, None, 12, None]
     nums = spark.createDataFrame([(20000, 20000), (3, 4)], "a smallint, b smallint")
     assert [r[0] for r in nums.select(sum_of_counts("a", "b")).collect()] == [None, 7]
 

@@ -32,3 +32,12 @@ def test_team_id_is_hex_of_league_then_code(spark):
     from hoopstack.functions import hex_surrogate_key
     got = [r[0] for r in df.select(hex_surrogate_key("lg", "code")).collect()]
     assert got == ["4E4241424F53", None]
+
+
+def test_replaced_input_is_seen_in_the_same_session(spark, sf_tiny, tmp_path):
+    for name in ("team_summaries", "team_abbrevs"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = jobs.build_team_season_stats(spark, str(tmp_path)).count()
+    some = spark.read.parquet(f"{sf_tiny}/team_summaries.parquet").where("season >= 2015")
+    some.write.mode("overwrite").parquet(f"{tmp_path}/team_summaries.parquet")
+    assert 0 < jobs.build_team_season_stats(spark, str(tmp_path)).count() < before
