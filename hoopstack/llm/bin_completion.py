@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hoopstack.llm.storage import share_package, stored
+from hoopstack.llm.storage import share_package, slices, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 50_000
@@ -103,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = _word_tokens(tokenizer.value)
         end = np.array([END_ID], dtype="<u4").tobytes()
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.Series([ids + end for ids in words.encode_all([text or "" for text in texts])])
 
     n_ids = (F.length("ids") / 4).cast("long")

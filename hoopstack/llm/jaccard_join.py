@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstack.llm.components import connected_components
-from hoopstack.llm.storage import share_package, stored
+from hoopstack.llm.storage import share_package, slices, stored
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -148,7 +148,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("text_id binary, sketch binary, bands array<bigint>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in slices(batches):
             rows = []
             for text in texts:
                 words = split_words(text)
@@ -233,7 +233,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, block: int = BL
 
     @F.pandas_udf("text_id binary, grams binary")
     def gram_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in slices(batches):
             # One text's words at a time; those of a whole batch would take many times its size.
             rows = [(_text_id(words), ngrams(words).tobytes()) for words in map(split_words, texts)]
             yield pd.DataFrame(rows, columns=["text_id", "grams"])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopstack.llm.storage import share_package, stored
+from hoopstack.llm.storage import share_package, slices, stored
 
 SPACE_BITS = 14
 LANDMARKS = 128
@@ -141,7 +141,7 @@ def with_language(docs: DataFrame, kernel: LanguageKernel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in slices(batches):
             yield shared.value.predict(texts)
 
     return docs.select("doc_id", predicted("text").alias("predicted")).select("doc_id", "predicted.*")

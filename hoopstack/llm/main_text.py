@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopstack.llm.page_layouts import DROP, KEEP, layouts
-from hoopstack.llm.storage import share_package
+from hoopstack.llm.storage import share_package, slices
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""",
@@ -266,9 +266,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         described: dict = {}
-        for htmls in batches:
-            pages = [html or "" for html in htmls]
-            parts = [extract(pages[i : i + 500], trees.value, described) for i in range(0, len(pages), 500)]
-            yield pd.Series([text for part in parts for text in part], dtype=object)
+        for htmls in slices(batches):
+            yield pd.Series(extract([html or "" for html in htmls], trees.value, described), dtype=object)
 
     return pages.select("page_id", "url", extracted("html").alias("text"))

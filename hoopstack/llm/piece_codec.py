@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopstack.llm.storage import share_package
+from hoopstack.llm.storage import share_package, slices
 
 SPACE = "▁"
 MAX_WORDS = 200_000
@@ -182,7 +182,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("ids binary, decoded string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(model.value)
-        for texts in batches:
+        for texts in slices(batches):
             ids = [codec.encode(text or "") for text in texts]
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(x) for x in ids]})
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopstack.llm.storage import share_package, stored
+from hoopstack.llm.storage import share_package, slices, stored
 
 BUCKETS = 1 << 15
 SIZE = 32
@@ -205,7 +205,7 @@ def with_quality_score(docs: DataFrame, network: QualityNetwork, name: str = "sc
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.Series(shared.value.scores(texts))
 
     return docs.withColumn(name, score("text"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,13 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def slices(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The batches of a column in smaller parts, so that results take little memory at a time."""
+    for column in batches:
+        for start in range(0, max(len(column), 1), rows):
+            yield column.iloc[start : start + rows]
+
+
 def share_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session's cluster.
 

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopstack.llm.storage import share_package
+from hoopstack.llm.storage import share_package, slices
 
 KEYS = ("source", "lang", "tokenizer")
 ADDED, REMOVED = ("insert", "update_postimage"), ("delete", "update_preimage")
@@ -47,7 +47,7 @@ def with_token_counts(docs: DataFrame, ranks_path: str) -> DataFrame:
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(ranks.value)
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.Series([len(encoding.encode_ordinary(text)) if text else 0 for text in texts], dtype="int64")
 
     return docs.withColumn("n_tokens", count("text"))
