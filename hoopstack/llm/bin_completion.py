@@ -43,6 +43,15 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
+        whole, *parts = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("Ab.", "ab", "."))
+        self.plain_letters = whole == parts[0] + parts[1]
+
+    def _core(self, word: str) -> tuple[str, str]:
+        """The word without case and a closing mark, and the mark, where the tokenizer treats them apart."""
+        core, mark = (word[:-1], word[-1]) if word[-1] in ".," and len(word) > 1 else (word, "")
+        if not (self.plain_letters and core.isalpha() and core.lower().isalpha()):
+            return word, ""
+        return core.lower() if core.isascii() else core, mark
 
     @staticmethod
     def _split(text: str) -> list[str]:
@@ -51,8 +60,12 @@ class WordTokens:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words many at a time, a separator after each."""
-        for start in range(0, len(words), 5000):
-            self._learn_some(words[start : start + 5000])
+        cores = [self._core(word) for word in words]
+        new = [part for part in {part for core in cores for part in core if part} if part not in self.words]
+        for start in range(0, len(new), 5000):
+            self._learn_some(new[start : start + 5000])
+        for word, (core, mark) in zip(words, cores, strict=True):
+            self.words[word] = self.words[core] + (self.words[mark] if mark else b"")
 
     def _learn_some(self, words: list[str]) -> None:
         plain = [word for word in words if SEPARATOR not in word]
