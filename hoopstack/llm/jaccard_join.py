@@ -43,7 +43,7 @@ def ngrams(words: list[str], size: int = WORDS) -> np.ndarray:
     """Distinct 64-bit hashes of the word n-grams, sorted; a shorter text is one n-gram."""
     if not words:
         return np.zeros(0, dtype="uint64")
-    codes = pd.util.hash_array(np.array(words, dtype=object))
+    codes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
     windows = max(1, len(codes) - size + 1)
     mixed = np.zeros(windows, dtype="uint64")
     for i in range(min(size, len(codes))):
