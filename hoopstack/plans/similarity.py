@@ -4,14 +4,14 @@ Points are the distinct stints of the award dataset with their eleven model
 features, standardized per season (mean 0, population deviation 1; a
 feature with no spread is only centred).
 
-Candidates, never all pairs: for each of a few fixed random directions the
-points of a season are sorted by their projection, and each point takes the
-``width`` points on either side as candidates. Any point with another point
-in its season therefore gets a candidate. Sorted neighbours along a line
-miss many true neighbours in eleven dimensions, so the candidate graph is
-then refined by NN-descent (Dong, Charikar and Li, 2011): a neighbour's
-neighbours become candidates, and each point keeps its best few. The
-approximate search stops there.
+Candidates, never all pairs: each season is halved again and again along
+random directions until its groups are small, and each point takes the
+nearest points of its group. Several such splits make it likely that close
+points share a group in one of them, however large a season grows. The
+candidate graph is then refined by NN-descent (Dong, Charikar and Li, 2011):
+a neighbour's neighbours become candidates of both ends, each point keeps its
+best few, and rounds go on until few links change. The approximate search
+stops there.
 
 The exact search then proves its answer. Let ``r`` be a point's fifth
 smallest candidate distance. A true neighbour lies within ``r``, so its
@@ -28,6 +28,8 @@ import math
 import random
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,48 +72,69 @@ def stint_points(dataset: DataFrame) -> DataFrame:
     return pts.join(bounded_broadcast(stats), "Season").select(*KEY, z.alias("z"))
 
 
-# A season with more points than this is cut into value ranges of each
-# projection, and each range is sorted in its own task.
-RANGE_POINTS = 200_000
-_FINE_RANGES = 64
+# Points in one group of a split, and in the part of a season that one task cuts into groups.
+GROUP_POINTS = 128
+TASK_POINTS = 50_000
 
 
-def _sort_ranges(projected: DataFrame, range_points: int) -> DataFrame:
-    """``projected`` with ``_range``: a value range of ``_s`` within the season,
-    about ``range_points`` points each (one range for smaller seasons)."""
-    fractions = [i / _FINE_RANGES for i in range(1, _FINE_RANGES)]
-    cuts = projected.groupBy("Season").agg(
-        F.least(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(range_points)), F.lit(1)),
-                F.lit(_FINE_RANGES)).alias("_ranges"),
-        F.percentile_approx("_s", fractions, 1000).alias("_cuts"))
-    fine = F.size(F.filter("_cuts", lambda c: c < F.col("_s")))
-    return (projected.join(bounded_broadcast(cuts), "Season")
-            .withColumn("_range", F.floor(fine * F.col("_ranges") / F.lit(_FINE_RANGES)))
-            .drop("_cuts", "_ranges"))
+def _parts(points: DataFrame, splits: int, task_points: int) -> DataFrame:
+    """``points`` once per split, with ``_part``: a part of the season of at most about ``task_points``.
 
-
-def _candidates(points: DataFrame, dirs: list[list[float]], width: int,
-                range_points: int = RANGE_POINTS) -> DataFrame:
-    """Pairs (point, other point of its season) that are close along a direction."""
-    nb = F.struct(F.col("PlayerId").alias("n_player"), F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"))
-    # One small aggregate decides whether any season needs cutting at all.
+    Each level halves every part that is too large at the median of a random
+    direction; a small random shift parts equal points too.
+    """
+    parts = points.select("*", F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("_split"), F.lit(1).cast("long").alias("_part"))
     largest = points.groupBy("Season").count().agg(F.max("count")).first()[0] or 0
-    pairs = []
-    for u in dirs:
-        order = (Window.partitionBy("Season", "_range").orderBy("_s", "PlayerId", "TeamId")
-                 .rowsBetween(-width, width))
-        projected = points.withColumn("_s", _dot(F.col("z"), u))
-        ranged = (_sort_ranges(projected, range_points) if largest > range_points
-                  else projected.withColumn("_range", F.lit(0)))
-        pairs.append(
-            ranged
-            .withColumn("_nb", F.collect_list(nb).over(order))
-            .select(*KEY, "z", F.explode("_nb").alias("_n"))
-            .select(*KEY, "z", "_n.*")
-            .filter(~((F.col("n_player") == F.col("PlayerId")) & F.col("n_team").eqNullSafe(F.col("TeamId"))))
-        )
-    both = reduce(lambda a, b: a.unionByName(b), pairs)
-    return (both.select(*KEY, "n_player", "n_team", _distance(F.col("z"), F.col("n_z")).alias("distance"))
+    for level in range(max(0, math.ceil(math.log2(max(largest, 1) / task_points)))):
+        along = reduce(lambda a, b: F.when(F.col("_split") == b[0], _dot(F.col("z"), b[1])).otherwise(a),
+                       enumerate(directions(splits, seed=100 + level), 1), F.lit(0.0))
+        shift = F.xxhash64(*KEY, "_split", F.lit(level)) / F.lit(2.0 ** 83)
+        placed = parts.withColumn("_s", along + shift)
+        place = ["Season", "_split", "_part"]
+        middle = placed.groupBy(*place).agg(F.percentile_approx("_s", 0.5).alias("_middle"), F.count("*").alias("_size"))
+        upper = (F.col("_size") > task_points) & (F.col("_s") > F.col("_middle"))
+        halved = placed.join(middle, place).withColumn("_part", F.col("_part") * 2 + upper.cast("long"))
+        parts = materialize(halved.drop("_s", "_middle", "_size"))
+    return parts
+
+
+def _group_neighbours(z: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each point, its ``k`` nearest within its group of up to ``GROUP_POINTS``: rows, others, distances."""
+    draws = np.random.default_rng(seed)
+    groups, found = [np.arange(len(z))], []
+    while groups:
+        group = groups.pop()
+        if len(group) > GROUP_POINTS:
+            order = group[np.argsort(z[group] @ draws.normal(size=z.shape[1]), kind="stable")]
+            groups += np.array_split(order, 2)
+            continue
+        square = np.zeros((len(group), len(group)))
+        for column in z[group].T:  # summed in the order of ``_distance``, so that ties stay ties
+            gap = column[:, None] - column
+            square += gap * gap
+        np.fill_diagonal(square, np.inf)
+        nearest = np.argsort(square, axis=1, kind="stable")[:, :min(k, len(group) - 1)]
+        own = np.repeat(np.arange(len(group)), nearest.shape[1])
+        found.append((group[own], group[nearest.ravel()], np.sqrt(square[own, nearest.ravel()])))
+    rows, others, away = zip(*found, strict=True)
+    return np.concatenate(rows), np.concatenate(others), np.concatenate(away)
+
+
+def _candidates(points: DataFrame, k: int, splits: int, task_points: int = TASK_POINTS) -> DataFrame:
+    """Pairs (point, other point of its season) that are near within a group of some split."""
+
+    def near(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["PlayerId", "TeamId"], ignore_index=True)
+        rows, others, away = _group_neighbours(np.stack(part["z"]), k, int(part["_split"].iloc[0]))
+        found = part[KEY].iloc[rows].reset_index(drop=True)
+        return found.assign(n_player=part["PlayerId"].to_numpy()[others], n_team=part["TeamId"].to_numpy()[others],
+                            distance=away)
+
+    types = dict(points.dtypes)
+    schema = ", ".join([f"{c} {types[c]}" for c in KEY]
+                       + [f"n_player {types['PlayerId']}", f"n_team {types['TeamId']}", "distance double"])
+    parts = _parts(points, splits, task_points)
+    return (parts.groupBy("Season", "_split", "_part").applyInPandas(near, schema)
             .dropDuplicates([*KEY, "n_player", "n_team"]))
 
 
@@ -130,56 +153,55 @@ def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
             .filter(F.col("_rank") <= k).drop("_rank"))
 
 
-def _refine(points: DataFrame, pairs: DataFrame, k: int, rounds: int) -> DataFrame:
+def _refine(points: DataFrame, pairs: DataFrame, k: int, settled: float) -> DataFrame:
     """Neighbour-of-neighbour refinement of a candidate graph (NN-descent).
 
     Each round keeps every point's ``k`` best candidates, follows them one
-    more hop (a neighbour's neighbours become candidates, at most ``k * k``
-    per point) and measures the new pairs. Joins are on the point key, so
-    every step is a shuffle of bounded per-point lists, never all pairs.
+    more hop (at most ``k * k`` new pairs per point), measures these and offers
+    them to both of their ends. It ends when at most the share ``settled`` of
+    the links is new. Joins are on the point key, so every step is a shuffle
+    of bounded per-point lists, never all pairs.
     """
     z_other = points.select(F.col("PlayerId").alias("n_player"), "Season",
                             F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"))
     z_self = points.select(*KEY, "z")
-    best = _keep_best(pairs, k)
-    for _ in range(rounds):
-        edges = best.select(*KEY, "n_player", "n_team")
-        onward = edges.select(F.col("PlayerId").alias("_via_player"), F.col("Season").alias("_via_season"),
-                              F.col("TeamId").alias("_via_team"),
-                              F.col("n_player").alias("_to_player"), F.col("n_team").alias("_to_team"))
-        hops = (edges.join(onward, (edges["n_player"] == onward["_via_player"])
-                           & (edges["Season"] == onward["_via_season"])
-                           & (edges["n_team"] == onward["_via_team"]))
-                .select(edges["PlayerId"], edges["Season"], edges["TeamId"],
-                        F.col("_to_player").alias("n_player"), F.col("_to_team").alias("n_team"))
-                .filter(~((F.col("n_player") == F.col("PlayerId")) & (F.col("n_team") == F.col("TeamId")))))
-        fresh = (hops.join(best.select(*KEY, "n_player", "n_team"), [*KEY, "n_player", "n_team"], "left_anti")
-                 .distinct()
+    link = [*KEY, "n_player", "n_team"]
+    best = materialize(_keep_best(pairs, k).withColumn("_new", F.lit(True)))
+    while True:
+        counts = best.agg(F.count("*").alias("links"), F.count_if("_new").alias("new")).first()
+        if counts.new <= settled * counts.links:
+            return best.drop("_new")
+        onward = best.select(F.col("PlayerId").alias("n_player"), "Season", F.col("TeamId").alias("n_team"),
+                             F.col("n_player").alias("_player"), F.col("n_team").alias("_team"), F.col("_new").alias("_fresh"))
+        # Two old links were followed in the round before.
+        hops = (best.join(onward, ["n_player", "Season", "n_team"]).filter(F.col("_new") | F.col("_fresh"))
+                .select(*KEY, F.col("_player").alias("n_player"), F.col("_team").alias("n_team")))
+        back = hops.select(F.col("n_player").alias("PlayerId"), "Season", F.col("n_team").alias("TeamId"),
+                           F.col("PlayerId").alias("n_player"), F.col("TeamId").alias("n_team"))
+        fresh = (hops.unionByName(back)
+                 .filter(~((F.col("n_player") == F.col("PlayerId")) & (F.col("n_team") == F.col("TeamId"))))
+                 .distinct().join(best.select(*link), link, "left_anti")
                  .join(z_self, KEY).join(z_other, ["n_player", "Season", "n_team"])
-                 .select(*KEY, "n_player", "n_team", _distance(F.col("z"), F.col("n_z")).alias("distance")))
-        # Two rounds make a short lineage: keep each round in memory (Spark
-        # recomputes a lost block from its lineage) rather than writing it.
-        previous = best
-        best = _keep_best(best.unionByName(fresh), k).persist()
-        best.count()
-        previous.unpersist()
-    return best
-
-
-def approx_nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 5,
-                          explore: int = 10, rounds: int = 2, range_points: int = RANGE_POINTS) -> DataFrame:
-    """Up to ``k`` near stints of the same season per stint.
-
-    Candidates from sorted projections seed a neighbour graph of ``explore``
-    candidates per point, refined for ``rounds`` rounds of NN-descent.
+                 .select(*link, _distance(F.col("z"), F.col("n_z")).alias("distance"), F.lit(True).alias("_new")))
+        best = materialize(_keep_best(best.withColumn("_new", F.lit(False)).unionByName(fresh), k))
+
+
+def near_points(points: DataFrame, k: int = 5, splits: int = 4, explore: int = 10, settled: float = 0.05,
+                task_points: int = TASK_POINTS) -> DataFrame:
+    """Up to ``k`` near points of the same season per row of ``points`` (see :func:`stint_points`).
+
+    ``explore`` candidates per point are kept while the graph is refined.
     """
-    points = materialize(stint_points(dataset))
-    seeds = _candidates(points, directions(projections), width, range_points)
-    return _top(_refine(points, seeds, explore, rounds), k)
+    return _top(_refine(points, _candidates(points, explore, splits, task_points), explore, settled), k)
+
+
+def approx_nearest_stints(dataset: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` near stints of the same season per stint."""
+    return near_points(materialize(stint_points(dataset)), k)
 
 
-def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width: int = 5,
-                   explore: int = 10, rounds: int = 1, range_points: int = RANGE_POINTS) -> DataFrame:
+def nearest_stints(dataset: DataFrame, k: int = 5, splits: int = 4, explore: int = 10,
+                   settled: float = 0.05, task_points: int = TASK_POINTS) -> DataFrame:
     """The exact ``k`` nearest other stints of the same season per stint.
 
     Ties are broken by neighbour player id, then team key.
@@ -187,15 +209,14 @@ def nearest_stints(dataset: DataFrame, k: int = 5, projections: int = 4, width:
     # Points and candidates are each written once; every later branch reads
     # them instead of recomputing the award dataset.
     points = materialize(stint_points(dataset))
-    dirs = directions(projections)
-    candidates = _refine(points, _candidates(points, dirs, width, range_points), explore, rounds)
+    candidates = _refine(points, _candidates(points, explore, splits, task_points), explore, settled)
     order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
     radius = (candidates.withColumn("_r", F.row_number().over(order))
               .filter(F.col("_r") == k).select(*KEY, F.col("distance").alias("radius")))
-    s = _dot(F.col("z"), dirs[0])
+    s = _dot(F.col("z"), directions(1)[0])
     projected = points.withColumn("_s", s)
-    # A point with fewer than k candidates (possible only at the edge of a
-    # sorting range) has no radius and searches its whole season.
+    # A point with fewer than k candidates (in a season of few points) has no
+    # radius and searches its whole season.
     with_radius = projected.join(radius, KEY, "left")
     # Bucket width per season: the median search radius, so a band covers a
     # few buckets, but never so narrow that a season has more buckets than a

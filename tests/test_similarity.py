@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from hoopstack import jobs
 from hoopstack.plans import similarity as sim
@@ -39,13 +40,33 @@ def test_exact_and_approximate_neighbours(spark, odd_dir):
             assert approx.get(key)
 
 
-def test_exact_neighbours_with_small_sorting_ranges(spark, odd_dir):
-    # Tiny sorting ranges force points at range edges to fall back to a full-season search.
+def test_exact_neighbours_with_small_parts(spark, odd_dir):
+    # Small parts cut every season several times before its groups are compared.
     dataset = jobs.award_dataset_frames(spark, odd_dir)
     truth = _brute_force(sim.stint_points(dataset).collect())
     exact = {}
-    for r in sim.nearest_stints(dataset, range_points=3, rounds=0).collect():
+    for r in sim.nearest_stints(dataset, task_points=3, settled=1.0).collect():
         exact.setdefault((r.PlayerId, r.Season, r.TeamId), []).append((r.neighbor_rank, r.neighbor_player_id,
                                                                         r.neighbor_team_id))
     for key, want in truth.items():
         assert [(p, t) for _, p, t in sorted(exact.get(key, []))] == want, key
+
+
+def test_recall_holds_in_a_season_of_all_points(spark, sf_large):
+    # Every stint of every season in one: about fifty times as many points as a season has.
+    points = sim.stint_points(jobs.award_dataset_frames(spark, sf_large))
+    pooled = points.withColumn("TeamId", F.concat_ws("-", "TeamId", "Season")).withColumn("Season", F.lit(0)).checkpoint()
+    found = {}
+    for r in sim.near_points(pooled, task_points=3000).collect():
+        found.setdefault((r.PlayerId, r.TeamId), set()).add((r.neighbor_player_id, r.neighbor_team_id))
+    rows = pooled.collect()
+    z = np.array([r.z for r in rows])
+    asked = range(0, len(rows), 10)
+    hits = 0
+    for i in asked:
+        away = ((z - z[i]) ** 2).sum(1)
+        away[i] = np.inf
+        nearest = {(rows[j].PlayerId, rows[j].TeamId) for j in np.argsort(away)[:5]}
+        hits += len(nearest & found[rows[i].PlayerId, rows[i].TeamId])
+    assert len(rows) > 5000
+    assert hits >= 0.8 * 5 * len(asked)
