@@ -284,13 +284,15 @@ def stratified_sample_by_season(player_per_game: DataFrame, fraction: float = 0.
                                 seed: int = 42, min_rows: int = 50) -> DataFrame:
     """Keep each row with probability ``fraction``, reproducibly.
 
-    A row's draw is a hash of the seed and the row's values, so the same
-    input gives the same sample however it is partitioned. A season with at
+    A row's draw is a hash of the seed and the row's place in its file, so
+    repeated rows are drawn independently and the same files give the same
+    sample however they are partitioned; ``player_per_game`` must therefore be
+    read from Parquet files. A season with at
     least ``min_rows`` rows where no draw falls below ``fraction`` keeps its
     lowest draw, so every such season is represented.
     """
     cols = ["seas_id", "season", "player_id", "tm", "g"]
-    draw = (F.xxhash64(F.lit(seed), *[F.col(c) for c in player_per_game.columns])
+    draw = (F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
             .bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63)))
     drawn = player_per_game.select(*cols, draw.alias("_u"))
     kept = drawn.filter(F.col("_u") < fraction).select(*cols)

@@ -42,14 +42,37 @@ def fresh_database(spark: SparkSession, prefix: str = "hoopstack") -> str:
     return name
 
 
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(to)}")
+    if any(column.isPartition for column in spark.catalog.listColumns(to)):
+        # A rename moves the folder; register its partitions again.
+        spark.sql(f"ALTER TABLE {quote(to)} RECOVER PARTITIONS")
+
+
+def _restore(spark: SparkSession, name: str) -> None:
+    """Put back a table that a replacement, stopped between its two renames, had set aside."""
+    if table_exists(spark, name):
+        return
+    db, table = _split(name)
+    if db and not spark.catalog.databaseExists(db):
+        return
+    inside = f" IN {quote(db)}" if db else ""
+    aside = spark.sql(f"SHOW TABLES{inside} LIKE '{table.lower()}_retired_*'").filter(~F.col("isTemporary")).first()
+    if aside:
+        _rename(spark, f"{db}.{aside.tableName}" if db else aside.tableName, name)
+
+
 def overwrite_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT,
                     partition_by: Iterable[str] | None = None) -> None:
     """Create ``name`` from ``df``, or replace its rows and schema.
 
     The rows go to a staging table in the same database first; the live
-    table is only renamed away once the staging table is complete.
+    table is only renamed away once the staging table is complete. If the
+    session is stopped between the two renames, the next replacement or
+    :func:`read_table` puts the old table back.
     """
     spark = df.sparkSession
+    _restore(spark, name)
     db, table = _split(name)
     prefix = f"{db}." if db else ""
     staging = f"{prefix}{unique_name(table + '_staging')}"
@@ -59,20 +82,20 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(staging)
-    if table_exists(spark, name):
-        retired = f"{prefix}{unique_name(table + '_retired')}"
-        spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(retired)}")
-        try:
-            spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
-        except Exception:
-            spark.sql(f"ALTER TABLE {quote(retired)} RENAME TO {quote(name)}")
-            raise
-        spark.sql(f"DROP TABLE IF EXISTS {quote(retired)}")
-    else:
-        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(name)}")
-    if partition_by:
-        # A rename moves the folder; register its partitions again.
-        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+    try:
+        if table_exists(spark, name):
+            retired = f"{prefix}{unique_name(table + '_retired')}"
+            _rename(spark, name, retired)
+            try:
+                _rename(spark, staging, name)
+            except Exception:
+                _rename(spark, retired, name)
+                raise
+            spark.sql(f"DROP TABLE IF EXISTS {quote(retired)}")
+        else:
+            _rename(spark, staging, name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
 
 
 def overwrite_keep_schema(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
@@ -95,16 +118,14 @@ def overwrite_keep_schema(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -
             f"{sorted(stored_names)} of table {name}"
         )
     aligned = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in stored])
-    # Stage the new rows first so that a failure leaves the table unchanged
-    # and so that rows read from the table itself can be written back.
-    staged_path = scratch_path(spark, "stage")
-    aligned.write.parquet(staged_path)
-    spark.read.parquet(staged_path).write.insertInto(name, overwrite=True)
+    partitions = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    overwrite_table(aligned, name, fmt, partitions)
     return spark.table(name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Every stored row of table ``name``; a missing table is an error naming it."""
+    _restore(spark, name)
     return spark.table(name)
 
 

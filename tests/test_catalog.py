@@ -30,6 +30,32 @@ def test_failed_overwrite_leaves_table_unchanged(spark):
     assert [r[0] for r in spark.table(name).collect()] == [1]
 
 
+def test_table_set_aside_by_a_stopped_replacement_comes_back(spark):
+    db = catalog.fresh_database(spark)
+    name = f"{db}.t"
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    catalog.overwrite_table(rows, name, partition_by=["part"])
+    spark.sql(f"ALTER TABLE {name} RENAME TO {db}.t_retired_0a1b")  # where a stop between the renames leaves it
+    assert catalog.read_table(spark, name).count() == 4
+    spark.sql(f"ALTER TABLE {name} RENAME TO {db}.t_retired_0a1b")
+    catalog.overwrite_table(spark.range(3), name)
+    assert spark.table(name).count() == 3
+    assert [r.table_name for r in catalog.list_tables(spark, db).collect()] == ["t"]
+
+
+def test_keep_schema_failure_leaves_rows_and_partitions(spark):
+    name = f"{catalog.fresh_database(spark)}.t"
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    catalog.overwrite_table(rows, name, partition_by=["part"])
+    with pytest.raises(Exception):
+        catalog.overwrite_keep_schema(rows.withColumn("id", F.raise_error(F.lit("stopped")).cast("long")), name)
+    assert spark.table(name).count() == 4
+    # New rows may come from the table itself.
+    catalog.overwrite_keep_schema(spark.table(name).filter("id > 0"), name)
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2, 3]
+    assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["part"]
+
+
 def test_keep_schema_matches_by_name_and_keeps_types(spark):
     db = catalog.fresh_database(spark)
     name = f"{db}.players"

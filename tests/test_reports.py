@@ -102,3 +102,11 @@ def test_sample_is_reproducible_and_stratified(spark, sf_small, duck_small):
         assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
         if n >= 50:
             assert k >= 1
+
+
+def test_sample_draws_repeated_rows_independently(spark, tmp_path):
+    # One made-up row a thousand times: about a tenth of the copies stay.
+    row = spark.range(1000).selectExpr("1L AS seas_id", "2000 AS season", "7L AS player_id", "'BOS' AS tm", "5L AS g")
+    row.write.parquet(str(tmp_path / "rows"))
+    kept = rp.stratified_sample_by_season(spark.read.parquet(str(tmp_path / "rows"))).count()
+    assert 61 <= kept <= 139
