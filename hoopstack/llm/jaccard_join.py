@@ -238,8 +238,9 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, block: int = BL
             rows = [(_text_id(words), ngrams(words).tobytes()) for words in map(split_words, texts)]
             yield pd.DataFrame(rows, columns=["text_id", "grams"])
 
+    # Declared nondeterministic, or Spark would also run it on all texts, to filter them before the join.
     wanted = places.select(F.col("first_id").alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select(gram_sets("text").alias("own")).select("own.*")
+    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select(gram_sets.asNondeterministic()("text").alias("own")).select("own.*")
     work = dealt.withColumn("unit", unit).join(sets.dropDuplicates(["text_id"]), "text_id")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
