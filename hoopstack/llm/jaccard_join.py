@@ -33,6 +33,7 @@ BAND = 5
 BANDS = HASHES // BAND
 STEPS = (16, 32, 64, 128)
 BLOCK = 1024
+ID_MAP_BITS = 1 << 27
 
 
 def split_words(text: str | None) -> list[str]:
@@ -171,6 +172,21 @@ def _band_keys(values: np.ndarray) -> np.ndarray:
     return keys.view("int64")
 
 
+def _with_likely_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row of ``docs`` whose ``doc_id`` is in ``wanted``, and few others.
+
+    The ids mark bits of a map of at most ``ID_MAP_BITS`` (16 MB), small enough
+    to broadcast at any size, so that the join on the ids need not shuffle the
+    texts of all other rows. A full map only lets more rows through.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MAP_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    id_map = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.withColumn("part", part).join(F.broadcast(id_map), "part").where(marked).select(*docs.columns)
+
+
 def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK) -> DataFrame:
     """The class and the number of links of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -186,12 +202,12 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, block: int = BL
     rows = stored(_signatures(docs), "text-signatures")
     usable = F.col("doc_id").isNotNull() & (F.length("text_id") > 0)
     texts = rows.where(usable).groupBy("text_id").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("sketch", "doc_id").alias("sketch")
-    )
+        F.min("doc_id").alias("first_id"), F.min_by(F.struct("sketch", "bands"), "doc_id").alias("signed")
+    ).select("text_id", "first_id", "signed.*")
     texts = stored(texts, "distinct-texts")
 
     # In every band bucket, one text picked by hash stands for the others.
-    banded = rows.where(usable).select("text_id", F.explode("bands").alias("band")).distinct()
+    banded = texts.select("text_id", F.explode("bands").alias("band"))
     pick = F.struct(F.xxhash64("text_id", "band").alias("order"), "text_id")
     picked = banded.groupBy("band").agg(F.min(pick)["text_id"].alias("picked"), F.count("*").alias("members"))
     pairs = banded.join(picked.where(F.col("members") > 1), "band").where(F.col("text_id") != F.col("picked"))
@@ -240,7 +256,8 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, block: int = BL
 
     # Declared nondeterministic, or Spark would also run it on all texts, to filter them before the join.
     wanted = places.select(F.col("first_id").alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select(gram_sets.asNondeterministic()("text").alias("own")).select("own.*")
+    likely = _with_likely_ids(docs.select("doc_id", "text"), wanted)
+    sets = likely.join(wanted, "doc_id").select(gram_sets.asNondeterministic()("text").alias("own")).select("own.*")
     work = dealt.withColumn("unit", unit).join(sets.dropDuplicates(["text_id"]), "text_id")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
