@@ -32,8 +32,13 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the network, trained on the labels of the folder, finds good."""
-    network = quality_network.fit_quality_network(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Documents that a network finds good.
+
+    It learns from all labelled documents of the folder: hardly any bad ones
+    are left among ``docs``, which passed the rules.
+    """
+    documents, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    network = quality_network.fit_quality_network(documents, labels)
     score = _unused(docs, "score")
     return quality_network.with_quality_score(docs, network, score).where(F.col(score) >= 0.5).drop(score)
 
