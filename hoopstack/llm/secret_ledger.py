@@ -28,6 +28,18 @@ class SecretRule:
     min_length: int = 1
 
 
+KEY_LABEL = r"[A-Z ]{0,40}PRIVATE KEY-----"
+# Between the lines or words of a key: white space, also as escapes, and the signs of quoted text.
+KEY_GAP = r"""(?:[\s"',>#]|\\[nrt])"""
+# All up to the END line. Without one, header fields, then long runs of base64 and the short one that ends the last line.
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LABEL}"
+    rf"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {KEY_LABEL}"
+    rf"|(?:{KEY_GAP}*+(?:Proc-Type|DEK-Info|Comment): [^\n\\]*+)*+"
+    rf"(?:(?:{KEY_GAP}*+[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{KEY_GAP}++[A-Za-z0-9+/=]++(?:(?<==)|(?=[\x20\t]*+(?:$|[\r\n\\\"']))))?+)?+)"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -37,7 +49,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
