@@ -1,17 +1,18 @@
 """Quality rules from distribution divergence, in DataFrame functions only.
 
 Every document gets a histogram of character classes and one of common words.
-Each is compared with references for a few languages by Jensen-Shannon
-distance; a document far from every language is rejected. The references are
-medians over the corpus itself, so junk that makes up less than half of a
-language does not shift them. Very short texts have noisy histograms and are
+Each is compared with references for the languages of the corpus by
+Jensen-Shannon distance; a document far from every language is rejected. The
+common words and the references, which are medians, come from the corpus
+itself, so junk that makes up less than half of a language does not shift them. Very short texts have noisy histograms and are
 only judged above minimum lengths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,7 @@ from hoopstack.llm.storage import bound, stored
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
-# Frequent function words of each language, most frequent first.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on"),
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"),
-    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"),
-}
-VOCABULARY = tuple(sorted({word for words in COMMON_WORDS.values() for word in words}))
+COMMON_WORDS = 12
 CHAR_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "other")
 
 
@@ -42,6 +36,38 @@ class DivergenceLimits:
     min_words: int = 100
 
 
+@dataclass(frozen=True)
+class LanguageReference:
+    """Usual shares of the character classes, and of the common words and then all others."""
+
+    class_shares: list[float]
+    words: list[str]
+    word_shares: list[float]
+
+
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), WORD_GAP)
+
+
+def common_words(docs: DataFrame, min_words: int = 100) -> dict[str, list[str]]:
+    """The most widespread words of every ``lang``, at most ``COMMON_WORDS`` each.
+
+    Only words in more than half of a language's texts of ``min_words`` words
+    count, as the median share of any other is 0. What reaches the Spark driver
+    is one row per language.
+    """
+    words = docs.where(F.col("lang").isNotNull()).select("lang", _words(F.col("text")).alias("words"))
+    # No word of a longer text is empty, so the empty string counts the texts.
+    each = F.explode(F.array_append(F.array_distinct("words"), F.lit(""))).alias("word")
+    found = words.where(F.size("words") >= min_words).select("lang", each).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    spread = stored(found, "word-spread")
+    texts = spread.where(F.col("word") == "").select("lang", F.col("n").alias("texts"))
+    usual = spread.where(F.col("word") != "").join(F.broadcast(texts), "lang").where(2 * F.col("n") > F.col("texts"))
+    order = F.struct((-F.col("n")).alias("n"), F.length("word").alias("length"), "word")
+    first = F.slice(F.sort_array(F.collect_list(order)), 1, COMMON_WORDS)["word"].alias("words")
+    return {row["lang"]: row["words"] for row in usual.groupBy("lang").agg(first).collect()}
+
+
 def _repeated_words(hashes: Column) -> Column:
     """Words covered by 8-word windows that occur at least twice in the text.
 
@@ -70,13 +96,13 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bound(ordered, covered)).otherwise(0)
 
 
-def measure_texts(docs: DataFrame, *keep: str) -> DataFrame:
+def measure_texts(docs: DataFrame, *keep: str, vocabulary: Iterable[str] = ()) -> DataFrame:
     """Word, line and repetition counts and both histograms of every text.
 
     Returns the columns named in ``keep``, then ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``n_chars``,
-    ``class_counts`` (in the order of ``CHAR_CLASSES``) and ``word_counts`` (in
-    the order of ``VOCABULARY``). A null text counts as an empty one. Other
+    ``class_counts`` (in the order of ``CHAR_CLASSES``) and ``word_counts`` (a
+    map of the words of ``vocabulary`` that occur). A null text counts as an empty one. Other
     columns of ``docs`` are not read.
     """
     kept = F.struct(*keep).alias("kept")
@@ -84,7 +110,7 @@ def measure_texts(docs: DataFrame, *keep: str) -> DataFrame:
     trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
     # What remains without its lower-case letters is short in most scripts.
     rest = F.regexp_replace("text", r"\p{Ll}+", "").alias("rest")
-    words = F.split(trimmed, WORD_GAP).alias("words")
+    words = _words(F.col("text")).alias("words")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def without(pattern: str) -> Column:
@@ -102,8 +128,10 @@ def measure_texts(docs: DataFrame, *keep: str) -> DataFrame:
         return F.slice(bound(fours, lambda c: joined(c, 4)), F.lit(1), whole)
 
     def occurrences(common: Column) -> Column:
-        names = F.array(*[F.lit(w) for w in VOCABULARY])
-        return F.transform(names, lambda name: F.size(F.filter(common, lambda w: w == name)))
+        def counted(names: Column) -> Column:
+            return F.map_from_arrays(names, F.transform(names, lambda name: F.size(F.filter(common, lambda w: w == name))))
+
+        return bound(F.array_distinct(common), counted)
 
     split = docs.select(kept, text).select(
         "kept", F.length("text").alias("n_chars"), rest, words, (trimmed == "").alias("blank"),
@@ -119,7 +147,7 @@ def measure_texts(docs: DataFrame, *keep: str) -> DataFrame:
         without(r"[#*$%&|<>]+").alias("n_symbols"),
         F.length("rest").alias("n_rest"),
         bound(F.transform("words", lambda w: F.xxhash64(w)), windows).alias("hashes"),
-        bound(F.filter("words", lambda w: w.isin(*VOCABULARY)), occurrences).alias("word_counts"),
+        bound(F.filter("words", lambda w: w.isin(*vocabulary)), occurrences).alias("word_counts"),
     )
     lower = F.col("n_chars") - F.col("n_rest")
     other = F.col("n_rest") - F.col("space") - F.col("upper") - F.col("digit") - F.col("punctuation")
@@ -152,71 +180,100 @@ def _with_rest(shares: list[float | None]) -> list[float]:
     return [*values, max(0.0, 1.0 - sum(values))]
 
 
-def language_references(measured: DataFrame, min_words: int = 100) -> dict[str, tuple[list[float], list[float]]]:
-    """Median class and common-word shares of each language in ``COMMON_WORDS``.
+def language_references(
+    measured: DataFrame, common: dict[str, list[str]], min_words: int = 100
+) -> dict[str, LanguageReference]:
+    """Median class and common-word shares of every language.
 
-    ``measured`` is the result of :func:`measure_texts` with ``lang`` kept. The
-    medians come from one aggregation over all rows; what reaches the Spark
-    driver is one row per language listed. A language without rows of
-    ``min_words`` words has no reference.
+    ``measured`` is the result of :func:`measure_texts` with ``lang`` kept and
+    all words of ``common`` counted. The medians come from one aggregation over
+    all rows; what reaches the Spark driver is one row per language. A language
+    without rows of ``min_words`` words has no reference.
     """
+    lists = [part for lang, words in common.items() for part in (F.lit(lang), F.lit(words))]
+    own = F.create_map(*lists)[F.col("lang")] if lists else F.array().cast("array<string>")
     classes = [
         F.percentile_approx(F.col("class_counts")[i] / F.col("n_chars"), 0.5).alias(f"class_{i}")
         for i in range(len(CHAR_CLASSES))
     ]
     words = [
-        F.percentile_approx(F.col("word_counts")[i] / F.col("n_words"), 0.5).alias(f"word_{i}")
-        for i in range(len(VOCABULARY))
+        F.percentile_approx(F.coalesce(F.col("word_counts")[F.get("own", F.lit(i))], F.lit(0)) / F.col("n_words"), 0.5).alias(f"word_{i}")
+        for i in range(COMMON_WORDS)
     ]
-    usable = F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words) & ~base_failed()
-    rows = measured.where(usable).groupBy("lang").agg(*classes, *words).collect()
+    usable = F.col("lang").isNotNull() & (F.col("n_words") >= min_words) & ~base_failed()
+    rows = measured.where(usable).withColumn("own", own).groupBy("lang").agg(*classes, *words).collect()
     return {
-        row["lang"]: (
+        row["lang"]: LanguageReference(
             _normalized([row[f"class_{i}"] for i in range(len(CHAR_CLASSES))]),
-            _with_rest([row[f"word_{VOCABULARY.index(w)}"] for w in COMMON_WORDS[row["lang"]]]),
+            common.get(row["lang"], []),
+            _with_rest([row[f"word_{i}"] for i in range(len(common.get(row["lang"], [])))]),
         )
         for row in sorted(rows, key=lambda row: row["lang"])
     }
 
 
-def jensen_shannon(shares: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance, base 2, of two distributions over the same bins."""
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def jensen_shannon(shares: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance, base 2, of two arrays of shares of the same bins."""
+
+    def part(p: Column, q: Column) -> Column:
+        def own(share: Column) -> Column:
+            return F.when(share > 0, share * F.log2(2 * share / (p + q))).otherwise(0.0)
+
+        return own(p) + own(q)
 
-    def part(p: Column, q: float) -> Column:
-        middle = (p + q) / 2
-        own = F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
-        return own + (F.lit(q) * F.log2(F.lit(q) / middle) if q > 0 else F.lit(0.0))
+    return F.sqrt(F.greatest(_total(F.zip_with(shares, reference, part)) / 2, F.lit(0.0)))
 
-    total = reduce(lambda a, b: a + b, [part(p, q) for p, q in zip(shares, reference, strict=True)])
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
+def _wordless_distance(reference: LanguageReference) -> float:
+    """Distance of a text with none of the common words."""
+    rest = reference.word_shares[-1]
+    both = log2(2 / (1 + rest)) + (rest * log2(2 * rest / (1 + rest)) if rest else 0.0)
+    return sqrt(max(0.0, 1 - rest + both) / 2)
 
-def judge(measured: DataFrame, references: dict, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
+
+def judge(
+    measured: DataFrame, references: dict[str, LanguageReference], limits: DivergenceLimits = DivergenceLimits()
+) -> DataFrame:
     """Adds ``base_failed``, both distances to the nearest language and ``kept``.
 
-    Without references (an empty corpus, or no known language) the distances
-    are null and only the base rules decide.
+    A language whose common words are so rare that a text without them would
+    pass tells nothing by its words: no text is compared with them, and the
+    texts of that language have no word distance. Without references (an empty
+    corpus, or no known language) the distances are null and only the base
+    rules decide.
     """
     characters = F.greatest(F.col("n_chars"), F.lit(1))
     n_words = F.greatest(F.col("n_words"), F.lit(1))
-    classes = [F.col("class_counts")[i] / characters for i in range(len(CHAR_CLASSES))]
-    by_class, by_word = [], []
-    for lang, (class_reference, word_reference) in references.items():
-        words = [F.col("word_counts")[VOCABULARY.index(w)] / n_words for w in COMMON_WORDS[lang]]
-        others = F.greatest(1 - reduce(lambda a, b: a + b, words), F.lit(0.0))
-        by_class.append(jensen_shannon(classes, class_reference))
-        by_word.append(jensen_shannon([*words, others], word_reference))
-
-    def nearest(distances: list[Column]) -> Column:
-        return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    telling = {lang: r for lang, r in references.items() if _wordless_distance(r) > limits.max_word_distance}
+    class_distance = word_distance = F.lit(None).cast("double")
+    if references:
+        known = F.array(*[F.lit(r.class_shares) for r in references.values()])
+        classes = F.transform("class_counts", lambda count: count / characters)
+        class_distance = bound(classes, lambda c: F.array_min(F.transform(known, lambda r: jensen_shannon(c, r))))
+    if telling:
+        lists = F.array(*[
+            F.struct(F.lit(r.words).alias("words"), F.lit(r.word_shares).alias("shares")) for r in telling.values()
+        ])
+
+        def distance(reference: Column) -> Column:
+            shares = F.transform(reference["words"], lambda w: F.coalesce(F.col("word_counts")[w], F.lit(0)) / n_words)
+            whole = bound(shares, lambda s: F.array_append(s, F.greatest(1 - _total(s), F.lit(0.0))))
+            return jensen_shannon(whole, reference["shares"])
+
+        compared = F.col("lang").isNull() | F.col("lang").isin(*telling)
+        word_distance = F.when(compared, F.array_min(F.transform(lists, distance)))
 
     def accepted(distance: str, most: float) -> Column:
         return F.coalesce(F.col(distance) <= most, F.lit(True))
 
     return (
         measured.withColumn("base_failed", base_failed())
-        .withColumn("class_distance", nearest(by_class))
-        .withColumn("word_distance", nearest(by_word))
+        .withColumn("class_distance", class_distance)
+        .withColumn("word_distance", word_distance)
         .withColumn(
             "kept",
             ~F.col("base_failed")
@@ -226,6 +283,13 @@ def judge(measured: DataFrame, references: dict, limits: DivergenceLimits = Dive
     )
 
 
+def _judged(docs: DataFrame, keep: str, limits: DivergenceLimits) -> DataFrame:
+    common = common_words(docs)
+    vocabulary = sorted({word for words in common.values() for word in words})
+    measured = stored(measure_texts(docs, keep, "lang", vocabulary=vocabulary), "text-measures")
+    return judge(measured, language_references(measured, common), limits)
+
+
 def divergence_verdicts(docs: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
     """One verdict per row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
@@ -233,11 +297,10 @@ def divergence_verdicts(docs: DataFrame, limits: DivergenceLimits = DivergenceLi
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
     ``class_distance`` and ``word_distance``. Null and empty texts have no
     words and fail the base rules; repeated rows each get their own row;
-    further columns are ignored. ``lang`` only selects rows for the
-    references; a document is compared with every language.
+    further columns are ignored. A document is compared with every
+    language, whatever its ``lang``; see :func:`judge` for the exception.
     """
-    measured = stored(measure_texts(docs, "doc_id", "lang"), "text-measures")
-    return judge(measured, language_references(measured), limits).select(
+    return _judged(docs, "doc_id", limits).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "class_distance", "word_distance",
     )
@@ -246,5 +309,4 @@ def divergence_verdicts(docs: DataFrame, limits: DivergenceLimits = DivergenceLi
 def accepted_documents(docs: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all of their columns."""
     whole = docs.select(F.struct("*").alias("row"), "text", "lang")
-    measured = stored(measure_texts(whole, "row", "lang"), "text-measures")
-    return judge(measured, language_references(measured), limits).where("kept").select("row.*")
+    return _judged(whole, "row", limits).where("kept").select("row.*")
