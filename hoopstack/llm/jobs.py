@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopstack.llm import (
     bin_completion,
+    byte_codec,
     divergence_rules,
     jaccard_join,
     kernel_language,
@@ -115,3 +116,15 @@ def coded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def byte_coded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length and digests of every document's byte-level ids and of the bytes they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    coded = byte_codec.decode_ids(byte_codec.encode_texts(_table(spark, source_dir, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
