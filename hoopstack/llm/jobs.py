@@ -20,12 +20,15 @@ from hoopstack.llm import (
     jaccard_join,
     kernel_language,
     main_text,
+    periodic_runs,
     piece_codec,
     quality_network,
     secret_ledger,
+    token_alignment,
     token_rollup,
     vantage_search,
 )
+from hoopstack.llm.storage import stored
 from hoopstack.sources.workspace import scratch_path
 
 
@@ -128,3 +131,32 @@ def byte_coded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    pieces = _tokenizer("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", digest, "links"), "token-alignment")
+    scored = token_alignment.with_link_scores(
+        kept, token_alignment.link_counts(kept), token_alignment.piece_count(pieces)
+    )
+    n_links = (F.length("links") / 8).cast("long")  # as many as groups: each group ends with one
+    return scored.select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the most repeated one, and digests of all and of the rest."""
+    found = periodic_runs.periodic_runs(docs).withColumn("most", periodic_runs.most_repeated(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
