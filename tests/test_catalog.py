@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hoopstack import jobs
@@ -30,17 +31,87 @@ def test_failed_overwrite_leaves_table_unchanged(spark):
     assert [r[0] for r in spark.table(name).collect()] == [1]
 
 
-def test_table_set_aside_by_a_stopped_replacement_comes_back(spark):
-    db = catalog.fresh_database(spark)
-    name = f"{db}.t"
-    rows = spark.range(4).withColumn("part", F.col("id") % 2)
-    catalog.overwrite_table(rows, name, partition_by=["part"])
-    spark.sql(f"ALTER TABLE {name} RENAME TO {db}.t_retired_0a1b")  # where a stop between the renames leaves it
-    assert catalog.read_table(spark, name).count() == 4
-    spark.sql(f"ALTER TABLE {name} RENAME TO {db}.t_retired_0a1b")
-    catalog.overwrite_table(spark.range(3), name)
-    assert spark.table(name).count() == 3
-    assert [r.table_name for r in catalog.list_tables(spark, db).collect()] == ["t"]
+class Stopped(BaseException):
+    """Ends a write as a killed session would: nothing after it runs."""
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Makes the n-th statement that changes the catalog, and all later ones, fail."""
+    sql = SparkSession.sql
+
+    def arrange(step):
+        left = [step]
+
+        def watched(self, query, *args, **kwargs):
+            if query.split()[0] in ("ALTER", "DROP", "CREATE"):
+                left[0] -= 1
+                if left[0] < 0:
+                    raise Stopped
+            return sql(self, query, *args, **kwargs)
+
+        monkeypatch.setattr(SparkSession, "sql", watched)
+
+    yield arrange
+    monkeypatch.undo()
+
+
+@pytest.mark.parametrize("change", ["rows", "columns", "partitions"])
+def test_writes_stopped_at_any_step_leave_the_newest_complete_table(spark, stop_at, change):
+    name = f"{catalog.fresh_database(spark)}.t"
+
+    def write(number):
+        rows = spark.range(5).select(F.lit(number).alias("v"), (F.col("id") % 2).alias("part"))
+        if change == "columns":
+            rows = rows.withColumn(f"only_{number}", F.lit(1))
+        catalog.overwrite_table(rows, name, partition_by=["part"] if change == "partitions" else None)
+
+    stop_at(99)
+    write(0)
+    newest = number = step = 0
+    complete = False
+    while not complete:
+        for _ in range(2):  # twice in a row at the same step
+            number += 1
+            stop_at(step)
+            try:
+                write(number)
+                complete = True
+            except Stopped:
+                pass
+            stop_at(99)
+            found = [row.v for row in catalog.read_table(spark, name).collect()]
+            assert found in ([newest] * 5, [number] * 5), (step, found)
+            assert change != "rows" or spark.catalog.tableExists(name)
+            newest = found[0]
+        step += 1
+    assert newest == number
+    assert step > 2
+
+
+def test_versions_are_read_and_restored_by_number(spark, stop_at):
+    name = f"{catalog.fresh_database(spark)}.t"
+    for rows in (spark.range(3), spark.range(7), spark.range(0)):
+        catalog.overwrite_table(rows, name)
+    with pytest.raises(ValueError, match="no version 3"):
+        catalog.restore_version(spark, name, 3)
+    assert spark.table(name).count() == 0
+    for step in (0, 1):  # stopped before the table points at the old rows
+        stop_at(step)
+        with pytest.raises(Stopped):
+            catalog.restore_version(spark, name, 1)
+        assert [v.number for v in catalog.table_versions(spark, name)] == [0, 1, 2]
+        assert spark.table(name).count() == 0
+    stop_at(99)
+    catalog.restore_version(spark, name, 1)
+    assert spark.table(name).count() == 7
+    catalog.overwrite_table(spark.table(name).where("id < 5"), name)
+    versions = catalog.table_versions(spark, name)
+    assert [(v.number, v.restored_from, v.is_current) for v in versions] == [
+        (0, None, False), (1, None, False), (2, None, False), (3, 1, False), (4, None, True)]
+    assert [catalog.read_version(spark, name, n).count() for n in range(5)] == [3, 7, 0, 7, 5]
+    with pytest.raises(ValueError, match="no version 9"):
+        catalog.read_version(spark, name, 9)
 
 
 def test_keep_schema_failure_leaves_rows_and_partitions(spark):
