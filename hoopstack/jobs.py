@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopstack.plans import audits
 from hoopstack.plans import award_dataset as ad
+from hoopstack.plans import forecasts
 from hoopstack.plans import model as md
+from hoopstack.plans import profiles
 from hoopstack.plans import quality as qc
 from hoopstack.plans import reports as rp
 from hoopstack.plans import roles
@@ -494,3 +497,43 @@ def drop_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     database, _ = st.build_warehouse(RawTables(spark, source_dir))
     drop_database_tables(spark, [f"{database}.{name}" for name in wh.WAREHOUSE_TABLES])
     return list_database_tables(spark, database)
+
+
+# --------------------------------------------------------------------------
+# Forecasts, profiles and audits
+
+
+def next_season_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projected efficiency rating in season 2022 of every player rated in 2021, beside the actual one."""
+    return forecasts.next_season_projection(RawTables(spark, source_dir).player_advanced).rows
+
+
+def hall_of_fame_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Hall of Fame chance of players active in 2022 or later, learned from earlier careers."""
+    raw = RawTables(spark, source_dir)
+    return forecasts.hall_of_fame_forecast(raw.player_careers, raw.player_advanced).rows
+
+
+def player_season_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams, playing time, value and award votes of every player and season, in one row."""
+    raw = RawTables(spark, source_dir)
+    return profiles.player_season_profile(
+        raw.player_careers, raw.player_advanced, raw.player_per_game, raw.award_shares)
+
+
+def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse and check the keys and references of its stored tables."""
+    database, _ = st.build_warehouse(RawTables(spark, source_dir))
+    return audits.warehouse_integrity(spark, database)
+
+
+def award_dataset_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each stint is in the award dataset or not, and how many rows it has there."""
+    raw = RawTables(spark, source_dir)
+    team = _team_tables(spark, source_dir)
+    return audits.stint_accounts(
+        wh.build_player_season_stats(raw.player_per_game, team.lookup),
+        wh.build_advanced_stats(raw.player_advanced, team.lookup),
+        wh.build_play_by_play_stats(raw.player_play_by_play, team.lookup),
+        team.team_season_stats, team.teams,
+        wh.build_award_shares(raw.award_shares, team.lookup))

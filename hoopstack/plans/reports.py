@@ -114,14 +114,19 @@ def rookie_class_summary(player_per_game: DataFrame) -> DataFrame:
     ).withColumn("avg_games", F.col("rookie_games") / F.col("rookies"))
 
 
-def hall_of_fame_comparison(player_careers: DataFrame, player_advanced: DataFrame) -> DataFrame:
-    """Average career win shares and seasons, Hall of Fame players against the rest."""
-    players = player_careers.groupBy("player_id").agg(
+def players_with_known_hof(player_careers: DataFrame) -> DataFrame:
+    """Each player's Hall of Fame flag; players whose rows disagree on it or lack it are left out."""
+    return player_careers.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("hof").alias("_known"),
         F.countDistinct("hof").alias("_values"),
         F.max("hof").alias("hof"),
     ).filter((F.col("_rows") == F.col("_known")) & (F.col("_values") == 1)).select("player_id", "hof")
+
+
+def hall_of_fame_comparison(player_careers: DataFrame, player_advanced: DataFrame) -> DataFrame:
+    """Average career win shares and seasons, Hall of Fame players against the rest."""
+    players = players_with_known_hof(player_careers)
     stints = collapse_copies(player_advanced, {"ws": F.max("ws")})
     careers = whole_season_rows(stints, ["ws"]).groupBy("player_id").agg(
         F.sum(F.coalesce(F.col("ws"), F.lit(0.0))).alias("career_ws"),

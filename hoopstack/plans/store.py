@@ -1,21 +1,23 @@
 """Stored warehouse: build all seven tables, query them with SQL, refresh seasons.
 
 Tables live in one database (a fresh one per build unless named). Each table
-is replaced whole through a staging table and a rename, so a build that
-stops midway leaves every table either as before or fully rewritten, and a
-rerun converges to the same seven tables.
+is replaced whole in one catalog step, so a build that stops midway leaves
+every table either as before or fully rewritten, and a rerun converges to the
+same seven tables.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import warehouse as wh
-from hoopstack.sources.catalog import DEFAULT_FORMAT, fresh_database, overwrite_table, quote
+from hoopstack.sources.catalog import (DEFAULT_FORMAT, fresh_database, overwrite_table, quote, read_version,
+                                       table_versions)
 from hoopstack.sources.raw import RawTables
 from hoopstack.sources.workspace import scratch_path
 
@@ -118,6 +120,20 @@ def award_dataset_from_tables(spark: SparkSession, database: str,
     return ad.label_rows(eligible).select(*ad.DATASET_COLUMNS)
 
 
+def season_versions(spark: SparkSession, table: str) -> DataFrame:
+    """One row per version of a stored table with a ``Season``: its rows, last season and origin."""
+    rows = []
+    for version in table_versions(spark, table):
+        rows.append(read_version(spark, table, version.number).agg(
+            F.lit(version.number).cast("int").alias("version"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.max("Season").alias("last_season"),
+            F.lit(version.restored_from).cast("int").alias("restored_from"),
+            F.lit(version.is_current).alias("is_current"),
+        ))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def store_by_season(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Store ``df`` as a table partitioned by ``Season``."""
     overwrite_table(df, table, fmt, partition_by=["Season"])
@@ -155,18 +171,21 @@ def replace_seasons(batch: DataFrame, table: str) -> DataFrame:
 # Expected-result SQL (DuckDB dialect over the raw tables), used by the tests.
 
 
+# Each stored table, after the shared definitions of ``MATCHED_TEAMS_SQL``.
+TABLE_BODIES = {
+    wh.TEAMS: "SELECT * FROM teams",
+    wh.TEAM_SEASON_STATS: "SELECT * FROM team_seasons",
+    wh.PLAYERS: wh.PLAYERS_SQL,
+    wh.AWARD_SHARE: wh.AWARD_SHARES_BODY,
+    wh.ADVANCED_STATS: wh.ADVANCED_STATS_BODY,
+    wh.PLAYER_SEASON_STATS: wh.PLAYER_SEASON_STATS_BODY,
+    wh.PLAY_BY_PLAY_STATS: wh.PLAY_BY_PLAY_STATS_BODY,
+}
+
+
 def _stored_counts_sql() -> str:
-    bodies = {
-        wh.TEAMS: "SELECT * FROM teams",
-        wh.TEAM_SEASON_STATS: "SELECT * FROM team_seasons",
-        wh.PLAYERS: wh.PLAYERS_SQL,
-        wh.AWARD_SHARE: wh.AWARD_SHARES_BODY,
-        wh.ADVANCED_STATS: wh.ADVANCED_STATS_BODY,
-        wh.PLAYER_SEASON_STATS: wh.PLAYER_SEASON_STATS_BODY,
-        wh.PLAY_BY_PLAY_STATS: wh.PLAY_BY_PLAY_STATS_BODY,
-    }
     parts = [f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({body})) AS row_count"
-             for name, body in bodies.items()]
+             for name, body in TABLE_BODIES.items()]
     return "WITH " + wh.MATCHED_TEAMS_SQL + "\n" + "\nUNION ALL\n".join(parts)
 
 

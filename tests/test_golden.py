@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType
 
+from hoopstack.plans import audits
 from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import model as md
 from hoopstack.plans import warehouse as wh
@@ -143,6 +144,32 @@ def test_award_dataset_rows(raw):
     assert seven.OnCourtPlusMinusPer100Poss is None
 
 
+def test_accounts_of_every_stint(raw):
+    t = raw()
+    rows = audits.stint_accounts(
+        t["stats"], t["advanced"], t["pbp"], t["team_season_stats"], t["teams"], t["awards"]).collect()
+    # below minutes, starts, games, other league | eligible, at boundary | advanced, play-by-play, award, dataset rows
+    assert {(r.PlayerId, r.TeamId[-2:]): tuple(r[4:]) for r in rows} == {
+        (1, "41"): (0, 0, 0, 0, 1, 0, 1, 1, 2, 2),
+        (2, "42"): (0, 0, 0, 0, 1, 1, 1, 1, 0, 1),
+        (3, "42"): (0, 0, 1, 0, 0, 0, 1, 1, 0, 0),
+        (4, "41"): (0, 1, 0, 0, 0, 0, 1, 1, 0, 0),
+        (5, "41"): (1, 0, 0, 0, 0, 0, 1, 1, 0, 0),
+        (6, "41"): (0, 1, 0, 0, 0, 0, 1, 1, 0, 0),
+        (7, "41"): (0, 0, 0, 0, 1, 1, 1, 0, 1, 1),
+        (8, "43"): (0, 0, 0, 1, 0, 0, 1, 1, 0, 0),
+        (9, "41"): (0, 0, 0, 0, 1, 0, 0, 1, 0, 0),
+        (10, "41"): (0, 0, 0, 0, 1, 0, 1, 1, 0, 1),
+        (10, "42"): (0, 0, 1, 0, 0, 0, 1, 1, 0, 0),
+        (11, "41"): (0, 1, 1, 0, 0, 0, 1, 1, 0, 0),
+        (12, "41"): (0, 0, 0, 0, 1, 0, 1, 1, 1, 1),
+    }
+    doubled = raw([(2023, "NBA", "Beta Two", "BBB", False, "40", "42", "1.0", "BBB")])
+    two = audits.stint_accounts(doubled["stats"], doubled["advanced"], doubled["pbp"], doubled["team_season_stats"],
+                                doubled["teams"], doubled["awards"]).filter("PlayerId = 2").first()
+    assert two.dataset_rows == 32
+
+
 def test_split_of_the_golden_rows(raw):
     split = {(r.PlayerId, r.Award): r.split for r in md.holdout_split(raw()["dataset"]).collect()}
     assert split[(7, "dpoy")] == "train" and split[(12, "nba mvp")] == "train"
