@@ -503,6 +503,12 @@ def drop_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 # Forecasts, profiles and audits
 
 
+def forest_gain_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the award-share forest gains over the mean share, per backtested season and overall, with limits."""
+    _, scored = md.rolling_backtest(award_dataset_frames(spark, source_dir))
+    return md.gain_over_guess(scored)
+
+
 def next_season_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projected efficiency rating in season 2022 of every player rated in 2021, beside the actual one."""
     return forecasts.next_season_projection(RawTables(spark, source_dir).player_advanced).rows

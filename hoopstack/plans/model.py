@@ -221,8 +221,9 @@ def rolling_backtest(dataset: DataFrame, first_season: int = 2016, last_season:
                      settings: ForestSettings = ForestSettings()) -> tuple[DataFrame, DataFrame]:
     """Refit once per season on earlier seasons and score that season.
 
-    Returns the per-season metrics and the scored rows of every season.
-    Seasons without dataset rows are skipped.
+    Returns the per-season metrics and the scored rows of every season, with the
+    mean label that the season's model learned from as ``guess``. Seasons without
+    dataset rows are skipped.
     """
     rows = materialize(feature_vectors(dataset).filter(F.col("Season") <= last_season))
     present = sorted(r[0] for r in rows.filter(F.col("Season") >= first_season)
@@ -231,9 +232,9 @@ def rolling_backtest(dataset: DataFrame, first_season: int = 2016, last_season:
     for season in present:
         train = rows.filter(F.col("Season") < season)
         test = rows.filter(F.col("Season") == season)
-        n_train = train.count()
+        n_train, guess = train.agg(F.count(F.lit(1)), F.avg("label")).first()
         model = fit_forest(train, settings, season)
-        predictions = score_rows(model, test)
+        predictions = score_rows(model, test).withColumn("guess", F.lit(guess).cast("double"))
         scored.append(predictions)
         metrics.append(regression_metrics(predictions).select(
             F.lit(season).cast("int").alias("season"),
@@ -245,7 +246,7 @@ def rolling_backtest(dataset: DataFrame, first_season: int = 2016, last_season:
         spark = dataset.sparkSession
         empty_metrics = spark.createDataFrame(
             [], "season int, n_train bigint, n_test bigint, mae double, mse double, rmse double, r2 double")
-        return empty_metrics, rows.limit(0).withColumn("score", F.lit(None).cast("double"))
+        return empty_metrics, rows.limit(0).withColumns({name: F.lit(None).cast("double") for name in ("score", "guess")})
     union_metrics, union_scored = metrics[0], scored[0]
     for m, s in zip(metrics[1:], scored[1:]):
         union_metrics = union_metrics.unionByName(m)
@@ -253,6 +254,39 @@ def rolling_backtest(dataset: DataFrame, first_season: int = 2016, last_season:
     return union_metrics, union_scored
 
 
+def gain_over_guess(scored: DataFrame, draws: int = 20_000, seed: int = 42) -> DataFrame:
+    """How much smaller the squared error of ``score`` is than that of ``guess``.
+
+    One row per season, and one for all of them (``season`` NULL), whose ``low``
+    and ``high`` bound the middle 95% of its gain when seasons are drawn again
+    with replacement. Rows are added up once; the draws use one row per season.
+    """
+    def squared(column: str):
+        return (F.col(column) - F.col("label").cast("double")) ** 2
+
+    totals = materialize(scored.groupBy(F.col("Season").alias("season")).agg(
+        F.count(F.lit(1)).alias("n_test"), F.sum(squared("guess")).alias("guess_sum"),
+        F.sum(squared("score")).alias("model_sum")))
+
+    def errors(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.try_divide(f"{name[:5]}_sum", "n_test") for name in ("guess_mse", "model_mse")}
+                                ).withColumn("gain", F.col("guess_mse") - F.col("model_mse"))
+
+    sums = [F.sum(name).alias(name) for name in ("n_test", "guess_sum", "model_sum")]
+    seasons = totals.count()
+    numbered = totals.withColumn("place", F.row_number().over(Window.orderBy("season")) - 1)
+    drawn = totals.sparkSession.range(draws * seasons).select(
+        F.floor(F.col("id") / max(seasons, 1)).alias("draw"),
+        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(seasons, 1))).alias("place"))
+    redrawn = errors(drawn.join(F.broadcast(numbered), "place").groupBy("draw").agg(*sums))
+    low, high = (F.percentile("gain", F.lit(share)).alias(name) for name, share in (("low", 0.025), ("high", 0.975)))
+    overall = errors(totals.agg(*sums).where(F.col("n_test") > 0)).crossJoin(F.broadcast(redrawn.agg(low, high)))
+    columns = ("season", "n_test", "guess_mse", "model_mse", "gain", "low", "high")
+    missing = F.lit(None)
+    each = errors(totals).withColumns({name: missing.cast("double") for name in ("low", "high")})
+    return each.select(*columns).unionByName(overall.withColumn("season", missing.cast("int")).select(*columns))
+
+
 def winner_hits(scored: DataFrame) -> DataFrame:
     """Per season: actual top vote-getter, the model's top stint and whether they agree."""
     best_share = F.max_by(F.col("PlayerId"), F.struct(F.col("label"), -F.col("PlayerId")))

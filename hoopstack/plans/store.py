@@ -8,16 +8,19 @@ same seven tables.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import warehouse as wh
 from hoopstack.sources.catalog import (DEFAULT_FORMAT, fresh_database, overwrite_table, quote, read_version,
                                        table_versions)
+from hoopstack.sources.files import ingest_csv_checked
 from hoopstack.sources.raw import RawTables
 from hoopstack.sources.workspace import scratch_path
 
@@ -120,6 +123,26 @@ def award_dataset_from_tables(spark: SparkSession, database: str,
     return ad.label_rows(eligible).select(*ad.DATASET_COLUMNS)
 
 
+def ingest_raw_files(spark: SparkSession, files: Mapping[str, str], schemas: Mapping[str, StructType]) -> DataFrame:
+    """Load each named CSV file by its declared types and count what became of its records.
+
+    Good and damaged records are stored in the work folder (see
+    :func:`hoopstack.sources.files.ingest_csv_checked`). Returns ``table_name``,
+    ``outcome`` (``good``, or why records were set aside) and ``records``, with
+    four rows for each file.
+    """
+    outcomes = ("good", "short", "long", "type")
+    counts = []
+    for name, path in files.items():
+        loaded = ingest_csv_checked(spark, path, schemas[name], scratch_path(spark, f"ingested-{name}"))
+        each = loaded.good.select(F.lit("good").alias("reason")).unionByName(loaded.rejects.select("reason"))
+        counts.append(each.groupBy("reason").count().select(F.lit(name).alias("table_name"), "reason", "count"))
+    listed = spark.createDataFrame([(name, outcome) for name in files for outcome in outcomes], "table_name string, outcome string")
+    found = reduce(DataFrame.unionByName, counts).withColumnRenamed("reason", "outcome")
+    return F.broadcast(listed).join(found, ["table_name", "outcome"], "left").select(
+        "table_name", "outcome", F.coalesce("count", F.lit(0)).alias("records"))
+
+
 def season_versions(spark: SparkSession, table: str) -> DataFrame:
     """One row per version of a stored table with a ``Season``: its rows, last season and origin."""
     rows = []

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # CSV dialect of the raw statistics files: comma-separated, a header line,
 # empty field for NULL, double quotes around values holding a comma or quote,
@@ -55,6 +56,42 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+@dataclass(frozen=True)
+class CheckedRecords:
+    """A CSV file's records: ``good`` ones with their types, ``rejects`` with ``reason`` and ``record``."""
+
+    good: DataFrame
+    rejects: DataFrame
+
+
+def ingest_csv_checked(spark: SparkSession, path: str, schema: StructType, folder: str) -> CheckedRecords:
+    """Store a headered CSV file by declared types in the new ``folder``, and damaged records beside it.
+
+    A record is good if it has a field for every column and each field that is
+    not empty reads as its column's type. The others keep their text, with the
+    reason ``short`` (fields are missing), ``long`` (there are more) or ``type``.
+    Quoted values may span lines, so one task reads a whole file; a table of many
+    files is read in parallel. The file is parsed once, into one partition of the
+    folder for good records and one for each reason.
+    """
+    record = "_damaged_record"
+    parsed = (
+        spark.read.options(**CSV_OPTIONS).options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=record)
+        .schema(StructType([*schema, StructField(record, StringType())])).csv(path)
+    )
+    unquoted = F.regexp_replace(record, r'"(?:[^"]++|"")*+"', "")
+    fields = _count(unquoted, ",") + 1
+    wanted = len(parsed.columns) - 1
+    outcome = (
+        F.when(F.col(record).isNull(), "good").when(fields < wanted, "short").when(fields > wanted, "long").otherwise("type"))
+    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    stored = spark.read.schema(StructType([*parsed.schema, StructField("outcome", StringType())])).parquet(folder)
+    is_good = F.col("outcome") == "good"
+    return CheckedRecords(
+        stored.where(is_good).drop(record, "outcome"),
+        stored.where(~is_good).select(F.col("outcome").alias("reason"), F.col(record).alias("record")))
+
+
 def read_json_records(spark: SparkSession, path: str, multi_line: bool = False,
                       schema: StructType | str | None = None) -> DataFrame:
     """JSON records from a file or folder: one object per line, or with

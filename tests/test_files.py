@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql.types import StructType
+
 from hoopstack.sources import files
 
 
@@ -75,3 +77,19 @@ def test_person_with_very_long_strings_and_repeated_fields(spark):
     df = files.parse_person_records(spark.createDataFrame(rows, "record_id long, payload string"))
     got = {row["record_id"]: (row["name"], row["age"], row["corrupt"]) for row in df.collect()}
     assert got == {1: (long_name, 3, False), 2: (None, None, True)}
+
+
+def test_checked_ingest_keeps_good_records_and_the_text_of_others(spark, tmp_path):
+    good = ['1,"a, ""b""\nsecond line",2.5,true', "2,,,", '3," x ",-1e3,false', "3,y,0,false"]
+    bad = {"x4,a,1.0,true": "type", "5,a,1.0": "short", '6,"a,\nb",1.0,true,more': "long", "7,a,one,true": "type",
+           '8,"q, ""r""",1.0,maybe': "type"}
+    path = tmp_path / "file.csv"
+    lines = [line for pair in zip(bad, good + good[:1]) for line in pair]  # one good record comes twice
+    path.write_text("\n".join(["id,name,size,flag", *lines]) + "\n")
+    schema = StructType.fromDDL("id int, name string, size double, flag boolean")
+    found = files.ingest_csv_checked(spark, str(path), schema, str(tmp_path / "stored"))
+    first = (1, 'a, "b"\nsecond line', 2.5, True)
+    assert found.good.schema == schema
+    assert sorted(map(tuple, found.good.collect()), key=str) == sorted(
+        [first, first, (2, None, None, None), (3, " x ", -1000.0, False), (3, "y", 0.0, False)], key=str)
+    assert {row.record: row.reason for row in found.rejects.collect()} == bad

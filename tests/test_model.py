@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -105,3 +106,28 @@ def test_saved_model_scores_identically(spark, sf_tiny, tmp_path):
     assert out["max_abs_diff"] == 0.0 and out["n_scored"] == result.n_test
     with pytest.raises(Exception):
         result.model.write().save(str(tmp_path / "model"))
+
+
+def test_gain_limits_agree_with_plain_resampling(spark):
+    rng = random.Random(8)
+    rows = [(season, rng.random(), rng.random(), 0.5) for season in range(2016, 2026) for _ in range(season - 2010)]
+    scored = spark.createDataFrame(rows, "Season int, label double, score double, guess double")
+    found = {row.season: row for row in md.gain_over_guess(scored).collect()}
+    assert len(found) == 11
+    sums = {}
+    for season, label, score, guess in rows:
+        n, total = sums.get(season, (0, 0.0))
+        sums[season] = n + 1, total + (guess - label) ** 2 - (score - label) ** 2
+    for season, (n, total) in sums.items():
+        assert (found[season].n_test, found[season].low) == (n, None)
+        assert found[season].gain == pytest.approx(total / n)
+    gains = []
+    for _ in range(20_000):
+        drawn = rng.choices(list(sums.values()), k=len(sums))
+        gains.append(sum(total for _, total in drawn) / sum(n for n, _ in drawn))
+    gains.sort()
+    low, high = gains[500], gains[19_499]
+    assert found[None].gain == pytest.approx(sum(t for _, t in sums.values()) / len(rows))
+    assert found[None].low == pytest.approx(low, abs=(high - low) / 20)
+    assert found[None].high == pytest.approx(high, abs=(high - low) / 20)
+    assert md.gain_over_guess(scored.limit(0)).collect() == []
