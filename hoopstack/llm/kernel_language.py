@@ -9,7 +9,6 @@ texts is two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,14 +20,12 @@ from pyspark.sql import functions as F
 from hoopstack.llm.storage import share_package, slices, stored
 
 SPACE_BITS = 14
-LANDMARKS = 128
+LANDMARKS = 128  # and one for each language, where there are more
 DOCUMENTS_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 64
 TRAINING_TASKS = 8
 RIDGE = 1e-3
 BATCH = 256
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: list[str]) -> np.ndarray:
@@ -62,7 +59,7 @@ class LanguageKernel:
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """The best language of each text and its regression value, cut to 0 to 1."""
         names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        written = [i for i, text in enumerate(texts) if text and LETTER.search(text)] if self.languages else []
+        written = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))] if self.languages else []
         for start in range(0, len(written), BATCH):
             rows = written[start : start + BATCH]
             values = self.features([texts.iloc[i] for i in rows]) @ self.weights
@@ -81,15 +78,14 @@ def fit_language_kernel(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGU
     """A classifier of ``docs.lang`` from about ``per_language`` texts of each language.
 
     Rows that are held out, lack an id or a language, or have no letter are not learned
-    from. The sample is drawn by hash and evenly over languages, of which the
-    ``MAX_LANGUAGES`` most frequent are learned. Without any, the classifier
-    knows no language.
+    from. The sample is drawn by hash and evenly over languages, all of which are
+    learned. Without any, the classifier knows no language.
     """
     spark = docs.sparkSession
     share_package(spark)
     usable = F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))
     known = docs.select("doc_id", "text", "lang").where(usable)
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in counts)
     if not languages:
         return LanguageKernel([], np.zeros((0, 1 << SPACE_BITS)), np.zeros((0, 0)))

@@ -9,6 +9,7 @@ the likeliest set of elements in which no kept element has a dropped ancestor.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from hoopstack.llm.page_layouts import DROP, KEEP, layouts
 from hoopstack.llm.storage import share_package, slices
 
+# Where markup begins: a tag, a comment or a declaration.
+MARKUP = re.compile(r"<(?=/?[a-zA-Z]|[!?])")
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""",
     re.DOTALL,
@@ -31,6 +34,8 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base col embed hr link meta param source track".split())
 WITHOUT_TEXT = frozenset("script style title textarea noscript template iframe svg select button object".split())
+# A slash that closes an element at once: not the end of an unquoted value. HTML's own elements ignore it.
+CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
 # Elements that end an open element of these kinds when they start.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 TAGS = (
@@ -65,6 +70,7 @@ class Page:
 def read_page(html: str) -> Page:
     """The elements and text blocks of a page, with unclosed elements closed as browsers do."""
     page, open_elements, text = Page(), [0], []
+    open_tags: Counter[str] = Counter()
     at, in_link = 0, False
 
     def add(part: str) -> None:
@@ -74,6 +80,10 @@ def read_page(html: str) -> Page:
             if in_link:
                 page.links[open_elements[-1]] += len(part)
 
+    def close_from(place: int) -> None:
+        open_tags.subtract(page.tags[element] for element in open_elements[place:])
+        del open_elements[place:]
+
     def finish_block() -> None:
         if text:
             block = " ".join("".join(text).split())
@@ -81,8 +91,12 @@ def read_page(html: str) -> Page:
             if block:
                 page.blocks.append((open_elements[-1], block))
 
-    while match := TOKEN.search(html, at):
-        add(html[at : match.start()])
+    while start := MARKUP.search(html, at):
+        add(html[at : start.start()])
+        match = TOKEN.match(html, start.start())
+        if not match:  # never closed, so the rest of the page is part of it
+            at = len(html)
+            break
         at = match.end()
         if not match["tag"]:
             continue
@@ -94,29 +108,31 @@ def read_page(html: str) -> Page:
             text.append(" ")
             continue
         if tag in WITHOUT_TEXT:
-            if not match["end"] and not match["attributes"].endswith("/"):
+            if not match["end"] and not (tag == "svg" and CLOSED.search(match["attributes"])):
                 end = re.compile(f"</{re.escape(tag)}", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
             continue
         finish_block()
         in_link = False
         if match["end"]:
-            for place in range(len(open_elements) - 1, 0, -1):
-                if page.tags[open_elements[place]] == tag:
-                    del open_elements[place:]
-                    break
+            if open_tags[tag] > 0:
+                place = len(open_elements) - 1
+                while page.tags[open_elements[place]] != tag:
+                    place -= 1
+                close_from(place)
             continue
         if tag in EMPTY:
             continue
         if page.tags[open_elements[-1]] == "p":
-            open_elements.pop()
+            close_from(-1)
         while page.tags[open_elements[-1]] in ENDS.get(tag, ()):
-            open_elements.pop()
+            close_from(-1)
         page.tags.append(tag)
         page.parents.append(open_elements[-1])
         page.attributes.append(match["attributes"])
         page.links.append(0)
         open_elements.append(len(page.tags) - 1)
+        open_tags[tag] += 1
     add(html[at:])
     finish_block()
     return page
@@ -129,7 +145,7 @@ def _described(tag: str, attributes: str) -> list[float]:
 
 
 def page_features(page: Page, described: dict[tuple[str, str], list[float]]) -> np.ndarray:
-    """One row per element: tag and attribute words of it and its parent, then measures.
+    """One row per element: tag and attribute words of it, its parent and all elements around it, then measures.
 
     The measures are depth, text length, link share, text per element below,
     children, place among siblings, and share of the siblings' and the page's text.
@@ -164,7 +180,10 @@ def page_features(page: Page, described: dict[tuple[str, str], list[float]]) ->
         np.minimum(depth, 20), np.log1p(text), links / np.maximum(text, 1), np.log1p(text / below), np.log1p(children),
         place / siblings, text / np.maximum(text[above], 1), text / max(text[0], 1),
     ])
-    return np.hstack([kinds, kinds[above], measures])
+    around = np.zeros_like(kinds)
+    for i in range(1, count):
+        np.maximum(kinds[parents[i]], around[parents[i]], out=around[i])
+    return np.hstack([kinds, kinds[above], around, measures])
 
 
 @dataclass

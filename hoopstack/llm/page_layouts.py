@@ -31,6 +31,7 @@ WITHIN = (
     ("aside", "", "long"), ("div", 'class="ad"', "long"), ("div", 'class="share"', "links"), ("form", 'class="subscribe"', "short"),
     ("div", 'class="related-posts"', "links"), ("div", 'class="advert"', "short"), ("section", 'class="comments"', "thread"),
     ("nav", "", "links"), ("footer", "", "short"), ("div", 'class="notice"', "long"), ("header", 'class="site-header"', "short"),
+    ("p", 'class="ad"', "long"), ("p", 'class="advertisement"', "short"), ("p", 'class="sponsored"', "long"),
 )
 
 
@@ -49,7 +50,7 @@ def _rest(draw: random.Random, part: tuple[str, str, str]) -> str:
         inner = "".join(
             f'<div class="comment" {mark}><p {mark}>{_words(draw, 3, 90)}</p></div>' for _ in range(draw.randint(1, 6))
         )
-    elif draw.random() < 0.5:
+    elif tag == "p" or draw.random() < 0.5:
         inner = _words(draw, 2, 60 if kind == "long" else 8)
     else:
         inner = "".join(f"<p {mark}>{_words(draw, 2, 60 if kind == 'long' else 8)}</p>" for _ in range(draw.randint(1, 3)))
@@ -69,7 +70,8 @@ def _article(draw: random.Random) -> str:
         elif kind < 0.86:
             parts.append(f"<h2 {mark}>{_words(draw, 1, 8)}</h2>")
         elif kind < 0.92:
-            items = "".join(f"<li {mark}>{_words(draw, 1, 25)}</li>" for _ in range(draw.randint(1, 6)))
+            link = '<a href="/z">{}</a>' if draw.random() < 0.5 else "{}"
+            items = "".join(f"<li {mark}>{link.format(_words(draw, 1, 25))}</li>" for _ in range(draw.randint(1, 6)))
             parts.append(f"<ul {mark}>{items}</ul>")
         elif kind < 0.96:
             parts.append(f"<blockquote {mark}>{_words(draw, 4, 50)}</blockquote>")
