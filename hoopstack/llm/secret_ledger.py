@@ -125,8 +125,11 @@ def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[SecretRule,
         .select(F.col("blob_id").alias("secret_blob"), F.col("spans").alias("secret_spans"))
     )
     names = [name for name in versions.columns if name != "secret_spans"]
-    placed = versions.select(*names).join(found, F.sha2(text, 256) == F.col("secret_blob"), "left")
-    return placed.select(*names, F.coalesce("secret_spans", F.array().cast(SPANS)).alias("secret_spans"))
+    placed = versions.select(*names).alias("version").join(
+        found.alias("found"), F.sha2(text, 256) == F.col("found.secret_blob"), "left"
+    )
+    spans = F.coalesce("found.secret_spans", F.array().cast(SPANS)).alias("secret_spans")
+    return placed.select("version.*", spans)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
