@@ -44,17 +44,18 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the least id.
+    """One document of each class of near duplicates.
 
-    Rows that share an id are one document, of which the least text stays; rows
-    without an id all stay.
+    A document is an id with a text: different texts under one id are
+    different documents, and a row that repeats both is the same one, of which
+    the least row stays.
     """
-    found = jaccard_join.similar_texts(docs)
-    first = found.where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    least = F.min(F.struct("text", *others)).alias("row")
-    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(least).select("doc_id", "row.*")
-    return kept.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    key = _unused(docs, "document")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    found = jaccard_join.similar_texts(keyed.select(F.col(key).alias("doc_id"), "text"))
+    first = found.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias(key)).distinct()
+    least = F.min(F.struct(*docs.columns)).alias("row")
+    return keyed.join(first, key, "left_semi").groupBy(key, "doc_id").agg(least).select("row.*")
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
