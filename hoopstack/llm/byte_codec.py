@@ -97,13 +97,21 @@ class ByteCodec:
         self.surface = {
             i: bytes([byte_of[character] for character in name]) for name, i in self.tokenizer.get_vocab().items()
         }
+        self.sizes = np.zeros(max(self.surface, default=-1) + 1, dtype=np.int64)
+        for i, raw in self.surface.items():
+            self.sizes[i] = len(raw)
 
     def _encode_some(self, parts: list[tuple[int, int, str]], ids: list[list], starts: list[list]) -> None:
-        coded = self.tokenizer.encode_batch([part for _, _, part in parts], add_special_tokens=False)
-        for (row, start, _), part in zip(parts, coded, strict=True):
-            ids[row].append(np.array(part.ids, dtype="<u4").tobytes())
-            begins = np.array(part.offsets, dtype="<u4").reshape(-1, 2)[:, 0]
-            starts[row].append((begins + np.uint32(start)).astype("<u4").tobytes())
+        coded = self.tokenizer.encode_batch_fast([part for _, _, part in parts], add_special_tokens=False)
+        for (row, start, text), part in zip(parts, coded, strict=True):
+            found = np.array(part.ids, dtype="<u4")
+            ids[row].append(found.tobytes())
+            ends = self.sizes[found].cumsum()
+            begins = np.append(0, ends[:-1])[: len(ends)]
+            if not text.isascii():  # from bytes to characters: all but the first byte of each continue one
+                raw = np.frombuffer(text.encode(), dtype=np.uint8)
+                begins = (((raw & 0xC0) != 0x80).cumsum() - 1)[begins]
+            starts[row].append((begins + start).astype("<u4").tobytes())
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Ids of each text, and the character of the text in which each id begins."""
