@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ from hoopstack.llm.storage import share_package, slices, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 50_000
-MAX_WORDS = 200_000
+MAX_WORDS = 400_000
+COMMON_WORDS = 150_000
 SEPARATOR = "\x01"
 END_ID = 0
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -48,6 +50,8 @@ class WordTokens:
 
     def _core(self, word: str) -> tuple[str, str]:
         """The word without case and a closing mark, and the mark, where the tokenizer treats them apart."""
+        if self.plain_letters and word.isalpha() and word.isascii():
+            return word.lower(), ""
         core, mark = (word[:-1], word[-1]) if word[-1] in ".," and len(word) > 1 else (word, "")
         if not (self.plain_letters and core.isalpha() and core.lower().isalpha()):
             return word, ""
@@ -85,12 +89,13 @@ class WordTokens:
         """Little-endian 32-bit ids of each text."""
         for start in range(0, len(texts), 100):
             split = [self._split(text) for text in texts[start : start + 100]]
-            new = {word for words in split for word in words}
+            new = set().union(*split)
             if len(self.words) + len(new) > MAX_WORDS:
-                self.words.clear()
-            self._learn([word for word in new if word not in self.words])
+                # Common words are met, and so remembered, before rare ones.
+                self.words = dict(islice(self.words.items(), COMMON_WORDS))
+            self._learn(list(new - self.words.keys()))
             for words in split:
-                yield b"".join([self.words[word] for word in words])
+                yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
