@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopstack.plans import audits
 from hoopstack.plans import award_dataset as ad
-from hoopstack.plans import forecasts
+from hoopstack.plans import award_models, drift, forecasts
 from hoopstack.plans import model as md
 from hoopstack.plans import profiles
 from hoopstack.plans import quality as qc
@@ -460,7 +460,7 @@ def running_season_counts_stream(spark: SparkSession, source_dir: str) -> DataFr
 
 def upsert_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current per-game row per stint id, merged from arriving batches."""
-    store = sj.upsert_stream(_stream(spark, source_dir, PLAYER_PER_GAME),
+    store = sj.upsert_stream(_stream(spark, source_dir, PLAYER_PER_GAME), f"{fresh_database(spark)}.current_stints",
                              sj.StreamPaths.fresh(spark, "upsert"))
     return store.select("seas_id", "season", "player_id", "tm", "g", "gs", "pts_per_game")
 
@@ -543,3 +543,28 @@ def award_dataset_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.build_play_by_play_stats(raw.player_play_by_play, team.lookup),
         team.team_season_stats, team.teams,
         wh.build_award_shares(raw.award_shares, team.lookup))
+
+
+def award_model_by_award(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A vote-share forest for each major award and its error on season 2022."""
+    raw = RawTables(spark, source_dir)
+    team = _team_tables(spark, source_dir)
+    stints = ad.measured_stints(
+        wh.build_player_season_stats(raw.player_per_game, team.lookup),
+        wh.build_advanced_stats(raw.player_advanced, team.lookup),
+        wh.build_play_by_play_stats(raw.player_play_by_play, team.lookup),
+        team.team_season_stats, team.teams, award_models.ANY_ROLE)
+    votes = wh.build_award_shares(raw.award_shares, team.lookup)
+    return award_models.award_models(stints, votes, award_models.rookie_seasons(raw.player_per_game)).report
+
+
+def team_wins_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's share of wins in season 2022, forecast from earlier records and its roster's past."""
+    team = _team_tables(spark, source_dir)
+    advanced = RawTables(spark, source_dir).player_advanced
+    return forecasts.team_wins_forecast(team.team_season_stats, advanced, team.lookup).rows
+
+
+def feature_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the model features of season 2022 differ from those of the training seasons."""
+    return drift.feature_drift(award_dataset_frames(spark, source_dir))

@@ -92,7 +92,7 @@ def stint_accounts(player_season_stats: DataFrame, advanced_stats: DataFrame, pl
 
     ``candidate_rows`` pairs the stint's per-game rows with the team rows that the
     dataset joins to them. The next four columns count the pairs that fail each
-    rule (NULL fails; a pair may fail several) and ``at_boundary`` the eligible
+    rule (NULL fails; a pair may fail several; limits of None are met by all) and ``at_boundary`` the eligible
     ones with a measure exactly at its threshold. ``dataset_rows`` is the size of
     the join, worked out from the numbers of rows on each side.
     """
@@ -104,7 +104,9 @@ def stint_accounts(player_season_stats: DataFrame, advanced_stats: DataFrame, pl
         ("below_starts", ratio("GamesStarted", "GamesPlayed"), rules.min_start_ratio),
         ("below_games", ratio("GamesPlayed", "TeamGamesPlayed"), rules.min_games_ratio),
     )
-    passed = {name: F.coalesce(measure >= F.lit(least), F.lit(False)) for name, measure, least in measures}
+    measures = [measure for measure in measures if measure[2] is not None]
+    passed = {name: F.lit(True) for name in ("below_minutes", "below_starts", "below_games")}
+    passed |= {name: F.coalesce(measure >= F.lit(least), F.lit(False)) for name, measure, least in measures}
     passed["other_league"] = F.coalesce(F.col("League") == rules.league, F.lit(False))
     eligible = reduce(lambda a, b: a & b, passed.values())
     at_threshold = reduce(lambda a, b: a | b, [measure == F.lit(least) for _, measure, least in measures])

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopstack.functions import ratio, rounded_ratio
@@ -34,12 +34,31 @@ LABEL_AWARD = "nba mvp"
 
 @dataclass(frozen=True)
 class Eligibility:
-    """Who counts as a candidate: a regular starter with real minutes."""
+    """Who counts as a candidate: by default a regular starter with real minutes.
 
-    min_minutes_per_game: float = 20.0
-    min_start_ratio: float = 0.5
+    A limit of None is not applied. ``below_start_ratio`` picks reserves: those
+    who started less than this share of their games.
+    """
+
+    min_minutes_per_game: float | None = 20.0
+    min_start_ratio: float | None = 0.5
     min_games_ratio: float = 0.5
     league: str = "NBA"
+    below_start_ratio: float | None = None
+
+    def role(self) -> Column:
+        """The conditions on minutes and starts alone."""
+        starts = ratio("GamesStarted", "GamesPlayed")
+        limits = (
+            (self.min_minutes_per_game, F.col("MinutesPerGame").__ge__),
+            (self.min_start_ratio, starts.__ge__),
+            (self.below_start_ratio, starts.__lt__),
+        )
+        met = F.lit(True)
+        for limit, compare in limits:
+            if limit is not None:
+                met = met & compare(F.lit(limit))
+        return met
 
 
 ADVANCED_COLUMNS = [out for _, out, _ in ADVANCED_SPEC.columns]
@@ -76,8 +95,7 @@ def eligible_stints(player_season_stats: DataFrame, context: DataFrame,
         *STINT_KEY, "PointsPerGame", "GamesPlayed", "GamesStarted", "MinutesPerGame")
     joined = stats.join(bounded_broadcast(context), ["TeamId", "Season"], "inner")
     return joined.filter(
-        (F.col("MinutesPerGame") >= F.lit(rules.min_minutes_per_game))
-        & (ratio("GamesStarted", "GamesPlayed") >= F.lit(rules.min_start_ratio))
+        rules.role()
         & (ratio("GamesPlayed", "TeamGamesPlayed") >= F.lit(rules.min_games_ratio))
         & (F.col("League") == F.lit(rules.league))
     )
@@ -92,36 +110,51 @@ def label_rows(df: DataFrame, label_award: str = LABEL_AWARD) -> DataFrame:
     })
 
 
-def build_award_dataset(
+def measured_stints(
     player_season_stats: DataFrame,
     advanced_stats: DataFrame,
     play_by_play_stats: DataFrame,
     team_season_stats: DataFrame,
     teams: DataFrame,
-    award_shares: DataFrame,
-    *,
     rules: Eligibility = Eligibility(),
-    label_award: str = LABEL_AWARD,
-    target_award_only: bool = False,
 ) -> DataFrame:
-    """The 38-column labelled dataset of eligible stints.
-
-    With ``target_award_only`` award votes are limited to ``label_award``
-    before the join, so other awards add no rows.
-    """
+    """Eligible stints with all their measures, before any award votes."""
     key = list(STINT_KEY)
     base = eligible_stints(player_season_stats, team_context(team_season_stats, teams), rules)
     pbp = play_by_play_stats.select(
         *key, "OnCourtPlusMinusPer100Poss", "NetPlusMinutPer100Poss", "PointsGeneratedByAssitsPerGame")
-    votes = award_shares.select(*key, "Share", "Award", "WonAward")
+    return base.join(advanced_stats, key, "inner").join(pbp, key, "left")
+
+
+def with_votes(stints: DataFrame, award_shares: DataFrame, label_award: str = LABEL_AWARD,
+               target_award_only: bool = False) -> DataFrame:
+    """Measured stints with their award votes: the 38 columns of the dataset.
+
+    With ``target_award_only`` award votes are limited to ``label_award``
+    before the join, so other awards add no rows.
+    """
+    votes = award_shares.select(*STINT_KEY, "Share", "Award", "WonAward")
     if target_award_only:
         votes = votes.filter(F.col("Award") == F.lit(label_award))
-    joined = (
-        base.join(advanced_stats, key, "inner")
-        .join(pbp, key, "left")
-        .join(votes, key, "left")
-    )
-    return label_rows(joined, label_award).select(*DATASET_COLUMNS)
+    return label_rows(stints.join(votes, list(STINT_KEY), "left"), label_award).select(*DATASET_COLUMNS)
+
+
+def build_award_dataset(
+    player_season_stats: DataFrame,
+    advanced_stats: DataFrame,
+    play_by_play_stats: DataFrame,
+    team_season_stats: DataFrame,
+    teams: DataFrame,
+    award_shares: DataFrame,
+    *,
+    rules: Eligibility = Eligibility(),
+    label_award: str = LABEL_AWARD,
+    target_award_only: bool = False,
+) -> DataFrame:
+    """The 38-column labelled dataset of eligible stints."""
+    stints = measured_stints(
+        player_season_stats, advanced_stats, play_by_play_stats, team_season_stats, teams, rules)
+    return with_votes(stints, award_shares, label_award, target_award_only)
 
 
 # --------------------------------------------------------------------------

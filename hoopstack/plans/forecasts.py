@@ -1,4 +1,4 @@
-"""Forecasts from players' earlier seasons: next season's rating, and the Hall of Fame.
+"""Forecasts from earlier seasons: players' ratings, the Hall of Fame and teams' wins.
 
 A forecast never sees what it forecasts: models learn only from seasons before
 the target, or from players whose careers were over by then, and choices
@@ -14,10 +14,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopstack.functions import parse_decimal
+from hoopstack.operators.cleaning import MULTI_TEAM
+from hoopstack.operators.joins import bounded_broadcast
 from hoopstack.operators.stints import collapse_copies, whole_season_rows
 from hoopstack.plans.model import materialize
 from hoopstack.plans.reports import players_with_known_hof
@@ -28,6 +30,7 @@ TARGET_SEASON = 2022
 STEADY_MINUTES = 500.0
 
 RATING_INPUTS = ("per", "steady_per", "before", "two_before", "minutes", "experience", "experience_squared")
+WINS_INPUTS = ("known_rate", "rate_before", "roster_value", "is_new")
 CAREER_INPUTS = ("log_ws", "career_seasons", "best_ws", "three_best", "ws_per_season")
 
 
@@ -148,3 +151,70 @@ def hall_of_fame_forecast(player_careers: DataFrame, player_advanced: DataFrame,
         model = Pipeline(stages=[assembler, learner]).fit(ended.withColumn("label", F.col("hof").cast("double")))
         scored = model.transform(listed).withColumn("chance", vector_to_array("chances")[1])
     return Forecast(model, scored.select("player_id", "career_seasons", "career_ws", "hof", "chance"))
+
+
+# --------------------------------------------------------------------------
+# Team wins
+
+
+def win_rates(team_season_stats: DataFrame) -> DataFrame:
+    """The largest share of wins per team and season; NULL without wins or games."""
+    return team_season_stats.groupBy("TeamId", F.col("Season").alias("season")).agg(
+        F.max(F.try_divide(F.col("Wins").cast("double"), "GamesPlayed")).alias("win_rate"))
+
+
+def roster_values(player_advanced: DataFrame, lookup: DataFrame, seasons: int = 3) -> DataFrame:
+    """The mean worth of each team's players, by what they did in the ``seasons`` before.
+
+    A player is worth the mean win shares of those seasons, over all teams; players
+    without any are left out of the mean. The season itself only tells who played where.
+    """
+    is_total = F.col("tm") == MULTI_TEAM
+    stints = collapse_copies(player_advanced, {"ws": F.max(F.nanvl("ws", F.lit(None)))})
+    yearly = stints.groupBy("player_id", "season").agg(
+        F.coalesce(F.max(F.when(is_total, F.col("ws"))), F.sum(F.when(~is_total, F.col("ws")))).alias("ws"),
+        F.collect_set(F.when(~is_total, F.col("tm"))).alias("teams"))
+    earlier = Window.partitionBy("player_id").orderBy("season").rangeBetween(-seasons, -1)
+    played = yearly.withColumn("worth", F.avg("ws").over(earlier)).select(
+        "season", "worth", F.explode("teams").alias("TeamNameShort"))
+    codes = bounded_broadcast(lookup.select("TeamId", "TeamNameShort", F.col("Season").alias("season")).distinct())
+    return played.join(codes, ["TeamNameShort", "season"]).groupBy("TeamId", "season").agg(F.avg("worth").alias("worth"))
+
+
+def team_wins_forecast(team_season_stats: DataFrame, player_advanced: DataFrame, lookup: DataFrame,
+                       target: int = TARGET_SEASON) -> Forecast:
+    """The share of wins in season ``target`` of every team that plays in it, from 0 to 1.
+
+    A ridge regression learns from all earlier seasons how a team's last two records, and
+    how far its roster's worth is above the season's average, turn into wins. The record of
+    the target season is only set beside the forecast. A new team starts from an even
+    record. Without earlier seasons to learn from, the last record is the forecast.
+    """
+    years = Window.partitionBy("TeamId").orderBy("season")
+
+    def rate(years_before: int) -> Column:
+        return F.max("win_rate").over(years.rangeBetween(-years_before, -years_before))
+
+    rates = win_rates(team_season_stats.where(F.col("Season") <= target))
+    worth = roster_values(player_advanced.where(F.col("season") <= target), lookup)
+    known_rate = F.coalesce("prev_win_rate", F.lit(0.5))
+    above = F.col("worth") - F.avg("worth").over(Window.partitionBy("season"))
+    rows = materialize(
+        rates.withColumns({"prev_win_rate": rate(1), "rate_before": rate(2)}).join(worth, ["TeamId", "season"], "left")
+        .withColumns({
+            "known_rate": known_rate,
+            "rate_before": F.coalesce("rate_before", known_rate),
+            "roster_value": F.coalesce(above, F.lit(0.0)),
+            "is_new": F.col("prev_win_rate").isNull().cast("double"),
+        }))
+    past = rows.where((F.col("season") < target) & F.col("win_rate").isNotNull())
+    current = rows.where(F.col("season") == target)
+    model, forecast = None, current.withColumn("predicted", F.col("known_rate"))
+    if not past.isEmpty():
+        learner = LinearRegression(featuresCol="inputs", labelCol="win_rate", predictionCol="predicted",
+                                   regParam=0.001, solver="normal")
+        model = Pipeline(stages=[VectorAssembler(inputCols=list(WINS_INPUTS), outputCol="inputs"), learner]).fit(past)
+        forecast = model.transform(current)
+    return Forecast(model, forecast.select(
+        "TeamId", F.col("season").cast("int").alias("season"), "prev_win_rate", F.col("win_rate").alias("actual_win_rate"),
+        F.least(F.greatest("predicted", F.lit(0.0)), F.lit(1.0)).alias("predicted_win_rate")))

@@ -115,8 +115,7 @@ def award_dataset_from_tables(spark: SparkSession, database: str,
     """The award dataset from the stored tables: SQL, then filter, label and fill."""
     joined = spark.sql(AWARD_DATASET_QUERY.format(db=quote(database)))
     eligible = joined.filter(
-        (F.col("MinutesPerGame") >= F.lit(rules.min_minutes_per_game))
-        & (F.try_divide(F.col("GamesStarted"), F.col("GamesPlayed")) >= F.lit(rules.min_start_ratio))
+        rules.role()
         & (F.try_divide(F.col("GamesPlayed"), F.col("TeamGamesPlayed")) >= F.lit(rules.min_games_ratio))
         & (F.col("League") == F.lit(rules.league))
     )

@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import warehouse as wh
-from hoopstack.sources.catalog import quote
+from hoopstack.sources.catalog import overwrite_table, quote, table_exists
 from hoopstack.sources.files import parse_person
 from hoopstack.sources.workspace import scratch_path
 
@@ -120,52 +120,47 @@ def current_season_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return updates.groupBy("season").agg(latest.alias("v")).select("season", "v.rows", "v.games")
 
 
-def upsert_by_key(batch: DataFrame, target: str, key: str = "seas_id", buckets: int = 64) -> None:
-    """Merge ``batch`` into the keyed parquet store at ``target``.
+ARRIVAL = "_arrival"
 
-    The store is partitioned by a hash bucket of the key. Only buckets the
-    batch touches are read and rewritten (dynamic partition overwrite); in
-    them, a stored row whose key arrives again is replaced, and new keys are
-    inserted. Several arriving rows with one key collapse to one. Replaying
-    a batch gives the same store.
+
+def merge_arrivals(arrivals: DataFrame, table: str, key: str = "seas_id") -> None:
+    """Merge rows that arrived since the last merge into the keyed table ``table``.
+
+    ``arrivals`` carries the number of each row's batch in ``_arrival``, and so do stored
+    rows: their largest number tells what was merged before. Of the rows with one key the
+    latest batch's stays, and of several in one batch one of them. The merged rows become
+    the table's next version in one catalog step, so a merge that is stopped or repeated
+    loses and doubles nothing.
+    """
+    spark = arrivals.sparkSession
+    rows = arrivals
+    if table_exists(spark, table):
+        stored = spark.table(table)
+        merged_to = stored.agg(F.max(ARRIVAL)).first()[0]
+        fresh = arrivals if merged_to is None else arrivals.where(F.col(ARRIVAL) > merged_to)
+        rows = stored.unionByName(fresh)
+    others = [name for name in arrivals.columns if name not in (key, ARRIVAL)]
+    latest = rows.groupBy(key).agg(F.max(F.struct(ARRIVAL, *others)).alias("_row"))
+    overwrite_table(latest.select(key, "_row.*").select(*arrivals.columns), table)
+
+
+def upsert_stream(per_game: DataFrame, table: str, paths: StreamPaths, key: str = "seas_id") -> DataFrame:
+    """Keep one current row per key in ``table`` as batches of rows arrive; returns its rows.
+
+    Each batch is written to a folder of its own, which a replay after a stop writes anew.
+    When all available batches are there, one merge brings them into the table. The folders
+    stay: a lost table is built from them again.
     """
-    spark = batch.sparkSession
-    columns = batch.columns
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    arriving = (batch.groupBy(key).agg(F.max(F.struct(*[c for c in columns if c != key])).alias("_r"))
-                .select(key, "_r.*").select(*columns).withColumn("_bucket", bucket))
-    staged_path = scratch_path(spark, "upsert-batch")
-    arriving.write.parquet(staged_path)
-    arriving = spark.read.parquet(staged_path)
-    try:
-        stored = spark.read.parquet(target)
-    except AnalysisException as error:
-        # Only a missing store is a new one; after any other error its rows must stay.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
-    if stored is not None:
-        touched = arriving.select("_bucket").distinct()
-        kept = (stored.join(F.broadcast(touched), "_bucket", "left_semi")
-                .join(arriving.select(key), key, "left_anti"))
-        merged = kept.select(*columns, "_bucket").unionByName(arriving)
-    else:
-        merged = arriving
-    merged_path = scratch_path(spark, "upsert-merged")
-    merged.write.parquet(merged_path)
-    (spark.read.parquet(merged_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
-
-
-def upsert_stream(per_game: DataFrame, paths: StreamPaths, key: str = "seas_id") -> DataFrame:
-    """Keep one current row per key as batches of rows arrive; returns the store."""
-    target = f"{paths.output}/store"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, target, key)
-
-    run_available(per_game.writeStream.foreachBatch(merge), paths)
-    return per_game.sparkSession.read.parquet(target).drop("_bucket")
+    spark = per_game.sparkSession
+    folder = f"{paths.output}/arrivals"
+
+    def write_arrivals(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/{ARRIVAL}={batch_id}")
+
+    run_available(per_game.writeStream.foreachBatch(write_arrivals), paths)
+    schema = StructType([*per_game.schema.fields, StructField(ARRIVAL, LongType())])
+    merge_arrivals(spark.read.schema(schema).parquet(folder), table, key)
+    return spark.table(table).drop(ARRIVAL)
 
 
 def people_records_stream(records: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:

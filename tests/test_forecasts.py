@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopstack.plans import forecasts
+from hoopstack.plans import warehouse as wh
 from hoopstack.sources.raw import RawTables
 
 
@@ -68,3 +69,37 @@ def test_flags_of_listed_players_play_no_part(spark, raw):
         same = turned.withColumn("hof", F.lit(flag))
         rows = forecasts.hall_of_fame_forecast(same, raw.player_advanced).rows
         assert {r.chance for r in rows.select("chance").distinct().collect()} == {chance}
+
+
+def test_wins_forecast_beats_the_last_record_and_ignores_the_target(spark, raw):
+    team = wh.build_team_tables(raw.team_summaries, raw.team_abbrevs)
+    records = team.team_season_stats
+    found = forecasts.team_wins_forecast(records, raw.player_advanced, team.lookup)
+    rows = {r.TeamId: r for r in found.rows.collect()}
+    assert found.model is not None and len(rows) == found.rows.count()
+    assert rows.keys() == {r.TeamId for r in records.where("Season = 2022").select("TeamId").collect()}
+    assert all(0 <= r.predicted_win_rate <= 1 for r in rows.values())
+    known = [r for r in rows.values() if None not in (r.actual_win_rate, r.prev_win_rate)]
+    assert len(known) >= 20
+
+    def error(name):
+        return sum((r[name] - r.actual_win_rate) ** 2 for r in known)
+
+    assert error("predicted_win_rate") < error("prev_win_rate")
+    # Results of the target season and later play no part.
+    late = F.col("season") >= 2022
+    advanced = raw.player_advanced.withColumn("ws", F.when(late, F.lit(50.0)).otherwise(F.col("ws")))
+    changed = records.withColumn("Wins", F.when(F.col("Season") >= 2022, 0).otherwise(F.col("Wins")))
+    for r in forecasts.team_wins_forecast(changed, advanced, team.lookup).rows.collect():
+        assert r.predicted_win_rate == pytest.approx(rows[r.TeamId].predicted_win_rate)
+
+
+def test_rosters_are_valued_by_earlier_seasons(spark):
+    # Made-up stints: player 1 is traded in 2001, player 3 is new in 2002.
+    made_up = [(1, 1, 2000, "A", 4.0), (2, 1, 2001, "TOT", 8.0), (3, 1, 2001, "A", 3.0), (4, 1, 2001, "B", 5.0),
+               (5, 1, 2002, "B", 99.0), (6, 2, 2001, "B", 2.0), (6, 2, 2001, "B", 2.0), (7, 2, 2002, "B", None), (8, 3, 2002, "B", 50.0)]
+    rows = spark.createDataFrame(made_up, "seas_id long, player_id long, season int, tm string, ws double")
+    lookup = spark.createDataFrame([(team * 2, team, year) for team in "AB" for year in (2000, 2001, 2002)] * 2,
+                                   "TeamId string, TeamNameShort string, Season int")
+    found = {(r.TeamId, r.season): r.worth for r in forecasts.roster_values(rows, lookup).collect()}
+    assert found == {("AA", 2000): None, ("AA", 2001): 4.0, ("BB", 2001): 4.0, ("BB", 2002): 4.0}

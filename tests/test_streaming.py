@@ -1,10 +1,13 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoopstack import jobs
 from hoopstack.plans import warehouse as wh
+from hoopstack.sources import catalog
+from hoopstack.sources.catalog import fresh_database
 from hoopstack.sources.raw import PLAYER_PER_GAME, PLAYER_PER_GAME_SCHEMA, RawTables
 from hoopstack.streaming import jobs as sj
 from tests.compare import same_rows
@@ -57,15 +60,40 @@ def test_running_counts_include_late_rows(spark, sf_tiny, tmp_path):
     assert ok, why
 
 
-def test_upsert_keeps_one_row_per_key(spark, tmp_path):
-    target = str(tmp_path / "store")
-    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "seas_id bigint, v string")
-    sj.upsert_by_key(first, target)
-    second = spark.createDataFrame([(2, "c"), (3, "d")], "seas_id bigint, v string")
-    sj.upsert_by_key(second, target)
-    sj.upsert_by_key(second, target)
-    got = sorted(tuple(r) for r in spark.read.parquet(target).drop("_bucket").select("seas_id", "v").collect())
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
+def _arrivals(spark, *batches):
+    rows = [(*row, number) for number, batch in enumerate(batches) for row in batch]
+    return spark.createDataFrame(rows, "seas_id bigint, v string, _arrival bigint")
+
+
+def test_merge_keeps_one_row_per_key(spark):
+    table = f"{fresh_database(spark)}.merged"
+    first, second = [(1, "a"), (2, "b"), (2, "b2")], [(2, "a"), (3, "d")]
+    sj.merge_arrivals(_arrivals(spark, first), table)
+    sj.merge_arrivals(_arrivals(spark, first, second), table)
+    sj.merge_arrivals(_arrivals(spark, first, second), table)
+    got = sorted(tuple(r) for r in spark.table(table).select("seas_id", "v").collect())
+    assert got == [(1, "a"), (2, "a"), (3, "d")]
+
+
+@pytest.mark.parametrize("stopped_at", ["overwrite_table", "last step"])
+def test_a_stopped_merge_loses_no_row(spark, monkeypatch, stopped_at):
+    table = f"{fresh_database(spark)}.merged"
+    first, second = [(1, "a"), (2, "b")], [(2, "c"), (3, "d")]
+    sj.merge_arrivals(_arrivals(spark, first), table)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if stopped_at == "overwrite_table":
+            patch.setattr(sj, "overwrite_table", stop)
+        else:
+            patch.setattr(catalog, "_point_at", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            sj.merge_arrivals(_arrivals(spark, first, second), table)
+    assert sorted(r.v for r in spark.table(table).collect()) == ["a", "b"]
+    sj.merge_arrivals(_arrivals(spark, first, second), table)
+    assert sorted((r.seas_id, r.v) for r in spark.table(table).collect()) == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_people_stream_routes_malformed_records(spark, tmp_path):
@@ -109,10 +137,11 @@ def test_upsert_stream_keeps_one_row_per_key_across_a_restart(spark, sf_tiny, tm
     paths = sj.StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
     pattern = str(landing / "*.parquet")
     shutil.copy(files[0], landing)
-    sj.upsert_stream(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), paths)
+    table = f"{fresh_database(spark)}.current_stints"
+    sj.upsert_stream(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), table, paths)
     for f in files[1:]:
         shutil.copy(f, landing)
-    store = sj.upsert_stream(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), paths)
+    store = sj.upsert_stream(sj.read_stream(spark, pattern, PLAYER_PER_GAME_SCHEMA), table, paths)
     assert store.count() == store.select("seas_id").distinct().count()
     assert store.count() == raw.player_per_game.select("seas_id").distinct().count()
     assert sorted(store.columns) == sorted(raw.player_per_game.columns)
