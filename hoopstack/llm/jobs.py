@@ -45,12 +45,17 @@ def divergence_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return divergence_rules.divergence_verdicts(_table(spark, source_dir, "documents"))
 
 
-def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents and tokens by source and language, committed as one batch of inserts."""
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The token count of every document with its source, language and tokenizer, stored once."""
     version = "byte_bpe_50k"
     counted = token_rollup.with_token_counts(_table(spark, source_dir, "documents"), _tokenizer(f"{version}.tiktoken"))
-    changes = counted.select("source", "lang", "n_tokens", F.lit(version).alias("tokenizer"), F.lit("insert").alias("change"))
+    return stored(counted.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), "n_tokens"), "token-counts")
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens by source and language, committed as one batch of inserts."""
     rollup = scratch_path(spark, "token-rollup")
+    changes = token_counts(spark, source_dir).withColumn("change", F.lit("insert"))
     token_rollup.commit_batch(changes, rollup, "documents")
     return token_rollup.token_totals(spark, rollup)
 

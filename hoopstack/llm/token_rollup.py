@@ -53,6 +53,19 @@ def with_token_counts(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.withColumn("n_tokens", count("text"))
 
 
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that turn the counted documents ``old`` into ``new``.
+
+    Both have ``doc_id``, the keys and ``n_tokens``. A document with another count, source,
+    language or tokenizer is taken out with its old values and put in with its new ones.
+    Repeated rows count each, and nulls equal each other.
+    """
+    columns = ["doc_id", *KEYS, "n_tokens"]
+    old, new = old.select(*columns), new.select(*columns)
+    removed = old.exceptAll(new).withColumn("change", F.lit("delete"))
+    return new.exceptAll(old).withColumn("change", F.lit("insert")).unionByName(removed)
+
+
 def signed_sums(changes: DataFrame) -> DataFrame:
     """Documents and tokens to add to each total; groups that cancel out are left out.
 
