@@ -4,22 +4,23 @@ Points are the distinct stints of the award dataset with their eleven model
 features, standardized per season (mean 0, population deviation 1; a
 feature with no spread is only centred).
 
-Candidates, never all pairs: each season is halved again and again along
-random directions until its groups are small, and each point takes the
-nearest points of its group. Several such splits make it likely that close
-points share a group in one of them, however large a season grows. The
-candidate graph is then refined by NN-descent (Dong, Charikar and Li, 2011):
-a neighbour's neighbours become candidates of both ends, each point keeps its
-best few, and rounds go on until few links change. The approximate search
-stops there.
-
-The exact search then proves its answer. Let ``r`` be a point's fifth
-smallest candidate distance. A true neighbour lies within ``r``, so its
+Near points come first from groups: a season, or a part of it that fits one
+task, is halved again and again along random directions until its groups are
+small, and each point takes the nearest points of its group. Several such
+splits make it likely that close points share a group in one of them. The
+links are then refined by NN-descent (Dong, Charikar and Li, 2011): a
+neighbour's neighbours become candidates, in both directions of a link, each
+point keeps its best few, and rounds go on until few links change. All of this
+happens inside the part, so only points and their final neighbours are
+shuffled. The approximate search stops there.
+
+The exact search then proves its answer. Let ``r`` be the distance of a
+point's last near neighbour. A true neighbour lies within ``r``, so its
 projection on the first direction (a unit vector) lies within ``r`` of the
-point's. Projections are cut into buckets; each point visits only the
-buckets its band ``[s - r, s + r]`` overlaps (an equi-join on season and
-bucket, not a cross join), and every point found within ``r`` joins the
-candidates before the final top five are taken.
+point's. Each season is cut into bands of projections with about equally many
+points; a point visits the bands that ``[s - r, s + r]`` overlaps, and the best
+of all points found within ``r`` are its neighbours. In a season of ``n`` points
+the comparisons still grow with the square of ``n``, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -54,14 +55,10 @@ def _dot(z: Column, u: list[float]) -> Column:
     return reduce(lambda a, b: a + b, [z[i] * F.lit(float(w)) for i, w in enumerate(u)])
 
 
-def _distance(a: Column, b: Column) -> Column:
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
-
-
 def stint_points(dataset: DataFrame) -> DataFrame:
     """Distinct stints with standardized features ``z``."""
-    pts = feature_vectors(dataset).groupBy(*KEY).agg(F.min("features").alias("features"))
+    # Written once: the means and deviations need all points before any is scaled.
+    pts = materialize(feature_vectors(dataset).groupBy(*KEY).agg(F.min("features").alias("features")))
     n = len(FEATURES)
     stats = pts.groupBy("Season").agg(
         F.array(*[F.avg(F.col("features")[i]) for i in range(n)]).alias("_mean"),
@@ -72,70 +69,124 @@ def stint_points(dataset: DataFrame) -> DataFrame:
     return pts.join(bounded_broadcast(stats), "Season").select(*KEY, z.alias("z"))
 
 
-# Points in one group of a split, and in the part of a season that one task cuts into groups.
+# Points in one group of a split, in the part of a season (or band of it) that one task
+# searches, and in the share of a season that visits a band at once.
 GROUP_POINTS = 128
 TASK_POINTS = 50_000
+BAND_POINTS = 20_000
+VISITING_POINTS = 250_000
+# Quantiles that the bands of a season are cut at.
+_QUANTILES = 1000
 
 
 def _parts(points: DataFrame, splits: int, task_points: int) -> DataFrame:
-    """``points`` once per split, with ``_part``: a part of the season of at most about ``task_points``.
+    """``points`` with ``_part``: a part of the season of at most about ``task_points``.
 
-    Each level halves every part that is too large at the median of a random
-    direction; a small random shift parts equal points too.
+    If every season fits, each is one part. Else every point appears once per
+    split, and each level halves the parts that are too large at the median of a
+    random direction; a small random shift parts equal points too. Only the
+    medians are kept between levels.
     """
-    parts = points.select("*", F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("_split"), F.lit(1).cast("long").alias("_part"))
     largest = points.groupBy("Season").count().agg(F.max("count")).first()[0] or 0
-    for level in range(max(0, math.ceil(math.log2(max(largest, 1) / task_points)))):
+    levels = max(0, math.ceil(math.log2(max(largest, 1) / task_points)))
+    numbers = F.sequence(F.lit(1), F.lit(splits if levels else 1))
+    parts = points.select("*", F.explode(numbers).alias("_split"), F.lit(1).cast("long").alias("_part"))
+    for level in range(levels):
         along = reduce(lambda a, b: F.when(F.col("_split") == b[0], _dot(F.col("z"), b[1])).otherwise(a),
                        enumerate(directions(splits, seed=100 + level), 1), F.lit(0.0))
         shift = F.xxhash64(*KEY, "_split", F.lit(level)) / F.lit(2.0 ** 83)
         placed = parts.withColumn("_s", along + shift)
         place = ["Season", "_split", "_part"]
-        middle = placed.groupBy(*place).agg(F.percentile_approx("_s", 0.5).alias("_middle"), F.count("*").alias("_size"))
+        middle = materialize(placed.groupBy(*place).agg(
+            F.percentile_approx("_s", 0.5).alias("_middle"), F.count("*").alias("_size")))
         upper = (F.col("_size") > task_points) & (F.col("_s") > F.col("_middle"))
-        halved = placed.join(middle, place).withColumn("_part", F.col("_part") * 2 + upper.cast("long"))
-        parts = materialize(halved.drop("_s", "_middle", "_size"))
+        halved = placed.join(bounded_broadcast(middle), place).withColumn("_part", F.col("_part") * 2 + upper.cast("long"))
+        parts = halved.drop("_s", "_middle", "_size")
     return parts
 
 
-def _group_neighbours(z: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each point, its ``k`` nearest within its group of up to ``GROUP_POINTS``: rows, others, distances."""
-    draws = np.random.default_rng(seed)
-    groups, found = [np.arange(len(z))], []
-    while groups:
-        group = groups.pop()
-        if len(group) > GROUP_POINTS:
-            order = group[np.argsort(z[group] @ draws.normal(size=z.shape[1]), kind="stable")]
-            groups += np.array_split(order, 2)
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances along the last axis, always summed in the same order, so that ties stay ties."""
+    total = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]))
+    for i in range(a.shape[-1]):
+        gap = a[..., i] - b[..., i]
+        total += gap * gap
+    return total
+
+
+def _closest(z: np.ndarray, rows: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` nearest different candidates of each row, ties to the smaller number.
+
+    A row with fewer candidates repeats itself at the end.
+    """
+    candidates = np.sort(candidates, axis=1)
+    square = _squares(z[rows][:, None], z[candidates])
+    square[candidates == rows[:, None]] = np.inf
+    square[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = np.inf
+    order = np.argsort(square, axis=1, kind="stable")[:, :width]
+    best = np.take_along_axis(candidates, order, axis=1)
+    return np.where(np.isinf(np.take_along_axis(square, order, axis=1)), rows[:, None], best)
+
+
+def _groups(z: np.ndarray, draws: np.random.Generator) -> list[np.ndarray]:
+    """Groups of up to ``GROUP_POINTS`` near points, halved along random directions."""
+    large, small = [np.arange(len(z))], []
+    while large:
+        group = large.pop()
+        if len(group) <= GROUP_POINTS:
+            small.append(group)
             continue
-        square = np.zeros((len(group), len(group)))
-        for column in z[group].T:  # summed in the order of ``_distance``, so that ties stay ties
-            gap = column[:, None] - column
-            square += gap * gap
-        np.fill_diagonal(square, np.inf)
-        nearest = np.argsort(square, axis=1, kind="stable")[:, :min(k, len(group) - 1)]
-        own = np.repeat(np.arange(len(group)), nearest.shape[1])
-        found.append((group[own], group[nearest.ravel()], np.sqrt(square[own, nearest.ravel()])))
-    rows, others, away = zip(*found, strict=True)
-    return np.concatenate(rows), np.concatenate(others), np.concatenate(away)
+        order = group[np.argsort(z[group] @ draws.normal(size=z.shape[1]), kind="stable")]
+        large += np.array_split(order, 2)
+    return small
 
 
-def _candidates(points: DataFrame, k: int, splits: int, task_points: int = TASK_POINTS) -> DataFrame:
-    """Pairs (point, other point of its season) that are near within a group of some split."""
+def _referrers(best: np.ndarray) -> np.ndarray:
+    """Points that link to each point, as many as it has links itself; the point itself where there are fewer."""
+    count, width = best.shape
+    order = np.argsort(best.T.ravel(), kind="stable")  # closer links come first
+    target, source = best.T.ravel()[order], order % count
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.repeat(np.arange(count)[:, None], width, axis=1)
+    kept = place < width
+    back[target[kept], place[kept]] = source[kept]
+    return back
 
-    def near(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["PlayerId", "TeamId"], ignore_index=True)
-        rows, others, away = _group_neighbours(np.stack(part["z"]), k, int(part["_split"].iloc[0]))
-        found = part[KEY].iloc[rows].reset_index(drop=True)
-        return found.assign(n_player=part["PlayerId"].to_numpy()[others], n_team=part["TeamId"].to_numpy()[others],
-                            distance=away)
 
+def _linked(z: np.ndarray, width: int, splits: int, settled: float, seed: int) -> np.ndarray:
+    """Up to ``width`` near points of each point, nearest first: from groups, then refined by NN-descent.
+
+    Refinement ends when at most the share ``settled`` of the links is new.
+    """
+    draws = np.random.default_rng(seed)
+    width = min(width, len(z) - 1)
+    every = np.arange(len(z))
+    best = np.repeat(every[:, None], width, axis=1)
+    for _ in range(splits):
+        for group in _groups(z, draws):
+            together = np.broadcast_to(group, (len(group), len(group)))
+            best[group] = _closest(z, group, np.hstack([best[group], together]), width)
+    while width:
+        around = np.hstack([best, _referrers(best)])
+        refined = np.vstack([
+            _closest(z, rows, np.hstack([around[rows], around[best[rows]].reshape(len(rows), -1)]), width)
+            for rows in np.array_split(every, math.ceil(len(z) / 1000))])
+        fresh = ~(refined[:, :, None] == best[:, None, :]).any(axis=2)
+        best = refined
+        if fresh.mean() <= settled:
+            break
+    return best
+
+
+def _pair_schema(points: DataFrame) -> str:
     types = dict(points.dtypes)
-    schema = ", ".join([f"{c} {types[c]}" for c in KEY]
-                       + [f"n_player {types['PlayerId']}", f"n_team {types['TeamId']}", "distance double"])
-    parts = _parts(points, splits, task_points)
-    return (parts.groupBy("Season", "_split", "_part").applyInPandas(near, schema)
-            .dropDuplicates([*KEY, "n_player", "n_team"]))
+    return ", ".join([f"{c} {types[c]}" for c in KEY]
+                     + [f"n_player {types['PlayerId']}", f"n_team {types['TeamId']}", "distance double"])
+
+
+def _pairs(points: pd.DataFrame, rows: np.ndarray, others: pd.DataFrame, found: np.ndarray, away: np.ndarray) -> pd.DataFrame:
+    return points[KEY].iloc[rows].reset_index(drop=True).assign(
+        n_player=others["PlayerId"].to_numpy()[found], n_team=others["TeamId"].to_numpy()[found], distance=away)
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:
@@ -146,53 +197,24 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
                     F.col("n_team").alias("neighbor_team_id"), "distance"))
 
 
-def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
-    """Each point's ``k`` closest candidate pairs."""
-    order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
-    return (pairs.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") <= k).drop("_rank"))
-
-
-def _refine(points: DataFrame, pairs: DataFrame, k: int, settled: float) -> DataFrame:
-    """Neighbour-of-neighbour refinement of a candidate graph (NN-descent).
-
-    Each round keeps every point's ``k`` best candidates, follows them one
-    more hop (at most ``k * k`` new pairs per point), measures these and offers
-    them to both of their ends. It ends when at most the share ``settled`` of
-    the links is new. Joins are on the point key, so every step is a shuffle
-    of bounded per-point lists, never all pairs.
-    """
-    z_other = points.select(F.col("PlayerId").alias("n_player"), "Season",
-                            F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"))
-    z_self = points.select(*KEY, "z")
-    link = [*KEY, "n_player", "n_team"]
-    best = materialize(_keep_best(pairs, k).withColumn("_new", F.lit(True)))
-    while True:
-        counts = best.agg(F.count("*").alias("links"), F.count_if("_new").alias("new")).first()
-        if counts.new <= settled * counts.links:
-            return best.drop("_new")
-        onward = best.select(F.col("PlayerId").alias("n_player"), "Season", F.col("TeamId").alias("n_team"),
-                             F.col("n_player").alias("_player"), F.col("n_team").alias("_team"), F.col("_new").alias("_fresh"))
-        # Two old links were followed in the round before.
-        hops = (best.join(onward, ["n_player", "Season", "n_team"]).filter(F.col("_new") | F.col("_fresh"))
-                .select(*KEY, F.col("_player").alias("n_player"), F.col("_team").alias("n_team")))
-        back = hops.select(F.col("n_player").alias("PlayerId"), "Season", F.col("n_team").alias("TeamId"),
-                           F.col("PlayerId").alias("n_player"), F.col("TeamId").alias("n_team"))
-        fresh = (hops.unionByName(back)
-                 .filter(~((F.col("n_player") == F.col("PlayerId")) & (F.col("n_team") == F.col("TeamId"))))
-                 .distinct().join(best.select(*link), link, "left_anti")
-                 .join(z_self, KEY).join(z_other, ["n_player", "Season", "n_team"])
-                 .select(*link, _distance(F.col("z"), F.col("n_z")).alias("distance"), F.lit(True).alias("_new")))
-        best = materialize(_keep_best(best.withColumn("_new", F.lit(False)).unionByName(fresh), k))
-
-
 def near_points(points: DataFrame, k: int = 5, splits: int = 4, explore: int = 10, settled: float = 0.05,
                 task_points: int = TASK_POINTS) -> DataFrame:
     """Up to ``k`` near points of the same season per row of ``points`` (see :func:`stint_points`).
 
-    ``explore`` candidates per point are kept while the graph is refined.
+    ``explore`` candidates per point are kept while the links are refined.
     """
-    return _top(_refine(points, _candidates(points, explore, splits, task_points), explore, settled), k)
+
+    def near(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["PlayerId", "TeamId"], ignore_index=True)
+        z = np.stack(part["z"])
+        best = _linked(z, max(explore, k), splits, settled, int(part["_split"].iloc[0]))[:, :k]
+        rows, found = np.repeat(np.arange(len(z)), best.shape[1]), best.ravel()
+        rows, found = rows[rows != found], found[rows != found]
+        return _pairs(part, rows, part, found, np.sqrt(_squares(z[rows], z[found])))
+
+    parts = _parts(points, splits, task_points)
+    pairs = parts.groupBy("Season", "_split", "_part").applyInPandas(near, _pair_schema(points))
+    return _top(pairs.dropDuplicates([*KEY, "n_player", "n_team"]), k)
 
 
 def approx_nearest_stints(dataset: DataFrame, k: int = 5) -> DataFrame:
@@ -200,55 +222,75 @@ def approx_nearest_stints(dataset: DataFrame, k: int = 5) -> DataFrame:
     return near_points(materialize(stint_points(dataset)), k)
 
 
-def nearest_stints(dataset: DataFrame, k: int = 5, splits: int = 4, explore: int = 10,
-                   settled: float = 0.05, task_points: int = TASK_POINTS) -> DataFrame:
+def _found_within(visitors: pd.DataFrame, band: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest points of ``band`` within each visitor's ``radius``."""
+    if visitors.empty or band.empty:
+        return _pairs(visitors, np.arange(0), band, np.arange(0), np.zeros(0))
+    band = band.sort_values(["PlayerId", "TeamId"], ignore_index=True)
+    tie = np.argsort(band["_s"].to_numpy(), kind="stable")  # numbers in key order, sorted along the band
+    visitors = visitors.sort_values("_s", ignore_index=True)
+    z, other, s = np.stack(visitors["z"]), np.stack(band["z"])[tie], band["_s"].to_numpy()[tie]
+    radius, reach = visitors["radius"].to_numpy(), visitors["_reach"].to_numpy()
+    lowest, highest = visitors["_s"].to_numpy() - reach, visitors["_s"].to_numpy() + reach
+    own, length = (z * z).sum(axis=1), (other * other).sum(axis=1)
+    players, teams = band["PlayerId"].to_numpy()[tie], band["TeamId"].to_numpy()[tie]
+    found = []
+    for rows in np.array_split(np.arange(len(z)), math.ceil(len(z) / 256)):
+        first, last = np.searchsorted(s, lowest[rows].min(), "left"), np.searchsorted(s, highest[rows].max(), "right")
+        # Products are quick but rounded: they only leave out what is surely too far.
+        rough = z[rows] @ (-2 * other[first:last]).T + length[first:last]
+        slack = 1e-9 * (1 + own[rows] + length.max())
+        row, at = np.nonzero(rough <= (radius[rows] ** 2 - own[rows] + slack)[:, None])
+        row, at = rows[row], at + first
+        away = np.sqrt(_squares(z[row], other[at]))
+        itself = (visitors["PlayerId"].to_numpy()[row] == players[at]) & (visitors["TeamId"].to_numpy()[row] == teams[at])
+        kept = (away <= radius[row]) & ~itself
+        row, at, away = row[kept], at[kept], away[kept]
+        order = np.lexsort((tie[at], away, row))
+        row, at, away = row[order], at[order], away[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best], tie[at[best]], away[best]))
+    rows, others, away = map(np.concatenate, zip(*found, strict=True))
+    return _pairs(visitors, rows, band, others, away)
+
+
+def nearest_stints(dataset: DataFrame, k: int = 5, splits: int = 4, explore: int = 10, settled: float = 0.05,
+                   task_points: int = TASK_POINTS, band_points: int = BAND_POINTS,
+                   visiting_points: int = VISITING_POINTS) -> DataFrame:
     """The exact ``k`` nearest other stints of the same season per stint.
 
     Ties are broken by neighbour player id, then team key.
     """
-    # Points and candidates are each written once; every later branch reads
-    # them instead of recomputing the award dataset.
+    # Points are written once; every later branch reads them instead of
+    # recomputing the award dataset.
     points = materialize(stint_points(dataset))
-    candidates = _refine(points, _candidates(points, explore, splits, task_points), explore, settled)
-    order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
-    radius = (candidates.withColumn("_r", F.row_number().over(order))
-              .filter(F.col("_r") == k).select(*KEY, F.col("distance").alias("radius")))
-    s = _dot(F.col("z"), directions(1)[0])
-    projected = points.withColumn("_s", s)
-    # A point with fewer than k candidates (in a season of few points) has no
-    # radius and searches its whole season.
-    with_radius = projected.join(radius, KEY, "left")
-    # Bucket width per season: the median search radius, so a band covers a
-    # few buckets, but never so narrow that a season has more buckets than a
-    # quarter of its points. Bucket numbers are clamped to the season's range.
-    season_cut = projected.groupBy("Season").agg(
-        ((F.max("_s") - F.min("_s")) * 4 / F.count(F.lit(1))).alias("_spread")
-    ).join(with_radius.groupBy("Season").agg(F.percentile_approx("radius", 0.5).alias("_median")),
-           "Season", "left").select(
-        "Season", F.greatest(F.col("_median"), F.col("_spread"), F.lit(1e-9)).alias("_w"))
-    bucketed = projected.join(bounded_broadcast(season_cut), "Season").withColumn(
-        "_b", F.floor(F.col("_s") / F.col("_w")))
-    span = bucketed.groupBy("Season").agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"))
-    probes = (
-        with_radius.join(bounded_broadcast(season_cut), "Season")
-        .join(bounded_broadcast(span), "Season")
-        .select(*KEY, "z", "_s", "radius", F.explode(F.sequence(
-            F.when(F.col("radius").isNull(), F.col("_lo")).otherwise(
-                F.greatest(F.floor((F.col("_s") - F.col("radius")) / F.col("_w")), F.col("_lo"))),
-            F.when(F.col("radius").isNull(), F.col("_hi")).otherwise(
-                F.least(F.floor((F.col("_s") + F.col("radius")) / F.col("_w")), F.col("_hi"))),
-        )).alias("_b"))
-    )
-    others = bucketed.select("Season", "_b", F.col("PlayerId").alias("n_player"),
-                             F.col("TeamId").alias("n_team"), F.col("z").alias("n_z"),
-                             F.col("_s").alias("n_s"))
-    found = (
-        probes.join(others, ["Season", "_b"])
-        .filter(~((F.col("n_player") == F.col("PlayerId")) & F.col("n_team").eqNullSafe(F.col("TeamId"))))
-        .filter(F.coalesce(F.abs(F.col("n_s") - F.col("_s")) <= F.col("radius"), F.lit(True)))
-        .withColumn("distance", _distance(F.col("z"), F.col("n_z")))
-        .filter(F.coalesce(F.col("distance") <= F.col("radius"), F.lit(True)))
-        .select(*KEY, "n_player", "n_team", "distance")
-    )
-    pairs = candidates.unionByName(found).dropDuplicates([*KEY, "n_player", "n_team"])
-    return _top(pairs, k)
+    radius = near_points(points, k, splits, explore, settled, task_points).filter(
+        F.col("neighbor_rank") == k).select(*KEY, F.col("distance").alias("radius"))
+    projected = points.withColumn("_s", _dot(F.col("z"), directions(1)[0]))
+    bands = F.least(F.ceil(F.count("*") / F.lit(band_points)), F.lit(_QUANTILES)).cast("int")
+    cuts = materialize(projected.groupBy("Season").agg(
+        bands.alias("_bands"), F.ceil(F.count("*") / F.lit(visiting_points)).cast("int").alias("_turns"),
+        F.percentile_approx("_s", [i / _QUANTILES for i in range(_QUANTILES)]).alias("_quantiles"),
+    ).select("Season", "_turns", F.transform(
+        F.slice(F.sequence(F.lit(0), F.col("_bands")), F.lit(2), F.col("_bands") - 1),
+        lambda i: F.get("_quantiles", F.floor(i * _QUANTILES / F.col("_bands")).cast("int"))).alias("_cuts")))
+    placed = projected.join(bounded_broadcast(cuts), "Season")
+
+    def band_of(s: Column) -> Column:
+        return F.size(F.filter("_cuts", lambda cut: cut < s))
+
+    # A point with fewer than k near points (in a season of few points) visits its whole season.
+    reach = F.col("radius") * (1 + 1e-9) + 1e-9
+    visitors = (
+        placed.join(radius, KEY, "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
+        .withColumn("_reach", reach)
+        .withColumn("_band", F.explode(F.sequence(band_of(F.col("_s") - F.col("_reach")), band_of(F.col("_s") + F.col("_reach")))))
+        .withColumn("_turn", F.pmod(F.xxhash64(*KEY), F.col("_turns")).cast("int"))
+        .select(*KEY, "z", "_s", "radius", "_reach", "_band", "_turn"))
+    visited = placed.select(*KEY, "z", "_s", band_of(F.col("_s")).alias("_band"),
+                            F.explode(F.sequence(F.lit(0), F.col("_turns") - 1)).alias("_turn"))
+    visited = visited.toDF(*visited.columns)  # new columns, so that Spark can tell the two sides apart
+    place = ["Season", "_band", "_turn"]
+    found = visitors.groupBy(*place).cogroup(visited.groupBy(*place)).applyInPandas(
+        lambda left, right: _found_within(left, right, k), _pair_schema(points))
+    return _top(found, k)

@@ -70,3 +70,15 @@ def test_recall_holds_in_a_season_of_all_points(spark, sf_large):
         hits += len(nearest & found[rows[i].PlayerId, rows[i].TeamId])
     assert len(rows) > 5000
     assert hits >= 0.8 * 5 * len(asked)
+
+
+def _scattered_points(spark, count):
+    return spark.range(count).select(
+        F.col("id").alias("PlayerId"), F.lit(2000).alias("Season"), F.lit("NBA-A").alias("TeamId"),
+        F.array(*[F.rand(i) for i in range(11)]).alias("z"))
+
+
+def test_a_season_that_fits_one_task_is_shuffled_once(spark):
+    points = _scattered_points(spark, 300)
+    assert sim._parts(points, 4, 300).count() == 300
+    assert sim._parts(points, 4, 100).count() == 1200
