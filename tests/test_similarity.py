@@ -82,3 +82,13 @@ def test_a_season_that_fits_one_task_is_shuffled_once(spark):
     points = _scattered_points(spark, 300)
     assert sim._parts(points, 4, 300).count() == 300
     assert sim._parts(points, 4, 100).count() == 1200
+
+
+def test_exact_neighbours_over_many_bands(spark, monkeypatch):
+    points = _scattered_points(spark, 300).checkpoint()
+    monkeypatch.setattr(sim, "stint_points", lambda dataset: points)
+    truth = _brute_force(points.collect())
+    found = {}
+    for r in sim.nearest_stints(None, band_points=40, visiting_points=100).collect():
+        found.setdefault((r.PlayerId, r.Season, r.TeamId), []).append((r.neighbor_rank, r.neighbor_player_id, r.neighbor_team_id))
+    assert {key: [(p, t) for _, p, t in sorted(rows)] for key, rows in found.items()} == truth
