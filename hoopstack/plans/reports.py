@@ -9,7 +9,7 @@ season, and top-k windows get Spark's per-partition group limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopstack.functions import normalize_award, parse_decimal
@@ -231,18 +231,27 @@ def position_mix_by_season(player_play_by_play: DataFrame) -> DataFrame:
 
 def games_rollup_by_league_season(player_per_game: DataFrame) -> DataFrame:
     """Stints and games per league and season, league subtotals and a grand total."""
-    stints = team_rows(player_per_game).groupBy("lg", "season", "seas_id").agg(F.max("g").alias("g"))
+    # Rows of a stint come together once; every later step works on one stint or on totals.
+    entry = F.struct("lg", "season", "g")
+    stints = (team_rows(player_per_game).select("seas_id", "lg", "season", "g").repartition("seas_id")
+              .groupBy("seas_id", "lg", "season").agg(F.max("g").alias("g"))
+              .groupBy("seas_id").agg(F.collect_list(entry).alias("entries")))
+    no_league, no_season = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def part(level: int, lg: Column, season: Column, entries: Column) -> Column:
+        games = F.array_max(F.transform(entries, lambda e: e["g"]))
+        return F.struct(F.lit(level).alias("level"), lg.alias("lg"), season.alias("season"), games.alias("g"))
+
     # A stint found in two leagues or seasons still counts once in what covers both.
-    level = F.explode(F.array(
-        F.struct(F.lit(2).alias("level"), F.col("lg"), F.col("season")),
-        F.struct(F.lit(1).alias("level"), F.col("lg"), F.lit(None).cast("int").alias("season")),
-        F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lg"), F.lit(None).cast("int").alias("season")),
-    )).alias("part")
-    once = stints.select(level, "seas_id", "g").groupBy("part", "seas_id").agg(F.max("g").alias("g"))
-    return once.groupBy("part").agg(
-        F.countDistinct("seas_id").alias("stints"),
-        F.sum(F.coalesce(F.col("g"), F.lit(0))).cast("bigint").alias("games"),
-    ).select("part.*", "stints", "games")
+    entries = F.col("entries")
+    leagues = F.array_distinct(F.transform(entries, lambda e: e["lg"]))
+    parts = F.concat(
+        F.transform(entries, lambda e: part(2, e["lg"], e["season"], F.array(e))),
+        F.transform(leagues, lambda lg: part(1, lg, no_season, F.filter(entries, lambda e: e["lg"].eqNullSafe(lg)))),
+        F.array(part(0, no_league, no_season, entries)))
+    return stints.select("seas_id", F.inline(parts)).groupBy("level", "lg", "season").agg(
+        F.count("seas_id").alias("stints"),
+        F.sum(F.coalesce(F.col("g"), F.lit(0))).cast("bigint").alias("games"))
 
 
 def approx_distinct_players(player_per_game: DataFrame, rsd: float = 0.01,

@@ -110,3 +110,16 @@ def test_sample_draws_repeated_rows_independently(spark, tmp_path):
     row.write.parquet(str(tmp_path / "rows"))
     kept = rp.stratified_sample_by_season(spark.read.parquet(str(tmp_path / "rows"))).count()
     assert 61 <= kept <= 139
+
+
+def test_rows_of_a_stint_are_shuffled_once(spark):
+    # Made-up rows: stint 1 appears in two leagues and twice in one of them.
+    rows = spark.createDataFrame(
+        [(1, "A", 2000, "X", 5), (1, "A", 2000, "X", 7), (1, None, 2000, "Y", 9), (2, "A", 2001, "X", None), (3, "A", 2001, "TOT", 4)],
+        "seas_id long, lg string, season int, tm string, g long")
+    found = rp.games_rollup_by_league_season(rows)
+    assert {tuple(row) for row in found.collect()} == {
+        (2, "A", 2000, 1, 7), (2, None, 2000, 1, 9), (2, "A", 2001, 1, 0),
+        (1, "A", None, 2, 7), (1, None, None, 1, 9), (0, None, None, 2, 9)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "count(distinct" not in plan and "RepartitionByExpression" in found._jdf.queryExecution().optimizedPlan().toString()
