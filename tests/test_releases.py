@@ -1,3 +1,4 @@
+from hoopstack.plans import releases
 from hoopstack.plans.releases import release_changes
 
 SCHEMA = "seas_id long, tm string, g long, pts double"
@@ -19,3 +20,12 @@ def test_changes_between_made_up_releases(spark):
     assert _found(new, old) == expected | {7: ("gone", [])}
     assert _found(old, old) == {} == _found(new.limit(0), old.limit(0))
     assert _found(old.limit(0), old) == dict.fromkeys((1, 2, 3, 4, 5, 6, 9), ("added", []))
+
+
+def test_unchanged_rows_are_compared_by_digest(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(releases, "materialize", lambda keys: compared.append(keys) or keys)
+    rows = spark.createDataFrame([(1, "A", 5, 1.5)], SCHEMA)
+    assert _found(rows, rows) == {}
+    grouped = [line for line in compared[0]._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate [" in line]
+    assert grouped and not any("pts" in line or "tm#" in line for line in grouped)
