@@ -9,14 +9,17 @@ first best packing is best-fit decreasing.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,7 @@ COMMON_WORDS = 150_000
 SEPARATOR = "\x01"
 END_ID = 0
 CONTROLS = re.compile("[\x1c-\x1f]")
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")  # Latin ones; the capital I with a dot is two characters when small
 NOT_SPACE = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 
 
@@ -38,64 +42,89 @@ class WordTokens:
     """Ids of whole texts, from remembered ids of their words.
 
     Serves tokenizers that split at white space before anything else, where a
-    text's ids are those of its words in a row.
+    text's ids are those of its words in a row. Where the tokenizer ignores the
+    case of Latin letters and parts a closing mark from them, such words are
+    remembered once, without case and mark.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
-        whole, *parts = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("Ab.", "ab", "."))
-        self.plain_letters = whole == parts[0] + parts[1]
-
-    def _core(self, word: str) -> tuple[str, str]:
-        """The word without case and a closing mark, and the mark, where the tokenizer treats them apart."""
-        if self.plain_letters and word.isalpha() and word.isascii():
-            return word.lower(), ""
-        core, mark = (word[:-1], word[-1]) if word[-1] in ".," and len(word) > 1 else (word, "")
-        if not (self.plain_letters and core.isalpha() and core.lower().isalpha()):
-            return word, ""
-        return core.lower() if core.isascii() else core, mark
+        self.marks = pa.array([b"", *(self._ids(self.tokenizer, mark) for mark in ".,")], pa.large_binary())
+        # Small letters need no cleaning and no splitting, which take longer than finding their ids.
+        rules = json.loads(tokenizer)
+        before = rules["pre_tokenizer"] or {}
+        as_bytes = [part for part in before.get("pretokenizers", [before])
+                    if part.get("type") == "ByteLevel" and not part["use_regex"]]
+        rules |= {"normalizer": None, "pre_tokenizer": {
+            "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *as_bytes]}}
+        self.letters = Tokenizer.from_str(json.dumps(rules))
+        letters = [letter for letter in map(chr, range(0x250)) if LETTERS.fullmatch(letter)]
+        self.plain_letters = all(
+            self._ids(self.tokenizer, f"{text}.") == self._ids(self.letters, f"{text.lower()} .")
+            for text in ("".join(letters), " ".join(letters)))
 
     @staticmethod
-    def _split(text: str) -> list[str]:
-        # str.split() also splits at four control characters that are no white space here.
-        return text.split() if not CONTROLS.search(text) else NOT_SPACE.findall(text)
+    def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encodes new words many at a time, a separator after each."""
-        cores = [self._core(word) for word in words]
-        new = [part for part in {part for core in cores for part in core if part} if part not in self.words]
-        for start in range(0, len(new), 5000):
-            self._learn_some(new[start : start + 5000])
-        for word, (core, mark) in zip(words, cores, strict=True):
-            self.words[word] = self.words[core] + (self.words[mark] if mark else b"")
-
-    def _learn_some(self, words: list[str]) -> None:
-        plain = [word for word in words if SEPARATOR not in word]
-        lines = [f" {SEPARATOR} ".join(plain[i : i + 500]) + f" {SEPARATOR}" for i in range(0, len(plain), 500)]
-        at = 0
-        for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-            ids = np.array(line.ids, dtype="<u4")
-            start = 0
-            for end in np.flatnonzero(ids == self.separator[0]).tolist():
-                self.words[plain[at]] = ids[start:end].tobytes()
-                start, at = end + 1, at + 1
+        letters, others = [], []
         for word in words:
-            if SEPARATOR in word:
-                self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            if self.plain_letters and LETTERS.fullmatch(word):
+                letters.append(word)
+            elif SEPARATOR in word:
+                self.words[word] = self._ids(self.tokenizer, word)
+            else:
+                others.append(word)
+        self._learn_some(letters, self.letters, ".")
+        self._learn_some(others, self.tokenizer, SEPARATOR)
+
+    def _learn_some(self, words: list[str], tokenizer: Tokenizer, separator: str) -> None:
+        """Encodes words many at a time, a separator after each."""
+        mark = tokenizer.encode(separator, add_special_tokens=False).ids[0]
+        for first in range(0, len(words), 5000):
+            part = words[first : first + 5000]
+            lines = [f" {separator} ".join(part[i : i + 500]) + f" {separator}" for i in range(0, len(part), 500)]
+            ids = np.concatenate([line.ids for line in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]).astype("<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, (np.flatnonzero(ids == mark) * 4).tolist(), strict=True):
+                self.words[word] = data[start:end]
+                start = end + 4
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of different words."""
+        mark = None
+        if self.plain_letters:
+            plain = pc.match_substring_regex(words, f"^{LETTERS.pattern}[.,]?$")
+            full_stop, comma = (pc.and_(plain, pc.ends_with(words, closing)) for closing in ".,")
+            mark = self.marks.take(pc.if_else(full_stop, 1, pc.if_else(comma, 2, 0)))
+            words = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, ".,")), words)
+        met = words.dictionary_encode()
+        cores = met.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.words.get, cores))
+        new = [core for core, known in zip(cores, ids, strict=True) if known is None]
+        if len(self.words) + len(new) > MAX_WORDS:
+            # Common words are met, and so remembered, before rare ones.
+            self.words = dict(islice(self.words.items(), COMMON_WORDS))
+        self._learn(new)
+        ids = [self.words[core] if known is None else known for core, known in zip(cores, ids, strict=True)]
+        found = pa.array(ids, pa.large_binary()).take(met.indices)
+        return found if mark is None else pc.binary_join_element_wise(found, mark, pa.scalar(b"", found.type))
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        for start in range(0, len(texts), 100):
-            split = [self._split(text) for text in texts[start : start + 100]]
-            new = set().union(*split)
-            if len(self.words) + len(new) > MAX_WORDS:
-                # Common words are met, and so remembered, before rare ones.
-                self.words = dict(islice(self.words.items(), COMMON_WORDS))
-            self._learn(list(new - self.words.keys()))
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        if any(map(CONTROLS.search, texts)):  # four control characters that are no white space here
+            split = pa.array([NOT_SPACE.findall(text) for text in texts], split.type)
+        met = split.flatten().dictionary_encode()
+        if not len(met):
+            yield from [b""] * len(texts)
+            return
+        # The ids of all words in a row; each text's are a slice of them.
+        _, places, data = self._word_ids(met.dictionary).take(met.indices).buffers()
+        ends = np.frombuffer(places, "i8")[split.offsets.to_numpy()].tolist()
+        yield from (data[first:last].to_pybytes() for first, last in pairwise(ends))
 
 
 @lru_cache(maxsize=1)
