@@ -6,10 +6,11 @@ another one, so rows that multiply in the real join cost nothing here.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopstack.functions import ratio
@@ -30,6 +31,10 @@ TABLE_KEYS = {
 }
 
 
+# Rows whose keys one task compares.
+TASK_ROWS = 200_000
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
@@ -40,49 +45,59 @@ def warehouse_integrity(spark: SparkSession, database: str) -> DataFrame:
     ``unknown_team_rows``, ``unknown_player_rows`` and ``unknown_stint_rows`` count
     rows whose team, player or stint is not in ``teams``, ``players`` or
     ``playerseasonstats``; a NULL part is unknown, and a table without the columns
-    has NULL. Each table is read once; after that, only distinct keys move.
+    has NULL. Only the keys of rows move, once: those of a player meet in one task,
+    and there are more tasks, not larger ones, for more rows.
     """
     names = ("PlayerId", "Season", "TeamId", "Award")
-    keys = _union([
+    rows = _union([
         spark.table(f"{database}.{table}").select(F.lit(table).alias("table_name"), *columns)
-        for table, columns in TABLE_KEYS.items()
-    ]).groupBy("table_name", *names).agg(F.count(F.lit(1)).alias("rows"))
+        for table, columns in TABLE_KEYS.items()])
+    tasks = math.ceil(rows.count() / TASK_ROWS) or 1
+    keys = rows.repartition(tasks, "PlayerId").groupBy("table_name", *names).agg(F.count(F.lit(1)).alias("rows"))
 
     def present(columns: Iterable[str]) -> Column:
         return reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in columns])
 
     has_key = reduce(lambda a, b: a | b, [
         (F.col("table_name") == table) & present(columns) for table, columns in TABLE_KEYS.items()])
-    # Grouping by stint brings the keys of all tables together with the stint that they refer to.
-    entry = F.struct("table_name", "rows", "keyed", "distinct")
     stints = keys.groupBy(*wh.STINT_KEY, "table_name").agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(has_key, F.col("rows")).otherwise(0)).alias("keyed"),
         F.count(F.when(has_key, 1)).alias("distinct"),
-    ).groupBy(*wh.STINT_KEY).agg(
-        F.collect_list(entry).alias("tables"),  # one entry for each table at most
-        F.max((F.col("table_name") == wh.PLAYER_SEASON_STATS) & present(wh.STINT_KEY)).alias("known_stint"),
-    ).select(*wh.STINT_KEY, "known_stint", F.inline("tables"))
+    )
+
+    def known(table: str, *columns: str) -> Column:
+        """Whether the table has the row's values of ``columns``."""
+        return F.max((F.col("table_name") == table) & present(columns)).over(Window.partitionBy(*columns))
+
     teams = bounded_broadcast(spark.table(f"{database}.{wh.TEAMS}").select("TeamId").distinct()
                               .dropna().withColumn("known_team", F.lit(True)))
-    players = (spark.table(f"{database}.{wh.PLAYERS}").select("PlayerId").distinct()
-               .dropna().withColumn("known_player", F.lit(True)))
-    referred = stints.join(teams, "TeamId", "left").join(players, "PlayerId", "left")
+    referred = stints.select(
+        "*", known(wh.PLAYER_SEASON_STATS, *wh.STINT_KEY).alias("known_stint"), known(wh.PLAYERS, "PlayerId").alias("known_player"),
+    ).join(teams, "TeamId", "left")
+
+    def unknown(known: str) -> Column:
+        return F.sum(F.when(~F.coalesce(known, F.lit(False)), F.col("rows")).otherwise(0))
+
+    # Summed before the tables are listed, so that no table's keys meet in one task.
+    totals = referred.groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.col("rows") - F.col("keyed")).alias("null_key_rows"),
+        F.sum(F.col("keyed") - F.col("distinct")).alias("repeated_key_rows"),
+        unknown("known_team").alias("unknown_team_rows"),
+        unknown("known_player").alias("unknown_player_rows"),
+        unknown("known_stint").alias("unknown_stint_rows"),
+    )
 
-    def unknown(known: str, *columns: str) -> Column:
-        missing = F.sum(F.when(~F.coalesce(known, F.lit(False)), F.col("rows")).otherwise(0))
+    def count(name: str, *columns: str) -> Column:
         tables = [table for table, key in TABLE_KEYS.items() if {*columns} <= {*key}]
-        return F.when(F.col("table_name").isin(tables), F.coalesce(missing, F.lit(0)))
+        return F.when(F.col("table_name").isin(tables), F.coalesce(name, F.lit(0))).alias(name)
 
     listed = spark.createDataFrame([(table,) for table in TABLE_KEYS], "table_name string")
-    return F.broadcast(listed).join(referred, "table_name", "left").groupBy("table_name").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.col("rows") - F.col("keyed")), F.lit(0)).alias("null_key_rows"),
-        F.coalesce(F.sum(F.col("keyed") - F.col("distinct")), F.lit(0)).alias("repeated_key_rows"),
-        unknown("known_team", "TeamId").alias("unknown_team_rows"),
-        unknown("known_player", "PlayerId").alias("unknown_player_rows"),
-        unknown("known_stint", *wh.STINT_KEY).alias("unknown_stint_rows"),
-    )
+    return listed.join(totals, "table_name", "left").select(
+        "table_name", count("row_count"), count("null_key_rows"), count("repeated_key_rows"),
+        count("unknown_team_rows", "TeamId"), count("unknown_player_rows", "PlayerId"),
+        count("unknown_stint_rows", *wh.STINT_KEY))
 
 
 def stint_accounts(player_season_stats: DataFrame, advanced_stats: DataFrame, play_by_play_stats: DataFrame,

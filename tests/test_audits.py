@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from hoopstack import jobs
@@ -44,3 +46,14 @@ def test_integrity_of_damaged_tables(spark):
         wh.PLAY_BY_PLAY_STATS: (0, 0, 0, 0, 0, 0),
         wh.AWARD_SHARE: (3, 1, 0, 0, 0, 0),
     }
+
+
+def test_keys_are_compared_in_tasks_of_bounded_size(spark, sf_small, monkeypatch, capsys):
+    monkeypatch.setattr(audits, "TASK_ROWS", 5000)
+    report = jobs.warehouse_integrity_report(spark, sf_small)
+    report.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if " Exchange " in line]
+    rows = sum(row.row_count for row in report.collect())
+    # The keys move once, by player, to as many tasks as the rows need; by table, only sums move.
+    assert sum(f"PlayerId, {-(-rows // 5000)})" in re.sub(r"#\d+L?", "", line) for line in moved) == 1
+    assert not any("ENSURE_REQUIREMENTS" in line and "PlayerId" in line for line in moved)
