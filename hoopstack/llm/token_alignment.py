@@ -13,6 +13,7 @@ tokenized from the last such space before it to the first one after it.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,38 @@ RANGE_CHARACTERS = 1 << 16
 JOINED_AT_A_TIME = 16
 SPACE = "▁"
 
+# How byte-level tokenizers split a text into words, unless they name another pattern.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split by that pattern can run out of stack in longer texts, such as one of a million line breaks.
+SPLIT_CHARACTERS = 200_000
+
+
+def rank_encoding(byte_level: str) -> tiktoken.Encoding | None:
+    """The byte-level tokenizer of a JSON text, as an encoder by token ranks, which is several times faster.
+
+    None if the tokenizer does more than split a text and merge bytes, or if its
+    merges are not in the order of their ids: then ranks might give other ids.
+    """
+    source = json.loads(byte_level)
+    model, split = source["model"], source["pre_tokenizer"] or {}
+    merges = ["".join(x.split(" ") if isinstance(x, str) else x) for x in model.get("merges", [])]
+    characters, vocabulary = byte_characters(), model["vocab"]
+    plain = (
+        model.get("type") == "BPE" and not source["normalizer"] and not source.get("truncation")
+        and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        and all(token["special"] for token in source["added_tokens"])
+        and not any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and set(characters) <= vocabulary.keys()
+    )
+    if not plain:
+        return None
+    ids = [vocabulary[token] for token in merges]
+    if any(first >= second for first, second in zip(ids, ids[1:])):
+        return None
+    byte_of = {character: byte for byte, character in enumerate(characters)}
+    ranks = {bytes([byte_of[c] for c in token]): vocabulary[token] for token in [*characters, *merges]}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
 
 def _last_gap(text: str, start: int, end: int) -> int | None:
     """The last space between two words from ``start`` to ``end``."""
@@ -119,6 +153,7 @@ class Aligner:
     def __init__(self, byte_level: str, piece_model: bytes):
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True  # their names inside a text are ordinary text
+        self.by_rank = rank_encoding(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
         bytes_a = [b""] * self.a.get_vocab_size()
@@ -173,13 +208,18 @@ class Aligner:
             packed(a[end_a:]), packed(b[end_b:]),
         )
 
+    def ids_a(self, text: str) -> list[int]:
+        """Ids of ``text`` by the byte-level tokenizer."""
+        if self.by_rank and len(text) <= SPLIT_CHARACTERS:
+            return self.by_rank.encode_ordinary(text)
+        return self.a.encode(text, add_special_tokens=False).ids
+
     def fragments(self, ranges: list[tuple[str, int, int]]) -> Iterator[Fragment]:
         """The fragment of each range as :func:`byte_ranges` returns it."""
-        coded_a = self.a.encode_batch_fast([text for text, _, _ in ranges], add_special_tokens=False)
         # The SentencePiece model puts a space before a text itself.
         coded_b = self.b.encode([text[1:] for text, _, _ in ranges], num_threads=1)
-        for (text, low, high), a, b in zip(ranges, coded_a, coded_b, strict=True):
-            yield self._fragment(text, low, high, a.ids, b)
+        for (text, low, high), b in zip(ranges, coded_b, strict=True):
+            yield self._fragment(text, low, high, self.ids_a(text), b)
 
 
 FRAGMENT = (

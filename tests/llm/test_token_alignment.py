@@ -1,3 +1,4 @@
+import json
 import os
 import random
 from collections import Counter
@@ -83,6 +84,27 @@ def test_groups_links_and_scores_equal_plain_code(spark, sf_tiny, paths, aligner
         assert row.n_best == sum(counts[link] == highest[link[1]] for link in links)
 
 
+def test_ranks_give_the_ids_of_the_tokenizer(aligner, paths):
+    # Made-up texts of letters, signs and white space that meet every branch of the split.
+    rng = random.Random(5)
+    texts = TEXTS[1:] + ["".join(rng.choices("abestvr'  \n\u3000é漢🏀1٣!\u0300", k=rng.randrange(60))) for _ in range(3000)]
+    assert aligner.by_rank is not None
+    for text, coded in zip(texts, aligner.a.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert aligner.by_rank.encode_ordinary(text) == aligner.ids_a(text) == coded.ids, text
+    assert sum(len(aligner.surface[0][i]) for i in aligner.ids_a("\n" * 1_500_000)) == 1_500_000
+
+
+def test_other_byte_level_tokenizers_are_not_read_as_ranks(paths):
+    with open(paths[0], encoding="utf-8") as file:
+        source = json.load(file)
+    merges = source["model"]["merges"]
+    source["model"]["merges"] = [merges[1], merges[0], *merges[2:]]
+    assert ta.rank_encoding(json.dumps(source)) is None
+    source["model"]["merges"] = merges
+    source["pre_tokenizer"]["add_prefix_space"] = True
+    assert ta.rank_encoding(json.dumps(source)) is None
+
+
 def test_joining_fragments_is_associative(aligner):
     text = "Some longer words, cut anywhere: internationalisation naïveté 東京タワー and 1234567890."
     whole = (" " + text, 0, len(text.encode()) + 1)
