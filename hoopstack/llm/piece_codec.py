@@ -4,8 +4,10 @@ Encoding walks a prefix table instead of replaying merges: for each prefix of
 a word it stores the one piece that ends the prefix's encoding. A piece found
 by the automaton at the end of a prefix is that piece if it may follow the
 last piece of the prefix before it, that is, if the two pieces together encode
-to just themselves. The ids are then read off backwards. Pair tests and whole
-words are remembered, within fixed limits.
+to just themselves. The ids are then read off backwards. A pair is tested by
+running the merges inside its two pieces side by side: it fails if the parts at
+their border would merge first. Pair tests and whole words are remembered,
+within fixed limits.
 
 Merges never cross from a character into a following space mark, nor touch a
 character without a piece, so texts are cut there.
@@ -13,6 +15,7 @@ character without a piece, so texts are cut there.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -68,9 +71,15 @@ class PieceCodec:
         self.parts = re.compile(f"{SPACE}*[{known}]+|{SPACE}+|.", re.DOTALL)
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.codes = [i.to_bytes(4, "little") for i in range(len(self.surface))]
+        self.costs = {piece: -score for piece, score in self.scores.items()}
+        self.inner: dict[int, list[tuple[float, str, str]] | None] = {}
 
-    def merged(self, text: str) -> list[int]:
-        """Ids of ``text`` by replaying merges, the best score first, then the leftmost."""
+    def merged(self, text: str, steps: list[tuple[float, str, str]] | None = None) -> list[int]:
+        """Ids of ``text`` by replaying merges, the best score first, then the leftmost.
+
+        ``steps`` receives the cost of every merge with the first and last part before it.
+        """
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
 
@@ -83,9 +92,11 @@ class PieceCodec:
         heap = [found for i in range(len(parts) - 1) if (found := offer(i))]
         heapify(heap)
         while heap:
-            _, left, right, both = heappop(heap)
+            cost, left, right, both = heappop(heap)
             if parts[left] is None or after[left] != right or parts[left] + parts[right] != both:
                 continue
+            if steps is not None:
+                steps.append((cost, parts[0], next(part for part in reversed(parts) if part is not None)))
             parts[left], parts[right] = both, None
             after[left] = after[right]
             if after[left] < len(parts):
@@ -98,26 +109,55 @@ class PieceCodec:
     def _ids_of(self, part: str) -> list[int]:
         return [self.ids[part]] if part in self.ids else [self.byte_ids[b] for b in part.encode()]
 
+    def _inner(self, piece: int) -> list[tuple[float, str, str]] | None:
+        """The merges that make a piece, then the piece itself at no finite cost; None if they make something else."""
+        if piece not in self.inner:
+            steps, name = [], self.names[piece]
+            made = self.merged(name, steps) == [piece]
+            self.inner[piece] = [*steps, (math.inf, name, name)] if made else None
+        return self.inner[piece]
+
     def may_follow(self, first: int, second: int) -> bool:
         """Whether the two pieces, side by side, stay as they are."""
-        key = (first, second)
-        found = self.pairs.get(key)
-        if found is None:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            found = self.pairs[key] = self.merged(self.names[first] + self.names[second]) == [first, second]
-        return found
+        left, right = self._inner(first), self._inner(second)
+        if left is None or right is None:
+            return False
+        i = j = 0
+        while True:
+            (cost, _, last), (other, head, _) = left[i], right[j]
+            border = self.costs.get(last + head, math.inf)
+            if border < cost and border <= other:  # of equal costs, the leftmost goes first
+                return False
+            if cost == other == math.inf:
+                return True
+            if cost <= other:
+                i += 1
+            else:
+                j += 1
 
     def _by_prefixes(self, word: str) -> list[int]:
-        last: list[tuple[int, int]] = []
+        pieces: list[int] = []
+        sizes: list[int] = []
+        known, done = self.pairs.get, 0
         for end, (piece, size) in self.automaton.iter(word):
-            if len(last) == end and (size == end + 1 or self.may_follow(last[end - size][0], piece)):
-                last.append((piece, size))
+            if done != end:
+                continue
+            if size <= end:
+                pair = pieces[end - size], piece
+                fits = known(pair)
+                if fits is None:
+                    if len(self.pairs) >= MAX_PAIRS:
+                        self.pairs.clear()
+                    fits = self.pairs[pair] = self.may_follow(*pair)
+                if not fits:
+                    continue
+            pieces.append(piece)
+            sizes.append(size)
+            done += 1
         ids, at = [], len(word) - 1
         while at >= 0:
-            piece, size = last[at]
-            ids.append(piece)
-            at -= size
+            ids.append(pieces[at])
+            at -= sizes[at]
         return ids[::-1]
 
     def _part(self, part: str) -> bytes:
@@ -128,7 +168,7 @@ class PieceCodec:
             ids = self.merged(part)
         else:
             ids = self._by_prefixes(part)
-        packed = np.array(ids, dtype="<u4").tobytes()
+        packed = b"".join([self.codes[i] for i in ids])
         if len(part) <= LONGEST_REMEMBERED:
             if len(self.words) >= MAX_WORDS:
                 self.words.clear()
@@ -140,8 +180,7 @@ class PieceCodec:
         marked = SPACE + text.replace(" ", SPACE) if text else ""
         known = self.words.get
         parts = [known(part) or self._part(part) for part in self.parts.findall(marked)]
-        ends = np.array([self.begin, self.end], dtype="<u4").tobytes()
-        return b"".join([ends[:4], *parts, ends[4:]])
+        return b"".join([self.codes[self.begin], *parts, self.codes[self.end]])
 
     def decode(self, packed: bytes) -> str:
         """Text of the ids that :meth:`encode` returns; invalid bytes become U+FFFD one by one."""
