@@ -70,6 +70,7 @@ class PieceCodec:
         known = "".join(re.escape(c) for c in sorted(single - {SPACE}))
         self.parts = re.compile(f"{SPACE}*[{known}]+|{SPACE}+|.", re.DOTALL)
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}  # those before the last ones; used ones are taken over
         self.pairs: dict[tuple[int, int], bool] = {}
         self.codes = [i.to_bytes(4, "little") for i in range(len(self.surface))]
         self.costs = {piece: -score for piece, score in self.scores.items()}
@@ -161,6 +162,14 @@ class PieceCodec:
         return ids[::-1]
 
     def _part(self, part: str) -> bytes:
+        packed = self.older_words.get(part) or self._packed(part)
+        if len(part) <= LONGEST_REMEMBERED:
+            if len(self.words) >= MAX_WORDS:
+                self.older_words, self.words = self.words, {}
+            self.words[part] = packed
+        return packed
+
+    def _packed(self, part: str) -> bytes:
         if part[0] != SPACE and part not in self.ids and len(part) == 1:
             ids = self._ids_of(part)
         elif part.startswith(SPACE * 2):
@@ -168,12 +177,7 @@ class PieceCodec:
             ids = self.merged(part)
         else:
             ids = self._by_prefixes(part)
-        packed = b"".join([self.codes[i] for i in ids])
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self.words) >= MAX_WORDS:
-                self.words.clear()
-            self.words[part] = packed
-        return packed
+        return b"".join([self.codes[i] for i in ids])
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` between the begin and end ids, as little-endian 32-bit integers."""
