@@ -1,21 +1,24 @@
 """Byte-level byte-pair encoding and decoding from a file of token ranks.
 
-The tokenizers library does the encoding. It works on characters, so every
-byte stands for one printable character in its vocabulary; decoding reverses
-that table. A token may end inside a character of the text: its bytes come back
+Texts are encoded by the ranks themselves. Only a stretch too long to be split by
+pattern goes through the tokenizers library, which gives the same ids but takes
+several times as long. It works on characters, so every byte stands for one
+printable character in its vocabulary. A token may end inside a character of the text: its bytes come back
 exactly, and :func:`readable` shows what is left of cut characters as U+FFFD.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hoopstack.llm.storage import share_package, slices
 
-# Characters encoded at a time; longer texts are cut, shorter ones gathered.
-BATCH_CHARACTERS = 500_000
+# How byte-level tokenizers split a text into words, unless they name another pattern.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split by that pattern can run out of stack in longer texts, such as one of a million line breaks.
+SPLIT_CHARACTERS = 200_000
+
+# Characters encoded at a time; longer texts are cut.
+BATCH_CHARACTERS = 100_000
 
 # A space between two words. No token spans one, so texts can be cut before it.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
@@ -89,48 +97,51 @@ def cut_at_gaps(text: str, size: int) -> list[tuple[int, str]]:
 
 
 class ByteCodec:
-    """Encoder and decoder for a byte-level tokenizer, given as the library's JSON."""
+    """Encoder and decoder for a tokenizer made by :func:`tokenizer_from_ranks`, given as the library's JSON."""
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.source = tokenizer
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-        self.surface = {
-            i: bytes([byte_of[character] for character in name]) for name, i in self.tokenizer.get_vocab().items()
-        }
-        self.sizes = np.zeros(max(self.surface, default=-1) + 1, dtype=np.int64)
-        for i, raw in self.surface.items():
-            self.sizes[i] = len(raw)
-
-    def _encode_some(self, parts: list[tuple[int, int, str]], ids: list[list], starts: list[list]) -> None:
-        coded = self.tokenizer.encode_batch_fast([part for _, _, part in parts], add_special_tokens=False)
-        for (row, start, text), part in zip(parts, coded, strict=True):
-            found = np.array(part.ids, dtype="<u4")
-            ids[row].append(found.tobytes())
-            ends = self.sizes[found].cumsum()
-            begins = np.append(0, ends[:-1])[: len(ends)]
-            if not text.isascii():  # from bytes to characters: all but the first byte of each continue one
-                raw = np.frombuffer(text.encode(), dtype=np.uint8)
-                begins = (((raw & 0xC0) != 0x80).cumsum() - 1)[begins]
-            starts[row].append((begins + start).astype("<u4").tobytes())
+        vocabulary = json.loads(tokenizer)["model"]["vocab"]
+        ranks = {bytes([byte_of[character] for character in name]): i for name, i in vocabulary.items()}
+        self.by_rank = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.surface = np.full(max(ranks.values(), default=-1) + 1, None, dtype=object)
+        self.sizes = np.zeros(len(self.surface), dtype=np.int64)
+        for raw, i in ranks.items():
+            self.surface[i], self.sizes[i] = raw, len(raw)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's tokenizer, for stretches that are too long to be split by pattern."""
+        return Tokenizer.from_str(self.source)
+
+    def _ids(self, text: str) -> list[int]:
+        if len(text) <= SPLIT_CHARACTERS:
+            return self.by_rank.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _coded(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the text, and the character in which each begins."""
+        ids = np.array(self._ids(text), dtype="<u4")
+        ends = self.sizes[ids].cumsum()
+        begins = np.append(0, ends[:-1])[: len(ends)]
+        if not text.isascii():  # from bytes to characters: all but the first byte of each continue one
+            raw = np.frombuffer(text.encode(), dtype=np.uint8)
+            begins = (((raw & 0xC0) != 0x80).cumsum() - 1)[begins]
+        return ids, begins
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Ids of each text, and the character of the text in which each id begins."""
-        ids: list[list] = [[] for _ in texts]
-        starts: list[list] = [[] for _ in texts]
-        waiting, size = [], 0
-        for row, text in enumerate(texts):
-            for start, part in cut_at_gaps(text, BATCH_CHARACTERS):
-                waiting.append((row, start, part))
-                size += len(part)
-                if size >= BATCH_CHARACTERS:
-                    self._encode_some(waiting, ids, starts)
-                    waiting, size = [], 0
-        self._encode_some(waiting, ids, starts)
-        return [b"".join(parts) for parts in ids], [b"".join(parts) for parts in starts]
+        ids, starts = [], []
+        for text in texts:
+            parts = [(start, *self._coded(part)) for start, part in cut_at_gaps(text, BATCH_CHARACTERS)]
+            ids.append(b"".join([found.tobytes() for _, found, _ in parts]))
+            starts.append(b"".join([(begins + start).astype("<u4").tobytes() for start, _, begins in parts]))
+        return ids, starts
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join([self.surface[i] for i in np.frombuffer(packed, dtype="<u4").tolist()])
+        return b"".join(self.surface[np.frombuffer(packed, dtype="<u4")].tolist())
 
 
 @lru_cache(maxsize=1)

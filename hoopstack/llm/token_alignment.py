@@ -28,18 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hoopstack.llm.byte_codec import WORD_GAP, byte_characters
+from hoopstack.llm.byte_codec import BYTE_LEVEL_SPLIT, SPLIT_CHARACTERS, WORD_GAP, byte_characters
 from hoopstack.llm.storage import share_package, slices, stored
 
 RANGE_CHARACTERS = 1 << 16
 JOINED_AT_A_TIME = 16
 SPACE = "▁"
 
-# How byte-level tokenizers split a text into words, unless they name another pattern.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The split by that pattern can run out of stack in longer texts, such as one of a million line breaks.
-SPLIT_CHARACTERS = 200_000
-
 
 def rank_encoding(byte_level: str) -> tiktoken.Encoding | None:
     """The byte-level tokenizer of a JSON text, as an encoder by token ranks, which is several times faster.

@@ -68,6 +68,20 @@ def test_long_texts_are_cut_without_a_trace(monkeypatch, ranks_path, library):
     assert numbers(whole[0][0]) == library.encode_ordinary(texts[0])
 
 
+def test_only_stretches_too_long_to_split_need_the_slower_tokenizer(monkeypatch, ranks_path, library):
+    codec = byte_codec.ByteCodec(byte_codec.tokenizer_from_ranks(library._mergeable_ranks).to_str())
+    texts = [*TEXTS, "one two " * 50_000]
+    ids, _ = codec.encode(texts)
+    assert "tokenizer" not in vars(codec)
+    assert [numbers(packed) for packed in ids[:-1]] == [library.encode_ordinary(text) for text in TEXTS]
+    breaks = "\n" * 1_000_000
+    (long_ids,), _ = codec.encode([breaks])
+    assert "tokenizer" in vars(codec)
+    assert codec.decode(long_ids) == breaks.encode()
+    monkeypatch.setattr(byte_codec, "SPLIT_CHARACTERS", 0)
+    assert codec.encode(texts)[0] == ids
+
+
 def test_characters_cut_between_tokens_are_marked(spark, ranks_path):
     docs = spark.createDataFrame([(1, "x 🏀"), (2, None)], "doc_id long, text string")
     coded = byte_codec.encode_texts(docs, ranks_path)
