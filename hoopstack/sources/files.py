@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +17,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 CSV_OPTIONS = {"sep": ",", "header": "true", "quote": '"', "escape": '"'}
 
 
+def side_by_side(job: Callable, *arguments: Iterable, at_once: int = 4) -> list:
+    """Results of ``job`` for each set of arguments, a few running at a time.
+
+    The jobs must not depend on each other. While the last tasks of one table
+    run, the next tables keep the other cores busy.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(job, *arguments))
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """A headered CSV file or folder with column types inferred from the text.
 

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql.types import StructType
 
 from hoopstack.sources import files
@@ -93,3 +94,8 @@ def test_checked_ingest_keeps_good_records_and_the_text_of_others(spark, tmp_pat
     assert sorted(map(tuple, found.good.collect()), key=str) == sorted(
         [first, first, (2, None, None, None), (3, " x ", -1000.0, False), (3, "y", 0.0, False)], key=str)
     assert {row.record: row.reason for row in found.rejects.collect()} == bad
+
+
+def test_a_failed_job_is_an_error():
+    with pytest.raises(ZeroDivisionError):
+        files.side_by_side(lambda a, b: a / b, (1, 2), (1, 0))
