@@ -44,8 +44,8 @@ def inferred_column_types(spark: SparkSession, files: Mapping[str, str]) -> Data
     Only the schemas reach the driver; the rows stay in Spark.
     """
     rows = []
-    for table, path in files.items():
-        schema = read_csv_inferred(spark, path).schema
+    schemas = side_by_side(lambda path: read_csv_inferred(spark, path).schema, files.values())
+    for table, schema in zip(files, schemas, strict=True):
         for position, field in enumerate(schema, start=1):
             rows.append((table, field.name, position, field.dataType.simpleString()))
     return spark.createDataFrame(

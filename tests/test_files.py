@@ -1,4 +1,5 @@
 import json
+import threading
 
 import pytest
 from pyspark.sql.types import StructType
@@ -96,6 +97,22 @@ def test_checked_ingest_keeps_good_records_and_the_text_of_others(spark, tmp_pat
     assert {row.record: row.reason for row in found.rejects.collect()} == bad
 
 
+def test_tables_are_loaded_side_by_side(spark, tmp_path, monkeypatch):
+    paths = {name: str(tmp_path / name) for name in ("one", "two")}
+    for path in paths.values():
+        files.write_csv(spark.range(3), path)
+    both = threading.Barrier(2, timeout=60)  # fails unless two tables are read at a time
+    read = files.read_csv_inferred
+
+    def read_with_the_other(spark, path):
+        both.wait()
+        return read(spark, path)
+
+    monkeypatch.setattr(files, "read_csv_inferred", read_with_the_other)
+    found = [tuple(row) for row in files.inferred_column_types(spark, paths).collect()]
+    assert found == [("one", "id", 1, "int"), ("two", "id", 1, "int")]
+
+
 def test_a_failed_job_is_an_error():
     with pytest.raises(ZeroDivisionError):
         files.side_by_side(lambda a, b: a / b, (1, 2), (1, 0))
