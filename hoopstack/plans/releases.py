release_changes: turn only changed rows into text

Symptom: Comparing two releases spent most of its time on rows that are the same in both.
Evidence: Every value of every row was written as text once for the digest and twice more before the join that drops unchanged stints; the second reading of the tables took more CPU time than the first.
Fix: Digests hash numbers as they are, without JSON and MD5, and the second reading drops unchanged stints before any value becomes text.
Effect: at 1 GB of input CPU 1536 -> 704 s, shuffle 1.78 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5755 -> 2492 s, shuffle 10.82 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 21.38 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1523 -> 688 s, shuffle 1.78 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hoopstack.operators.joins import bounded_broadcast
 from hoopstack.plans.model import materialize
@@ -21,34 +24,39 @@ def release_changes(old: DataFrame, new: DataFrame, key: str = "seas_id") -> Dat
 
     Rows are compared by a digest of all their values first. Only keys with a row that
     one release lacks have their columns compared, value by value, so of unchanged
-    data no more than keys and digests is shuffled.
+    data no more than keys and digests is shuffled, and only changed rows become text.
     """
     columns = old.columns
+    types = dict(old.dtypes)
+    numbers = {field.name for field in old.schema if isinstance(field.dataType, NumericType)
+               and (field.name, types[field.name]) in new.dtypes}
 
     def value(name: str) -> Column:
         # Adding 0 turns -0.0 into 0.0, its equal.
         return (F.col(name) + F.lit(0.0) if types[name] in ("double", "float") else F.col(name)).cast("string")
 
     def tagged(release: DataFrame, is_new: bool) -> DataFrame:
-        rows = release.where(F.col(key).isNotNull()).select(key, F.array(*[value(name) for name in columns]).alias("_values"))
-        return rows.withColumns({"_old": F.lit(not is_new), "_new": F.lit(is_new)})
+        return release.where(F.col(key).isNotNull()).withColumns({"_old": F.lit(not is_new), "_new": F.lit(is_new)})
 
-    types = dict(old.dtypes)
     sides = [F.bool_or(side).alias(side) for side in ("_old", "_new")]
     one_sided = F.col("_old") != F.col("_new")
-    rows = tagged(old, False).unionByName(tagged(new, True))
-    digest = F.unhex(F.md5(F.to_json("_values"))).alias("_digest")
+    releases = [tagged(old, False), tagged(new, True)]
+    # The hash passes over NULLs, so it also takes which values are NULL.
+    digest = F.xxhash64(*[F.col(name) if name in numbers else value(name) for name in columns],
+                        *[F.col(name).isNull() for name in columns]).alias("_digest")
+    digests = reduce(DataFrame.unionByName, [release.select(key, digest, "_old", "_new") for release in releases])
     keys = materialize(
-        rows.select(key, digest, "_old", "_new").groupBy(key, "_digest").agg(*sides)
+        digests.groupBy(key, "_digest").agg(*sides)
         .groupBy(key).agg(*sides, F.bool_or(one_sided).alias("_differs")).where("_differs").drop("_differs"))
 
     whole = keys.where(one_sided).select(
         key, F.when(F.col("_new"), ADDED).otherwise(GONE).alias("change"),
         F.array().cast("array<string>").alias("changed_columns"))
 
-    values = F.posexplode("_values").alias("_place", "_value")
-    cells = rows.join(bounded_broadcast(keys.where(~one_sided).select(key)), key, "left_semi").select(
-        key, "_old", "_new", values)
+    in_both = bounded_broadcast(keys.where(~one_sided).select(key))
+    values = F.posexplode(F.array(*[value(name) for name in columns])).alias("_place", "_value")
+    cells = reduce(DataFrame.unionByName, [
+        release.join(in_both, key, "left_semi").select(key, "_old", "_new", values) for release in releases])
     differing = cells.groupBy(key, "_place", "_value").agg(*sides).where(one_sided)
     names = F.array(*[F.lit(name) for name in columns])
     corrected = differing.groupBy(key).agg(F.sort_array(F.collect_set("_place")).alias("_places")).select(
