@@ -20,7 +20,7 @@ from hoopstack.plans import award_dataset as ad
 from hoopstack.plans import warehouse as wh
 from hoopstack.sources.catalog import (DEFAULT_FORMAT, fresh_database, overwrite_table, quote, read_version,
                                        table_versions)
-from hoopstack.sources.files import ingest_csv_checked, side_by_side
+from hoopstack.sources.files import OUTCOMES, ingest_csv_checked, side_by_side
 from hoopstack.sources.raw import RawTables
 from hoopstack.sources.workspace import scratch_path
 
@@ -130,18 +130,12 @@ def ingest_raw_files(spark: SparkSession, files: Mapping[str, str], schemas: Map
     ``outcome`` (``good``, or why records were set aside) and ``records``, with
     four rows for each file.
     """
-    outcomes = ("good", "short", "long", "type")
     folders = [scratch_path(spark, f"ingested-{name}") for name in files]
     ingested = side_by_side(
         lambda name, folder: ingest_csv_checked(spark, files[name], schemas[name], folder), files, folders)
-    counts = []
-    for name, loaded in zip(files, ingested, strict=True):
-        each = loaded.good.select(F.lit("good").alias("reason")).unionByName(loaded.rejects.select("reason"))
-        counts.append(each.groupBy("reason").count().select(F.lit(name).alias("table_name"), "reason", "count"))
-    listed = spark.createDataFrame([(name, outcome) for name in files for outcome in outcomes], "table_name string, outcome string")
-    found = reduce(DataFrame.unionByName, counts).withColumnRenamed("reason", "outcome")
-    return F.broadcast(listed).join(found, ["table_name", "outcome"], "left").select(
-        "table_name", "outcome", F.coalesce("count", F.lit(0)).alias("records"))
+    rows = [(name, outcome, loaded.counts[outcome])
+            for name, loaded in zip(files, ingested, strict=True) for outcome in OUTCOMES]
+    return spark.createDataFrame(rows, "table_name string, outcome string, records long")
 
 
 def season_versions(spark: SparkSession, table: str) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -67,12 +67,20 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+# What can become of a CSV record: it is good, or set aside for one of three reasons.
+OUTCOMES = ("good", "short", "long", "type")
+
+
 @dataclass(frozen=True)
 class CheckedRecords:
-    """A CSV file's records: ``good`` ones with their types, ``rejects`` with ``reason`` and ``record``."""
+    """A CSV file's records: ``good`` ones with their types, ``rejects`` with ``reason`` and ``record``.
+
+    ``counts`` has the number of records of each outcome.
+    """
 
     good: DataFrame
     rejects: DataFrame
+    counts: dict[str, int]
 
 
 def ingest_csv_checked(spark: SparkSession, path: str, schema: StructType, folder: str) -> CheckedRecords:
@@ -83,7 +91,8 @@ def ingest_csv_checked(spark: SparkSession, path: str, schema: StructType, folde
     reason ``short`` (fields are missing), ``long`` (there are more) or ``type``.
     Quoted values may span lines, so one task reads a whole file; a table of many
     files is read in parallel. The file is parsed once, into one partition of the
-    folder for good records and one for each reason.
+    folder for good records and one for each reason, and records are counted as
+    they are written.
     """
     record = "_damaged_record"
     parsed = (
@@ -95,12 +104,16 @@ def ingest_csv_checked(spark: SparkSession, path: str, schema: StructType, folde
     wanted = len(parsed.columns) - 1
     outcome = (
         F.when(F.col(record).isNull(), "good").when(fields < wanted, "short").when(fields > wanted, "long").otherwise("type"))
-    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    counts = Observation()
+    (parsed.withColumn("outcome", outcome)
+     .observe(counts, *[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES])
+     .write.partitionBy("outcome").parquet(folder))
     stored = spark.read.schema(StructType([*parsed.schema, StructField("outcome", StringType())])).parquet(folder)
     is_good = F.col("outcome") == "good"
     return CheckedRecords(
         stored.where(is_good).drop(record, "outcome"),
-        stored.where(~is_good).select(F.col("outcome").alias("reason"), F.col(record).alias("record")))
+        stored.where(~is_good).select(F.col("outcome").alias("reason"), F.col(record).alias("record")),
+        counts.get)
 
 
 def read_json_records(spark: SparkSession, path: str, multi_line: bool = False,

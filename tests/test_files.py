@@ -4,6 +4,7 @@ import threading
 import pytest
 from pyspark.sql.types import StructType
 
+from hoopstack.plans import store
 from hoopstack.sources import files
 
 
@@ -97,6 +98,18 @@ def test_checked_ingest_keeps_good_records_and_the_text_of_others(spark, tmp_pat
     assert {row.record: row.reason for row in found.rejects.collect()} == bad
 
 
+def test_records_are_counted_while_they_are_stored(spark, tmp_path):
+    texts = {"some": "a,b\n1,x\n1,x\n2\n3,y,z\nq,w\n", "header": "a,b\n", "empty": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    schema = StructType.fromDDL("a int, b string")
+    found = store.ingest_raw_files(spark, {name: str(tmp_path / name) for name in texts}, dict.fromkeys(texts, schema))
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(row.table_name, row.outcome): row.records for row in found.collect()} == {
+        ("some", "good"): 2, **{("some", outcome): 1 for outcome in ("short", "long", "type")},
+        **{(name, outcome): 0 for name in ("header", "empty") for outcome in files.OUTCOMES}}
+
+
 def test_tables_are_loaded_side_by_side(spark, tmp_path, monkeypatch):
     paths = {name: str(tmp_path / name) for name in ("one", "two")}
     for path in paths.values():
