@@ -33,6 +33,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from hoopstack.operators.joins import bounded_broadcast
 from hoopstack.plans.model import FEATURES, feature_vectors, materialize
@@ -189,9 +190,18 @@ def _pairs(points: pd.DataFrame, rows: np.ndarray, others: pd.DataFrame, found:
         n_player=others["PlayerId"].to_numpy()[found], n_team=others["TeamId"].to_numpy()[found], distance=away)
 
 
+def _nearest_first() -> WindowSpec:
+    return Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
+
+
+def _without_repeats(pairs: DataFrame) -> DataFrame:
+    """Each pair once. Repeats have the same distance, so the order that ranks pairs also puts them side by side."""
+    repeats = [F.col(c).eqNullSafe(F.lag(c).over(_nearest_first())) for c in ("distance", "n_player", "n_team")]
+    return pairs.withColumn("_repeats", reduce(Column.__and__, repeats)).where("NOT _repeats").drop("_repeats")
+
+
 def _top(pairs: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy(*KEY).orderBy("distance", "n_player", "n_team")
-    return (pairs.withColumn("neighbor_rank", F.row_number().over(order))
+    return (pairs.withColumn("neighbor_rank", F.row_number().over(_nearest_first()))
             .filter(F.col("neighbor_rank") <= k)
             .select(*KEY, "neighbor_rank", F.col("n_player").alias("neighbor_player_id"),
                     F.col("n_team").alias("neighbor_team_id"), "distance"))
@@ -214,7 +224,7 @@ def near_points(points: DataFrame, k: int = 5, splits: int = 4, explore: int = 1
 
     parts = _parts(points, splits, task_points)
     pairs = parts.groupBy("Season", "_split", "_part").applyInPandas(near, _pair_schema(points))
-    return _top(pairs.dropDuplicates([*KEY, "n_player", "n_team"]), k)
+    return _top(_without_repeats(pairs), k)
 
 
 def approx_nearest_stints(dataset: DataFrame, k: int = 5) -> DataFrame:
@@ -281,16 +291,18 @@ def nearest_stints(dataset: DataFrame, k: int = 5, splits: int = 4, explore: int
 
     # A point with fewer than k near points (in a season of few points) visits its whole season.
     reach = F.col("radius") * (1 + 1e-9) + 1e-9
-    visitors = (
+    visited = F.sequence(band_of(F.col("_s") - F.col("_reach")), band_of(F.col("_s") + F.col("_reach")))
+    # A point visits bands in one turn and is at home in its own band in every turn. It goes
+    # to each place once, also where it is both a visitor and at home.
+    places = (
         placed.join(radius, KEY, "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
         .withColumn("_reach", reach)
-        .withColumn("_band", F.explode(F.sequence(band_of(F.col("_s") - F.col("_reach")), band_of(F.col("_s") + F.col("_reach")))))
-        .withColumn("_turn", F.pmod(F.xxhash64(*KEY), F.col("_turns")).cast("int"))
-        .select(*KEY, "z", "_s", "radius", "_reach", "_band", "_turn"))
-    visited = placed.select(*KEY, "z", "_s", band_of(F.col("_s")).alias("_band"),
-                            F.explode(F.sequence(F.lit(0), F.col("_turns") - 1)).alias("_turn"))
-    visited = visited.toDF(*visited.columns)  # new columns, so that Spark can tell the two sides apart
-    place = ["Season", "_band", "_turn"]
-    found = visitors.groupBy(*place).cogroup(visited.groupBy(*place)).applyInPandas(
-        lambda left, right: _found_within(left, right, k), _pair_schema(points))
+        .withColumn("_home", band_of(F.col("_s")))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("_turns") - 1)))
+        .withColumn("_visits", F.col("_turn") == F.pmod(F.xxhash64(*KEY), F.col("_turns")))
+        .withColumn("_band", F.explode(F.when(F.col("_visits"), visited).otherwise(F.array("_home"))))
+        .select(*KEY, "z", "_s", "radius", "_reach", "_band", "_turn", "_visits",
+                (F.col("_band") == F.col("_home")).alias("_at_home")))
+    found = places.groupBy("Season", "_band", "_turn").applyInPandas(
+        lambda place: _found_within(place[place["_visits"]], place[place["_at_home"]], k), _pair_schema(points))
     return _top(found, k)

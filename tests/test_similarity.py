@@ -92,3 +92,27 @@ def test_exact_neighbours_over_many_bands(spark, monkeypatch):
     for r in sim.nearest_stints(None, band_points=40, visiting_points=100).collect():
         found.setdefault((r.PlayerId, r.Season, r.TeamId), []).append((r.neighbor_rank, r.neighbor_player_id, r.neighbor_team_id))
     assert {key: [(p, t) for _, p, t in sorted(rows)] for key, rows in found.items()} == truth
+
+
+def test_points_go_to_each_band_once(spark, monkeypatch):
+    points = _scattered_points(spark, 50).checkpoint()
+    monkeypatch.setattr(sim, "stint_points", lambda dataset: points)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # joins these few points as it joins many
+    try:
+        plan = sim.nearest_stints(None)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, usual)
+    # Points to their parts, links to their points, points to their radius and to the bands, pairs to their points.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
+def test_a_pair_found_twice_counts_once(spark):
+    schema = "PlayerId long, Season int, TeamId string, n_player long, n_team string, distance double"
+    pairs = spark.createDataFrame([
+        (1, 2000, "A", 2, "A", 0.5), (1, 2000, "A", 3, "A", 0.5), (1, 2000, "A", 2, "A", 0.5), (1, 2000, "A", None, "A", 0.5),
+        (1, 2000, "A", None, "A", 0.5), (1, 2000, "A", 2, "B", 0.5), (2, 2000, "A", 2, "B", 0.5), (None, 2000, "A", 1, "A", 0.0)], schema)
+    once = pairs.dropDuplicates(["PlayerId", "Season", "TeamId", "n_player", "n_team"])
+    found = sim._without_repeats(pairs)
+    assert sorted(map(str, found.collect())) == sorted(map(str, once.collect()))
